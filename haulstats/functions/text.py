@@ -18,10 +18,14 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
 
+def after_prefix(text: Column, prefix: str) -> Column:
+    """The rest of a text that is known to start with ``prefix``. Cutting bytes is faster than characters."""
+    return F.substr(text.cast("binary"), F.lit(len(prefix.encode()) + 1)).cast("string")
+
+
 def remove_prefix(text: Column, prefix: str) -> Column:
-    """``text`` without one leading ``prefix``."""
-    rest = F.substr(text.cast("binary"), F.lit(len(prefix.encode()) + 1)).cast("string")
-    return F.when(text.startswith(prefix), rest).otherwise(text)
+    """``text`` without one leading ``prefix``, if it has one."""
+    return F.when(text.startswith(prefix), after_prefix(text, prefix)).otherwise(text)
 
 
 def words(text: Column) -> Column:

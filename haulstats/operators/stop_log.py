@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstats.functions.status import BAD_FIELD, BAD_NUMBER, MISSING_KEY, OK, failing_on, is_sound
-from haulstats.functions.text import remove_prefix, strip
+from haulstats.functions.text import after_prefix, remove_prefix, strip
 from haulstats.functions.values import as_integer, as_number
 from haulstats.operators.execution import compute_once, use_all_cores
 
@@ -41,9 +41,10 @@ FATAL_IF_STRICT = (BAD_FIELD, BAD_NUMBER)
 RECORD_SEPARATOR = r"\}\}\{\{"
 FIELD_SEPARATOR = r"\}\{"
 
-# A key or a value: anything up to an equals sign or a field separator. No pattern here can
-# backtrack, so time is linear and the stack stays flat however long a record is.
-_TEXT = r"(?>[^=}]*)(?:\}(?!\{)[^=}]*)*+"
+# A key or a value runs up to an equals sign or a field separator, and may hold other braces. Groups
+# repeat possessively, so time stays linear and the stack flat however long a record is.
+_BRACELESS = "[^=}]*"
+_TEXT = rf"(?>{_BRACELESS})(?:\}}(?!\{{){_BRACELESS})*+"
 _FIELD_END = rf"(?:{FIELD_SEPARATOR}|\z)"
 
 
@@ -76,7 +77,7 @@ def route_reading(
     typed = compute_once(scanned, **numbers) if numbers else scanned
     status = (
         F.when(_stopped_at_several_signs(), BAD_FIELD)
-        .when(_any([text[name].isNull() for name in required]), MISSING_KEY)
+        .when(_any([_scanned_field(names, name) == "" for name in required]), MISSING_KEY)
         .when(_any([F.col(name).isNull() for name in required if name in numbers]), BAD_NUMBER)
         .otherwise(OK)
     )
@@ -108,11 +109,8 @@ def weight_reading(lines: DataFrame, strict: bool = False) -> DataFrame:
     records = _explode_records(lines, stripped).withColumn("record", remove_prefix(record, "{{"))
     names = ["weight_group", "weight"]
     scanned = compute_once(records, _scan=_scan_fields(record, names))
-    typed = compute_once(
-        scanned,
-        weight_group=_without_double_braces(_scanned_value(names, "weight_group")),
-        weight=F.coalesce(_weight_value(_scanned_value(names, "weight")), _last_readable_weight(record)),
-    )
+    texts = compute_once(scanned, **{name: _without_double_braces(_scanned_value(names, name)) for name in names})
+    typed = texts.withColumn("weight", F.coalesce(as_number(F.col("weight")), _last_readable_weight(record)))
     status = (
         F.when(~_reached_the_end(), BAD_FIELD).when(F.col("weight_group") != "", OK).otherwise(MISSING_KEY)
     )
@@ -155,8 +153,11 @@ def _scan_fields(record: Column, names: Sequence[str]) -> Column:
     2 ...  for each of ``names`` its key followed by its value, or empty if absent
     ====== ========================================================================
     """
-    wanted = "".join(f"({LOG_KEYS[name]})=({_TEXT})|" for name in names)
-    fields = rf"(?:(?:{wanted}{_TEXT}={_TEXT}){FIELD_SEPARATOR})*+"
+    keys = [LOG_KEYS[name] for name in names]
+    # Most fields are plainly not wanted, and this shortcut passes them without trying every key.
+    unwanted = f"[^=}}{''.join(key[0] for key in keys)}]{_BRACELESS}={_BRACELESS}"
+    field = "|".join([unwanted, *(f"({key})=({_TEXT})" for key in keys), f"{_TEXT}={_TEXT}"])
+    fields = rf"(?:(?:{field}){FIELD_SEPARATOR})*+"
     rest = rf"(?:{_TEXT}=.*(\{{)|.*(\{{))?"
     groups = 2 * len(names)
     parts = [f"${groups + 1}", f"${groups + 2}", *(f"${key}${key + 1}" for key in range(1, groups, 2))]
@@ -172,22 +173,23 @@ def _reached_the_end() -> Column:
     return ~_stopped_at_several_signs() & (F.col("_scan")[1] == "")
 
 
+def _scanned_field(names: Sequence[str], name: str) -> Column:
+    return F.col("_scan")[2 + names.index(name)]
+
+
 def _scanned_value(names: Sequence[str], name: str) -> Column:
-    found = F.col("_scan")[2 + names.index(name)]
-    return F.when(found != "", F.substr(found, F.lit(len(LOG_KEYS[name]) + 1)))
+    found = _scanned_field(names, name)
+    return F.when(found != "", after_prefix(found, LOG_KEYS[name]))
 
 
 def _without_double_braces(value: Column) -> Column:
     return F.replace(F.replace(value, F.lit("}}")), F.lit("{{"))
 
 
-def _weight_value(value: Column) -> Column:
-    return as_number(_without_double_braces(value))
-
-
 def _last_readable_weight(record: Column) -> Column:
     values = F.regexp_extract_all(record, F.lit(rf"(?:\A|{FIELD_SEPARATOR}){LOG_KEYS['weight']}=({_TEXT})"), 1)
-    return F.try_element_at(F.array_compact(F.transform(values, _weight_value)), F.lit(-1))
+    weights = F.transform(values, lambda value: as_number(_without_double_braces(value)))
+    return F.try_element_at(F.array_compact(weights), F.lit(-1))
 
 
 def _any(conditions: list[Column]) -> Column:

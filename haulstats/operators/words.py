@@ -63,7 +63,8 @@ def dominant_words(lines: DataFrame, share: float = 0.001, tolerance: float = 0.
             F.count("*").alias("n"),
         )
     )
-    merged = sketches.agg(
+    # Without a grouping key Spark would merge the empty sketches of empty partitions, which fails.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("n").alias("total_words"),
     )

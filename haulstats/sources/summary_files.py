@@ -17,7 +17,8 @@ def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
     """A summary CSV file with a header, or a folder of them, in the shape of the ``route_summary`` table.
 
     Large files are read in parallel, line by line. Only if a quoted cell holds a line break is each
-    file read as a whole, since it then cannot be split, and all files must share one header.
+    file read as a whole, since it then cannot be split. In that case all files must share one header,
+    and in a file with CRLF line ends a CRLF inside a cell is read as LF.
     """
     lines = read_numbered_lines(spark, path)
     if lines.where(ends_inside_quotes(F.col("line"))).isEmpty():

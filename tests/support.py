@@ -80,14 +80,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def tuples(table) -> list[tuple]:
     """The rows of a DataFrame or Arrow table in a fixed order, with timestamps as naive UTC."""
-    table = table if isinstance(table, pa.Table) else table.toArrow()
-    columns = [column.cast(_comparable_type(column.type)).to_pylist() for column in table.columns]
+    columns = [column.cast(_comparable_type(column.type)).to_pylist() for column in _arrow(table).columns]
     return sorted(zip(*columns), key=_order)
 
 
 def assert_same_table(result, expected: pa.Table) -> None:
     """Same columns, types and rows. Doubles may differ by what the order of summation explains."""
-    actual = result.toArrow()
+    actual = _arrow(result)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     actual_rows, expected_rows = tuples(actual), tuples(expected)
     differing = [(got, wanted) for got, wanted in zip(actual_rows, expected_rows) if not _close(got, wanted)]
@@ -129,6 +128,10 @@ def stopped_at(path_part: str, published: bool = False):
         yield
 
 
+def _arrow(table) -> pa.Table:
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def _comparable_type(kind: pa.DataType) -> pa.DataType:
     if pa.types.is_timestamp(kind):
         return pa.timestamp("us")

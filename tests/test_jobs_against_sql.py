@@ -1,24 +1,38 @@
 """Every job whose result SQL can state is compared with that SQL, run by DuckDB."""
 
 import importlib
-import pkgutil
+import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import haulstats
+from haulstats.cli import jobs
 from tests.support import assert_same_table, run_sql
 
 
-def jobs_with_sql():
-    for found in pkgutil.walk_packages(haulstats.__path__, "haulstats."):
-        if found.name.endswith("_sql"):
-            jobs = importlib.import_module(found.name.removesuffix("_sql"))
-            for name, sql in vars(importlib.import_module(found.name)).items():
-                if name.isupper() and callable(job := getattr(jobs, name.lower(), None)):
-                    if job.__module__ == jobs.__name__:
-                        yield pytest.param(job, sql, id=job.__name__)
+def sql_of(job) -> str | None:
+    """A job's SQL is the constant of the same name in the ``_sql`` module beside the job's own."""
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-@pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_its_sql(spark, data_dir, job, sql):
-    assert_same_table(job(spark, data_dir), run_sql(data_dir, sql))
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected jobs' results. On tables this small a job mostly waits, so several run at once."""
+
+    def run(job, data_dir):
+        return job(spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["job"], case["tables"]): pool.submit(run, case["job"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("job", [job for job in jobs() if sql_of(job)])
+def test_job_matches_its_sql(request, results, job, tables):
+    assert_same_table(results[job, tables].result(), run_sql(request.getfixturevalue(tables), sql_of(job)))
