@@ -30,4 +30,5 @@ def remove_prefix(text: Column, prefix: str) -> Column:
 
 def words(text: Column) -> Column:
     """The longest runs of characters other than white space, as an array."""
-    return F.array_remove(F.split(text, WHITE_SPACE), "")
+    # split() compiles its pattern anew for every row, unless that is a single plain character.
+    return F.array_remove(F.split(F.regexp_replace(text, WHITE_SPACE, " "), " "), "")

@@ -2,8 +2,8 @@
 
 Routes grow with the data, but dates cannot outnumber the calendar's 3.7 million days. Given the
 date effects, each route's effect is a shrunken mean of its residuals. Putting that into the normal
-equations leaves a system in the dates alone, which is solved by conjugate gradients: the vector of
-date effects is held locally, and each step is one distributed pass over the route-days.
+equations leaves a system in the dates alone, which is solved by conjugate gradients: only the vector
+of date effects is held locally and broadcast, and each step is one distributed pass over the route-days.
 """
 
 from collections.abc import Callable
@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulstats.functions.keys import ROUTE_DAY
+from haulstats.functions.values import as_date
 from haulstats.storage.scratch import materialize
 
 
@@ -20,44 +22,51 @@ def fit_effects(rows: DataFrame, ridge: float, max_error: float) -> DataFrame:
     """Effects on ``label`` around its overall mean: ``kind`` (route or date), ``name``, ``n``, ``effect``.
 
     They minimize the squared residuals plus ``ridge`` times the squared effects, and each is proven
-    to be within ``max_error`` of its exact value. Every ``stop_date`` must be a valid date.
+    to be within ``max_error`` of its exact value. Rows without a route or a valid date are left out.
     """
-    n = F.col("n")
-    cells = rows.groupBy("route", "stop_date").agg(F.count("*").alias("n"), F.avg("label").alias("label"))
+    dated = rows.where(F.col("route").isNotNull() & as_date(F.col("stop_date")).isNotNull())
+    cells = dated.groupBy(*ROUTE_DAY).agg(F.count("*").alias("n"), F.avg("label").alias("label"))
     # Kept grouped by route, so that no pass has to shuffle the route-days again.
-    cells = cells.withColumn("damped_n", F.sum(n).over(Window.partitionBy("route")) + ridge).persist()
+    cells = cells.withColumn("damped_n", F.sum("n").over(Window.partitionBy("route")) + ridge).persist()
     try:
-        dates = _sums_by_date(cells, n=F.lit(1), total=F.col("label"), **_beyond_routes(one=F.lit(1.0), y=F.col("label")))
-        counts, totals, ones, labels = (dates[name].to_numpy() for name in ("n", "total", "one", "y"))
-        mean = totals.sum() / max(counts.sum(), 1)
+        mean, dates = _date_effects(cells, ridge, max_error)
+        n = F.col("n")
+        route_effect = F.sum(n * (F.col("label") - mean - F.col("effect"))) / (F.sum(n) + ridge)
+        routes = _with_effects(cells, dates).groupBy("route").agg(F.sum(n), route_effect)
+        both = routes.select(F.lit("route"), "*").union(
+            rows.sparkSession.createDataFrame(dates).select(F.lit("date"), "*")
+        )
+        return materialize(both.toDF("kind", "name", "n", "effect"), "effects")
+    finally:
+        cells.unpersist()
 
-        def date_table(values: np.ndarray) -> DataFrame:
-            table = pa.table({"stop_date": dates["stop_date"], "date_n": counts, "date_effect": values})
-            return rows.sparkSession.createDataFrame(table)
 
-        def with_dates(values: np.ndarray) -> DataFrame:
-            return cells.join(F.broadcast(date_table(values)), "stop_date")
+def _date_effects(cells: DataFrame, ridge: float, max_error: float) -> tuple[float, pa.Table]:
+    """The overall mean, and each ``stop_date`` with its ``n`` and ``effect``."""
+    one, label = F.lit(1), F.col("label")
+    sums = _sums_by_date(cells, n=one, total=label, ones=_beyond_route(one), labels=_beyond_route(label))
+    counts, totals, ones, labels = (sums[name].to_numpy() for name in ("n", "total", "ones", "labels"))
+    mean = float(totals.sum() / max(counts.sum(), 1))
 
-        def multiply(values: np.ndarray) -> np.ndarray:
-            product = _sums_by_date(with_dates(values), **_beyond_routes(product=F.col("date_effect")))
-            return product["product"].to_numpy() + ridge * values
+    def as_table(effects: np.ndarray) -> pa.Table:
+        return sums.select(["stop_date", "n"]).append_column("effect", [effects])
 
-        # The system's matrix is diagonally dominant with these row sums, which bounds the error.
-        row_sums = ones + ridge
-        effects = _conjugate_gradients(multiply, labels - mean * ones, counts + ridge, max_error * row_sums)
+    def multiply(effects: np.ndarray) -> np.ndarray:
+        image = _sums_by_date(_with_effects(cells, as_table(effects)), image=_beyond_route(F.col("effect")))
+        return image["image"].to_numpy() + ridge * effects
 
-        route_effect = F.sum(n * (F.col("label") - float(mean) - F.col("date_effect"))) / (F.sum(n) + ridge)
-        routes = with_dates(effects).groupBy("route").agg(F.sum(n), route_effect)
-        both = routes.select(F.lit("route"), "*").union(date_table(effects).select(F.lit("date"), "*"))
-        return materialize(both.toDF("kind", "name", "n", "effect"), "effects")
-    finally:
-        cells.unpersist()
+    # The matrix has no positive entry off its diagonal, so a residual over its row's sum bounds the error.
+    allowed = max_error * (ones + ridge)
+    return mean, as_table(_conjugate_gradients(multiply, labels - mean * ones, counts + ridge, allowed))
+
+
+def _with_effects(cells: DataFrame, dates: pa.Table) -> DataFrame:
+    return cells.join(F.broadcast(cells.sparkSession.createDataFrame(dates.drop_columns("n"))), "stop_date")
 
 
-def _beyond_routes(**values: Column) -> dict[str, Column]:
-    """What is left of each value once its route's effect has taken up as much as the ridge allows."""
-    route = Window.partitionBy("route")
-    return {name: v - F.sum(F.col("n") * v).over(route) / F.col("damped_n") for name, v in values.items()}
+def _beyond_route(value: Column) -> Column:
+    """What is left of ``value`` once its route's effect has taken up as much as the ridge allows."""
+    return value - F.sum(F.col("n") * value).over(Window.partitionBy("route")) / F.col("damped_n")
 
 
 def _sums_by_date(cells: DataFrame, **values: Column) -> pa.Table:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulstats.models.moments import moments, varies
+from haulstats.models.moments import ROUNDING_NOISE, moments, varies
 from haulstats.operators.joins import broadcast_if_small, join_lookup
 from haulstats.storage.scratch import materialize
 
@@ -49,12 +49,17 @@ def solve(group_moments: DataFrame, penalty: Penalty = STANDARD_PENALTY) -> Data
     x_varies, y_varies = varies("x"), varies("y")
     # Adding zero turns the negative zero of a slope that was shrunk away into a plain one.
     sloped = group_moments.withColumn("slope", F.when(x_varies & y_varies, fitted + 0.0).otherwise(0.0))
-    explained = slope * (2 * cov - slope * var_x)
+    # The squared error is what least squares would leave plus what the penalty adds. Apart, the
+    # second term survives where the first is zero but for rounding, as with two distant points.
+    unpenalized = F.when(x_varies, F.try_divide(cov, var_x)).otherwise(0.0)
+    scatter = var_y - unpenalized * cov
+    shrinkage = var_x * (unpenalized - slope) ** 2
+    squared_error = F.when(scatter > ROUNDING_NOISE * var_y, scatter).otherwise(0.0) + shrinkage
     return sloped.withColumns(
         {
             "intercept": F.when(y_varies, F.col("mean_y") - slope * F.col("mean_x")).otherwise(F.col("min_y")),
-            "rmse": F.when(y_varies, F.sqrt(F.greatest(var_y - explained, F.lit(0.0)))).otherwise(0.0),
-            "r2": F.when(y_varies, F.try_divide(explained, var_y) + 0.0),
+            "rmse": F.when(y_varies, F.sqrt(squared_error)).otherwise(0.0),
+            "r2": F.when(y_varies, F.try_divide(slope * (2 * cov - slope * var_x), var_y) + 0.0),
         }
     )
 

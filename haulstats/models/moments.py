@@ -16,7 +16,7 @@ MOMENTS_SCHEMA = (
 )
 
 # Sums of the same weights in another order differ in their last bits. That is not variation.
-_ROUNDING_NOISE = 1e-14
+ROUNDING_NOISE = 1e-14
 
 
 def moment_columns(x: Column, y: Column) -> list[Column]:
@@ -42,7 +42,7 @@ def moments(points: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def spans_a_range(least: Column, greatest: Column) -> Column:
     """Whether values with these extremes differ by more than rounding."""
-    return greatest - least > _ROUNDING_NOISE * F.greatest(F.abs(least), F.abs(greatest))
+    return greatest - least > ROUNDING_NOISE * F.greatest(F.abs(least), F.abs(greatest))
 
 
 def varies(axis: str) -> Column:

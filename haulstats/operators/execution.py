@@ -1,10 +1,11 @@
-"""Helpers that keep text parsing cheap and parallel."""
+"""Helpers that keep plans cheap and parallel. None of them changes a result."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 128 * 1024
+_SKETCH_SHARDS = 256
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -22,6 +23,15 @@ def where_readable(rows: DataFrame, **values: Column) -> DataFrame:
     return compute_once(rows, **values).dropna(subset=list(values))
 
 
+def with_sketch_shard(rows: DataFrame) -> DataFrame:
+    """Add ``shard``, which is the same for all rows of a task.
+
+    Every task makes its own sketch of a group. Merging those by shard first, and then the shards,
+    keeps any one task from receiving the sketches of all others.
+    """
+    return rows.withColumn("shard", F.spark_partition_id() % _SKETCH_SHARDS)
+
+
 def use_all_cores(lines: DataFrame) -> DataFrame:
     """Redistribute ``lines`` if they are so few splits that most cores would stay idle.
 

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from haulstats.functions.status import BAD_FIELD, BAD_NUMBER, MISSING_KEY, OK
 from haulstats.functions.values import is_number
 from haulstats.operators.execution import compute_once
-from haulstats.operators.stop_log import FATAL_IF_STRICT, heeded_fields, route_stops, weight_stops
+from haulstats.operators.stop_log import FATAL_IF_STRICT, heeded_fields, is_plainly_sound, route_stops, weight_stops
+from haulstats.storage.scratch import materialize
+
+# A sound field has exactly one equals sign, so a doubled one can mark the winner of a repeated key.
+_REPEAT_MARK = "=="
 
 
 def file_verdicts(records: DataFrame) -> DataFrame:
@@ -25,15 +29,16 @@ def winning_fields(lines: DataFrame) -> DataFrame:
 
     ``field_value`` is the key's last value, and ``repeated`` tells whether it had others.
     """
-    records = compute_once(heeded_fields(lines), _keys=F.transform("fields", _key_of))
-    keys, fields = F.col("_keys"), F.col("fields")
-    all_once = F.transform(fields, lambda field: F.struct(field.alias("field"), F.lit(False).alias("repeated")))
-    winners = F.when(F.size(F.array_distinct(keys)) == F.size(keys), all_once).otherwise(_last_per_key(fields))
-    return (
-        records.select("*", F.inline(winners))
-        .withColumns({"field_key": _key_of(F.col("field")), "field_value": F.substring_index("field", "=", -1)})
-        .drop("fields", "_keys", "field")
-    )
+    fields, keys = F.col("fields"), F.transform("fields", _key_of)
+    winners = F.when(F.size(F.array_distinct(keys)) == F.size(fields), fields).otherwise(_last_per_key(fields))
+    records = compute_once(heeded_fields(lines), _winners=winners)
+    field = F.col("_field")
+    columns = {
+        "field_key": _key_of(field),
+        "field_value": F.substring_index(field, "=", -1),
+        "repeated": field.contains(_REPEAT_MARK),
+    }
+    return records.withColumn("_field", F.explode("_winners")).withColumns(columns).drop("fields", "_winners", "_field")
 
 
 def key_profile(lines: DataFrame) -> DataFrame:
@@ -60,8 +65,11 @@ def key_profile(lines: DataFrame) -> DataFrame:
 
 
 def compare_readings(lines: DataFrame, tolerance_kg: float = 0.001) -> DataFrame:
-    """The lines from which the two readings take different numbers of stops or of kilograms."""
-    lines = lines.select("line_id", "line")
+    """The lines from which the two readings take different numbers of stops or of kilograms.
+
+    Only lines that are not plainly sound can differ, so only those are parsed both ways.
+    """
+    lines = materialize(lines.where(~is_plainly_sound(F.col("line"))).select("line_id", "line"), "doubtful-lines")
     by_route = route_stops(lines).select("line_id", "weight", F.lit("route").alias("reading"))
     by_weight = weight_stops(lines).select("line_id", "weight", F.lit("weight").alias("reading"))
 
@@ -100,7 +108,7 @@ def _key_of(field: Column) -> Column:
 
 
 def _last_per_key(fields: Column) -> Column:
-    """Each key's last field and whether it had others, found by sorting the fields by key and place."""
+    """Each key's last field, marked if it had others, found by sorting the fields by key and place."""
 
     def numbered(field: Column, place: Column) -> Column:
         return F.struct(_key_of(field).alias("key"), place.alias("place"), field.alias("field"))
@@ -109,7 +117,8 @@ def _last_per_key(fields: Column) -> Column:
         def winner(entry: Column, index: Column) -> Column:
             repeated = F.get(ordered, index - 1)["key"].eqNullSafe(entry["key"])
             superseded = F.get(ordered, index + 1)["key"].eqNullSafe(entry["key"])
-            return F.when(~superseded, F.struct(entry["field"].alias("field"), repeated.alias("repeated")))
+            marked = F.replace(entry["field"], F.lit("="), F.lit(_REPEAT_MARK))
+            return F.when(superseded, None).when(repeated, marked).otherwise(entry["field"])
 
         return F.array_compact(F.transform(ordered, winner))
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from haulstats.functions.keys import ROUTE_DAY, has_route_day, log_position
 from haulstats.functions.values import is_finite
 from haulstats.operators.stop_log import route_stops
-from haulstats.storage.scratch import materialize
 
 TYPED_ROUTE_DAY = (*ROUTE_DAY, "vehicle_type")
 
@@ -35,9 +34,11 @@ def in_log_order(stops: DataFrame) -> DataFrame:
     return stops.withColumn("position", log_position())
 
 
-def loads_by_type(stops: DataFrame, sums: Sequence[str], maxima: Sequence[str] = ()) -> DataFrame:
+def loads_by_type(
+    stops: DataFrame, sums: Sequence[str], maxima: Sequence[str] = (), also_by: Sequence[Column | str] = ()
+) -> DataFrame:
     """Per route-day and vehicle type: ``stops``, the first ``position``, the ``sums`` and ``maxima``."""
-    return stops.groupBy(*TYPED_ROUTE_DAY).agg(F.count("*").alias("stops"), *_totals(sums, maxima))
+    return stops.groupBy(*TYPED_ROUTE_DAY, *also_by).agg(F.count("*").alias("stops"), *_totals(sums, maxima))
 
 
 def combine_loads(loads: DataFrame, sums: Sequence[str], maxima: Sequence[str] = ()) -> DataFrame:
@@ -63,23 +64,16 @@ def vehicle_types(rows: DataFrame) -> DataFrame:
 
 def type_census(stops: DataFrame) -> DataFrame:
     """Per vehicle type, the ``stops`` logged with it and the ``route_days`` that belong to it."""
-    loads = materialize(loads_by_type(stops, []), "loads")
-    logged = loads.select("vehicle_type", "stops", F.lit(0).alias("route_days"))
-    owned = combine_loads(loads, []).select("vehicle_type", F.lit(0).alias("stops"), F.lit(1).alias("route_days"))
     return (
-        logged.unionByName(owned)
+        _mark_other_types(loads_by_type(stops, []))
         .groupBy("vehicle_type")
-        .agg(F.sum("stops").alias("stops"), F.sum("route_days").alias("route_days"))
+        .agg(F.sum("stops").alias("stops"), F.count_if(~F.col("other")).alias("route_days"))
     )
 
 
 def mixed_days(stops: DataFrame) -> DataFrame:
-    """Route-days served by several vehicle types, and what the types other than the first carried.
-
-    The window runs over one total per type and not over stops, so a busy day does not enlarge it.
-    """
-    day_start = F.min("position").over(Window.partitionBy(*ROUTE_DAY))
-    loads = loads_by_type(stops, ["weight"]).withColumn("other", F.col("position") > day_start)
+    """Route-days served by several vehicle types, and what the types other than the first carried."""
+    loads = _mark_other_types(loads_by_type(stops, ["weight"]))
     days = loads.groupBy(*ROUTE_DAY).agg(
         F.min_by("vehicle_type", "position").alias("first_type"),
         F.count("*").alias("n_types"),
@@ -90,6 +84,14 @@ def mixed_days(stops: DataFrame) -> DataFrame:
     return days.where(F.col("n_types") > 1)
 
 
+def _mark_other_types(loads: DataFrame) -> DataFrame:
+    """Add ``other``: whether a load's type is not the one that its route-day belongs to.
+
+    The window runs over one total per type and not over stops, so a busy day does not enlarge it.
+    """
+    return loads.withColumn("other", F.col("position") > F.min("position").over(Window.partitionBy(*ROUTE_DAY)))
+
+
 def _totals(sums: Sequence[str], maxima: Sequence[str]) -> list[Column]:
     return [
         *(F.sum(name).alias(name) for name in sums),

@@ -4,12 +4,12 @@ The windows here run over a route's days and not its stops, so the calendar boun
 however busy a route is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulstats.functions.keys import ROUTE_DAY
 from haulstats.functions.values import as_date, month_of
-from haulstats.operators.execution import where_readable
+from haulstats.operators.execution import where_readable, with_sketch_shard
 
 ALL_MONTHS = "all"
 
@@ -57,28 +57,32 @@ def monthly_route_sketches(stops: DataFrame) -> DataFrame:
     """Per vehicle type and month, the exact ``stops`` and HyperLogLog sketches of routes and route-days."""
     dated = where_readable(stops, month=month_of(F.col("stop_date")))
     # Sketches skip empty text, so they are fed hashes.
-    return dated.groupBy("vehicle_type", "month").agg(
-        F.count("*").alias("stops"),
-        F.hll_sketch_agg(F.xxhash64("route"), _SKETCH_PRECISION).alias("route_sketch"),
-        F.hll_sketch_agg(F.xxhash64(*ROUTE_DAY), _SKETCH_PRECISION).alias("route_day_sketch"),
+    shards = (
+        with_sketch_shard(dated.select("vehicle_type", "month", *ROUTE_DAY))
+        .groupBy("vehicle_type", "month", "shard")
+        .agg(
+            F.count("*").alias("stops"),
+            F.hll_sketch_agg(F.xxhash64("route"), _SKETCH_PRECISION).alias("route_sketch"),
+            F.hll_sketch_agg(F.xxhash64(*ROUTE_DAY), _SKETCH_PRECISION).alias("route_day_sketch"),
+        )
     )
+    return _merge_sketches(shards)
 
 
 def estimate_routes(sketches: DataFrame) -> DataFrame:
     """Distinct ``routes`` and ``route_days`` for each month and for all months, from sketches alone."""
+    return _merge_sketches(sketches.withColumn("month", F.explode(F.array("month", F.lit(ALL_MONTHS))))).select(
+        "vehicle_type",
+        "month",
+        "stops",
+        F.hll_sketch_estimate("route_sketch").alias("routes"),
+        F.hll_sketch_estimate("route_day_sketch").alias("route_days"),
+    )
 
-    def estimate(sketch: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
-    return (
-        sketches.withColumn("month", F.explode(F.array("month", F.lit(ALL_MONTHS))))
-        .groupBy("vehicle_type", "month")
-        .agg(
-            F.sum("stops").alias("stops"),
-            estimate("route_sketch").alias("routes"),
-            estimate("route_day_sketch").alias("route_days"),
-        )
-    )
+def _merge_sketches(sketches: DataFrame) -> DataFrame:
+    unions = [F.hll_union_agg(name).alias(name) for name in ("route_sketch", "route_day_sketch")]
+    return sketches.groupBy("vehicle_type", "month").agg(F.sum("stops").alias("stops"), *unions)
 
 
 def _dated(route_days: DataFrame) -> DataFrame:

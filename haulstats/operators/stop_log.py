@@ -45,7 +45,6 @@ FIELD_SEPARATOR = r"\}\{"
 # repeat possessively, so time stays linear and the stack flat however long a record is.
 _BRACELESS = "[^=}]*"
 _TEXT = rf"(?>{_BRACELESS})(?:\}}(?!\{{){_BRACELESS})*+"
-_FIELD_END = rf"(?:{FIELD_SEPARATOR}|\z)"
 
 
 def split_records(lines: DataFrame) -> DataFrame:
@@ -92,9 +91,10 @@ def route_stops(lines: DataFrame, required: Sequence[str] = WEIGHED_STOP, strict
 
 def heeded_fields(lines: DataFrame) -> DataFrame:
     """The route reading's records that are not malformed, with the ``fields`` that it does not ignore."""
-    records = route_reading(lines, required=()).where(is_sound())
-    fields = F.regexp_extract_all("record", F.lit(rf"\G({_TEXT}={_TEXT}){_FIELD_END}"), 1)
-    return records.withColumn("fields", fields).drop("status", "record")
+    records = compute_once(split_records(lines), _scan=_scan_fields(F.col("record"), []))
+    leading = F.regexp_extract_all("record", F.lit(rf"\G({_TEXT}={_TEXT}){FIELD_SEPARATOR}"), 1)
+    fields = F.when(_reached_the_end(), F.split("record", FIELD_SEPARATOR)).otherwise(leading)
+    return compute_once(records.where(~_stopped_at_several_signs()), fields=fields).drop("record", "_scan")
 
 
 def weight_reading(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -128,6 +128,28 @@ def weight_stops(lines: DataFrame, strict: bool = False) -> DataFrame:
     return weight_reading(lines, strict).where(is_sound()).drop("status", "record")
 
 
+def rejects_apart() -> list[Column]:
+    """Grouping columns that add nothing for sound records and make each other record a group of its own.
+
+    With them, a single pass over the log yields both an aggregate and the quarantine.
+    """
+    details = ("line_id", "record_no", "file_name", "record")
+    return [F.col("status"), *(F.when(~is_sound(), F.col(name)).alias(name) for name in details)]
+
+
+def is_plainly_sound(line: Column) -> Column:
+    """A quick test, without splitting, that both readings accept all of a line with the same weights.
+
+    It passes nearly all clean lines and no damaged one.
+    """
+    text, weight, group = "(?>[^{}=]*)", LOG_KEYS["weight"], LOG_KEYS["weight_group"]
+    field = rf"\{{(?:{weight}=[0-9]{{1,30}}+(?:\.[0-9]++)?|(?!{weight}=|{group}=\}}){text}={text})\}}"
+    has_keys = "".join(
+        rf"(?=(?:\{{(?!{LOG_KEYS[name]}=)[^}}]*\}})*+\{{{LOG_KEYS[name]}=)" for name in (*WEIGHED_STOP, "weight_group")
+    )
+    return line.rlike(rf"\A(?:\{{{has_keys}(?:{field})++\}})++\z")
+
+
 def _without_ends(line: Column) -> Column:
     # Cutting bytes saves two walks over the line, and is the same when its ends are ASCII braces.
     inner_bytes = F.substring(line.cast("binary"), 3, F.octet_length(line) - 4).cast("string")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulstats.functions.values import is_finite, month_of
+from haulstats.operators.execution import with_sketch_shard
 
 # Each band with the kilograms at which it starts and those at which the next one does.
 WEIGHT_BANDS = (
@@ -19,6 +20,9 @@ STATISTICS_SCHEMA = (
     "weight_group string, n bigint, total_weight double, mean_weight double, min_weight double, max_weight double"
 )
 
+# A KLL sketch of this size errs in rank by under 0.04%, 99 times in 100. 0.1% is seven standard errors.
+_QUANTILE_SKETCH_SIZE = 8192
+
 
 def has_weight_group() -> Column:
     """Whether a stop names a weight group that is not empty."""
@@ -85,13 +89,16 @@ def audit_bands(stops: DataFrame, bands: Sequence[tuple[str, float, float]] = WE
     )
 
 
-def approximate_quantiles(
-    stops: DataFrame, by: Sequence[str], quantiles: Sequence[float], rank_error: float = 0.0005
-) -> DataFrame:
-    """One row per group and quantile, with a weight whose rank is within ``rank_error * n`` of it."""
-    sketched = stops.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("weight", list(quantiles), round(1 / rank_error)).alias("weight"),
+def approximate_quantiles(stops: DataFrame, by: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
+    """One row per group and quantile, with one of the group's weights whose rank is within 0.1% of it."""
+    shards = (
+        with_sketch_shard(stops.select(*by, "weight"))
+        .groupBy(*by, "shard")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("weight", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    sketched = shards.groupBy(*by).agg(
+        F.sum("n").alias("n"), F.kll_sketch_get_quantile_double(merged, F.lit(list(quantiles))).alias("weight")
     )
     pairs = F.arrays_zip(F.lit(list(quantiles)).alias("quantile"), "weight")
     return sketched.select(*by, "n", F.inline(pairs)).select(*by, "quantile", "n", "weight")

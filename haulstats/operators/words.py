@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulstats.functions.text import words
-from haulstats.operators.execution import use_all_cores
-
-_SKETCH_MERGERS = 256
+from haulstats.operators.execution import use_all_cores, with_sketch_shard
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
@@ -23,7 +21,7 @@ def count_words(lines: DataFrame) -> DataFrame:
     Splitting at plain spaces needs no regex and is several times faster than splitting at all white
     space. So the text is split that way, and only the distinct pieces are split again in full.
     """
-    pieces = lines.select(F.explode(F.split("line", " ")).alias("piece")).groupBy("piece").count()
+    pieces = use_all_cores(lines).select(F.explode(F.split("line", " ")).alias("piece")).groupBy("piece").count()
     return (
         pieces.select(F.explode(words(F.col("piece"))).alias("word"), "count")
         .groupBy("word")
@@ -53,11 +51,9 @@ def dominant_words(lines: DataFrame, share: float = 0.001, tolerance: float = 0.
     # A sketch with M slots errs by at most 3.5 / M of all items, and tracks up to 0.75 * M of them.
     tracked = F.lit(math.ceil(0.75 * 3.5 / (tolerance / 2)))
     threshold = share - tolerance / 2
-    merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))
     sketches = (
-        tokenize(lines.select("line"))
-        .withColumn("merger", merger)
-        .groupBy("merger")
+        with_sketch_shard(tokenize(lines.select("line")))
+        .groupBy("shard")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"),
             F.count("*").alias("n"),
@@ -70,8 +66,7 @@ def dominant_words(lines: DataFrame, share: float = 0.001, tolerance: float = 0.
     )
     most_listed = F.lit(math.ceil(1 / (share - tolerance)))
     return (
-        merged.where(F.col("total_words") > 0)
-        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_listed)), "total_words")
+        merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_listed)), "total_words")
         .toDF("word", "estimate", "total_words")
         .where(F.col("estimate") >= threshold * F.col("total_words"))
     )

@@ -60,8 +60,7 @@ class FileLoads:
         return last_per_key(self._read("manifest", MANIFEST_SCHEMA), ["file_name"], "load").drop("load")
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        paths = [(self.folder / load / table).path for load in self.folder.names()]
-        return self.folder.spark.read.schema(schema).parquet(*paths)
+        return self.folder.read_parts([f"{load}/{table}" for load in self.folder.names()], schema)
 
 
 def log_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

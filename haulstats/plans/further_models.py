@@ -51,11 +51,7 @@ def duration_quantile_fit(spark: SparkSession, data_dir: str, share: float = 0.9
 
 def route_and_day_effects(spark: SparkSession, data_dir: str, ridge: float = 5.0) -> DataFrame:
     """The minutes that each route and each date adds to a duration, fitted together."""
-    rows = where_readable(
-        read_table(spark, data_dir, "route_summary").where(F.col("route").isNotNull()),
-        service_date=as_date(F.col("stop_date")),
-        label=as_minutes(F.col("total_time")),
-    )
+    rows = where_readable(read_table(spark, data_dir, "route_summary"), label=as_minutes(F.col("total_time")))
     return fit_effects(rows, ridge, max_error=0.25)
 
 

@@ -14,8 +14,7 @@ from haulstats.storage.folders import Folder
 from haulstats.storage.scratch import output_folder
 
 RECORD_KEY_SCHEMA = "line_id bigint, record_no int"
-STOP_KEY_SCHEMA = f"{RECORD_KEY_SCHEMA}, route string, stop_date string, vehicle_type string"
-STOP_SCHEMA = f"{STOP_KEY_SCHEMA}, weight double, parcels bigint"
+STOP_SCHEMA = f"{RECORD_KEY_SCHEMA}, route string, stop_date string, vehicle_type string, weight double, parcels bigint"
 WEIGHT_STOP_SCHEMA = f"{RECORD_KEY_SCHEMA}, weight_group string, weight double, defaulted boolean"
 QUARANTINE_SCHEMA = f"{RECORD_KEY_SCHEMA}, file_name string, status string, record string"
 

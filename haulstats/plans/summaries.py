@@ -1,6 +1,7 @@
 """Jobs on the route summary alone."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulstats.functions.keys import has_route_day
 from haulstats.functions.status import is_sound
@@ -32,12 +33,11 @@ def summary_labels(
     """
     folder = output_folder(spark, output_dir, "summary-labels")
     typed = typed_labels(read_table(spark, data_dir, "route_summary"), strict)
-    labels = typed.drop("raw", "status")
-    unreadable = typed.where(~is_sound()).select("row_id", "route", "stop_date", "status", "raw.*")
+    labels = typed.withColumn("raw", F.when(~is_sound(), F.col("raw")))
     with folder.building() as draft:
-        (draft / "quarantine").write_table(unreadable)
-        (draft / "labels").write_table(labels)
-    return (folder / "labels").read_table(labels.schema)
+        unreadable = (draft / "labels").write_table(labels).where(~is_sound())
+        (draft / "quarantine").write_table(unreadable.select("row_id", "route", "stop_date", "status", "raw.*"))
+    return (folder / "labels").read_table(labels.schema).drop("raw", "status")
 
 
 def summary_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

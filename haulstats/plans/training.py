@@ -2,15 +2,18 @@
 
 A run parses the log once and leaves these tables in its output folder:
 
-``stops``, ``quarantine``             the log's usable records, and the others with their reasons
-``points``, ``rejected_summary_rows``  the summary rows that train, and the others with their reasons
-``models``                            slope, intercept, RMSE and R² per group
-``residuals``                         every point's label, feature, prediction and residual
+``models``                 slope, intercept, RMSE and R squared per group
+``residuals``              every point's label, feature, prediction and residual
+``loads``                  the usable records, summed per route-day and vehicle type
+``quarantine``             the other records, with their reasons
+``points``                 the summary rows that train, each with its route-day's feature
+``rejected_summary_rows``  the other summary rows, with their reasons
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulstats.models.elastic_net import BY_TYPE, STANDARD_PENALTY, Penalty, fit, residuals
 from haulstats.models.points import (
@@ -22,12 +25,11 @@ from haulstats.models.points import (
     TOTAL_WEIGHT,
     Target,
     checked_points,
-    route_day_features,
 )
 from haulstats.operators.joins import load_lookup, save_lookup
-from haulstats.operators.route_days import TYPED_ROUTE_DAY, in_log_order
-from haulstats.operators.stop_log import route_reading
-from haulstats.plans.ingest import STOP_KEY_SCHEMA, stop_table
+from haulstats.operators.route_days import TYPED_ROUTE_DAY, combine_loads, in_log_order, loads_by_type
+from haulstats.operators.stop_log import rejects_apart, route_reading
+from haulstats.plans.ingest import QUARANTINE_SCHEMA
 from haulstats.sources.summary_files import read_summary_csv
 from haulstats.sources.tables import SCHEMAS, read_table
 from haulstats.sources.text_files import read_numbered_lines
@@ -35,6 +37,9 @@ from haulstats.storage.checked_table import CheckedTable
 from haulstats.storage.folders import Folder
 from haulstats.storage.scratch import output_folder
 
+LOAD_SCHEMA = (
+    "route string, stop_date string, vehicle_type string, stops bigint, feature double, position decimal(38,0)"
+)
 REJECTED_SUMMARY_SCHEMA = f"{SCHEMAS['route_summary']}, status string"
 
 
@@ -53,11 +58,12 @@ def train(
     nothing is written. Incomplete records and rows are set aside in either mode.
     """
     with folder.building() as run:
-        records = route_reading(log, [*TYPED_ROUTE_DAY, target.measure], strict=strict)
-        stops = stop_table(run, f"{STOP_KEY_SCHEMA}, {records.select(target.measure).schema.toDDL()}")
-        stops.append(records)
+        records = in_log_order(route_reading(log, [*TYPED_ROUTE_DAY, target.measure], strict=strict))
+        records = records.withColumn("feature", F.col(target.measure).cast("double"))
+        loads = CheckedTable(run / "loads", LOAD_SCHEMA, run / "quarantine", QUARANTINE_SCHEMA)
+        loads.append(loads_by_type(records, ["feature"], also_by=rejects_apart()))
 
-        route_days = route_day_features(in_log_order(stops.accepted()), target.measure)
+        route_days = combine_loads(loads.accepted(), ["feature"])
         rows = CheckedTable(run / "points", POINT_SCHEMA, run / "rejected_summary_rows", REJECTED_SUMMARY_SCHEMA)
         rows.append(checked_points(route_days, summary, target.label, strict))
 

@@ -26,7 +26,6 @@ from haulstats.operators.summary import (
     parse_csv_lines,
 )
 from haulstats.sources.tables import read_table
-from haulstats.storage.folders import Folder
 from haulstats.storage.keyed_table import KeyedTable
 from haulstats.storage.scratch import materialize, output_folder
 
@@ -95,8 +94,7 @@ def history_compaction(spark: SparkSession, data_dir: str, output_dir: str | Non
     history = read_table(spark, data_dir, "stop_history")
     month = F.coalesce(month_of(F.col("stop_date")), F.lit(UNKNOWN_MONTH)).alias("month")
     compacted = history.dropDuplicates(["stop_id"]).select("*", month)
-    writer = compacted.hint("rebalance", "month").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder.path, mode="overwrite", partitionBy="month")
+    folder.replace_partitions(compacted, "month")
 
     read = history.groupBy("stop_date").count().groupBy(month).agg(F.sum("count").alias("rows_read"))
     written = (

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstats.functions.status import is_sound
 from haulstats.functions.values import is_finite
 from haulstats.operators import weights
 from haulstats.operators.ranking import exact_percentiles, top_per_group
-from haulstats.operators.stop_log import weight_reading, weight_stops
+from haulstats.operators.stop_log import rejects_apart, weight_reading, weight_stops
 from haulstats.plans.ingest import QUARANTINE_SCHEMA
 from haulstats.sources.exports import read_report, write_report
 from haulstats.sources.tables import read_table
@@ -29,9 +28,7 @@ def summarize_weights(log: DataFrame, folder: Folder, strict: bool = False) -> D
     def tables(place: Folder) -> CheckedTable:
         return CheckedTable(place / "statistics", weights.STATISTICS_SCHEMA, place / "quarantine", QUARANTINE_SCHEMA)
 
-    # Each rejected record is a group of its own, so one pass over the log yields both tables.
-    details = [F.when(~is_sound(), F.col(c)).alias(c) for c in ("line_id", "record_no", "file_name", "record")]
-    groups = weights.weight_statistics(weight_reading(log, strict), ["status", "weight_group", *details])
+    groups = weights.weight_statistics(weight_reading(log, strict), ["weight_group", *rejects_apart()])
     with folder.building() as draft:
         tables(draft).append(groups)
     return weights.with_sum_count_extremes(tables(folder).accepted())

@@ -60,6 +60,5 @@ class CheckedTable:
 
 def _read(folder: Folder, schema: StructType, with_batch: bool) -> DataFrame:
     stored_schema = StructType([*schema.fields]).add("batch", "string")
-    paths = [folder.path] if folder.exists() else []
-    stored = folder.spark.read.schema(stored_schema).parquet(*paths)
+    stored = folder.read_table(stored_schema) if folder.exists() else folder.read_parts([], stored_schema)
     return stored.select(*(stored_schema if with_batch else schema).names)

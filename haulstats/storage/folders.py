@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -23,7 +24,9 @@ class Folder:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._file_system = self._file_system
+        return child
 
     def __str__(self) -> str:
         return self.path
@@ -106,9 +109,32 @@ class Folder:
         """``write_table``, unless an earlier run has done so already."""
         return self.read_table(rows.schema) if self.exists() else self.write_table(rows)
 
+    def replace_partitions(self, rows: DataFrame, column: str) -> None:
+        """Store ``rows`` in one folder per value of ``column``, in place of those folders' earlier contents.
+
+        Other partitions stay. Replaced ones are not deleted: they are kept under ``_replaced``,
+        which readers of the table do not see.
+        """
+        self.create()
+        replaced = self / "_replaced" / uuid.uuid4().hex
+        with self.staging() as staging:
+            draft = staging / "draft"
+            draft.write_table(rows, partition_by=[column])
+            for partition in draft.names():
+                if (self / partition).exists():
+                    (self / partition).rename(replaced / partition)
+                (draft / partition).rename(self / partition)
+
     def read_table(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def read_parts(self, names: Sequence[str], schema: StructType | str) -> DataFrame:
+        """The named Parquet folders inside this one as one table, which is empty if there are none."""
+        if not names:
+            fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+        return self.spark.read.schema(schema).parquet(*((self / name).path for name in names))
+
     def write_note(self, name: str, text: str) -> None:
         """Write a small text file into this folder."""
         stream = self._file_system.create((self / name)._location, False)

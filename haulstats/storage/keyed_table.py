@@ -5,21 +5,32 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from haulstats.storage.folders import Folder
 
-_INDEX = "_buckets.json"
+# For each bucket, the folders that make it up, oldest first, with their sizes in bytes.
+Index = dict[str, dict[str, int]]
+
+_INDEX_FILE = "_buckets.json"
+_BUCKETS = 32
+_MOST_WAITING_CHANGES = 32
 
 
 class KeyedTable:
-    """Rows are divided into a fixed number of buckets, and a merge rewrites only those it touches.
+    """Rows are divided into a fixed number of buckets, and a merge writes only to those it touches.
+
+    Each merge adds one folder ``<sequence>-<batch id>`` holding what it wrote and an index of where
+    every bucket now lies. That folder appears in a single rename, so readers always see a whole
+    table, and its name records that the batch was applied. One writer at a time.
 
-    Each merge adds one folder ``<sequence>-<batch id>`` holding the rewritten buckets and an index
-    of where every bucket now lies. That folder appears in a single rename, so readers always see a
-    whole table, and its name records that the batch was applied. One writer at a time.
+    A touched bucket is normally rewritten. One larger than ``rewrite_bytes`` is not rewritten for
+    every small batch: changes wait beside it, and are applied on reading, until they amount to a
+    quarter of it.
 
-    ``combine`` reduces rows of ``schema`` to one per key. ``cluster_by`` must follow from the key and
-    should keep together the rows that change together, such as those of one month.
+    ``combine`` reduces rows of ``schema`` to one per key, and must not depend on their order.
+    ``cluster_by`` must follow from the key and should keep together the rows that change together,
+    such as those of one month.
     """
 
     def __init__(
@@ -28,62 +39,73 @@ class KeyedTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
         cluster_by: Column | None = None,
-        buckets: int = 32,
+        rewrite_bytes: int = 256 * 1024 * 1024,
     ):
         self.folder = folder
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema)
         self._combine = combine
-        self._bucket = F.lit(0) if cluster_by is None else F.pmod(F.xxhash64(cluster_by), F.lit(buckets))
         self._clustered = cluster_by is not None
+        self._bucket = F.pmod(F.xxhash64(cluster_by), F.lit(_BUCKETS)) if self._clustered else F.lit(0)
+        self._rewrite_bytes = rewrite_bytes
 
     def applied_batches(self) -> list[str]:
         """The ids of the merged batches, oldest first."""
         return [version.partition("-")[2] for version in self.folder.names()]
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished merge. Later merges do not disturb the result."""
-        return self._read(self._index().values())
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as of the last finished merge. Later merges do not disturb the result.
+
+        With ``near``, only the buckets that could hold the keys of those rows are read.
+        """
+        index = self._index(self.folder.names())
+        wanted = index.keys() if near is None else index.keys() & self._buckets_of(near)
+        settled = self._read(index[bucket] for bucket in wanted if len(index[bucket]) == 1)
+        changed = [index[bucket] for bucket in wanted if len(index[bucket]) > 1]
+        return settled.unionByName(self._combined(self._read(changed))) if changed else settled
 
     def merge(self, changes: DataFrame, batch_id: str) -> None:
         """Update and insert ``changes``. A batch id that was merged before changes nothing."""
-        applied = self.applied_batches()
-        if batch_id in applied:
+        if batch_id in self.applied_batches():
             return
-        version = f"{len(applied):08d}-{batch_id}"
-        index = self._index()
-        if not (self._clustered and index):
-            self._write(version, changes, replaced=index, kept={})
+        versions = self.folder.names()
+        version, index = f"{len(versions):08d}-{batch_id}", self._index(versions)
+        due = {bucket for bucket, parts in index.items() if self._is_due_for_rewrite(*parts.values())}
+        if not (due and self._clustered):
+            self._write(version, changes, index, due)
             return
         changes.persist()
         try:
-            touched = {f"bucket={row[0]}" for row in changes.select(self._bucket).distinct().collect()}
-            replaced = {bucket: place for bucket, place in index.items() if bucket in touched}
-            kept = {bucket: place for bucket, place in index.items() if bucket not in touched}
-            self._write(version, changes, replaced, kept)
+            self._write(version, changes, index, due & self._buckets_of(changes))
         finally:
             changes.unpersist()
 
     def superseded_paths(self) -> list[str]:
         """Bucket folders that the current table no longer uses, for a retention policy to remove."""
         versions = self.folder.names()
-        current = set(self._index_of(versions).values())
+        current = {place for parts in self._index(versions).values() for place in parts}
         places = (f"{version}/{bucket}" for version in versions for bucket in (self.folder / version).names())
         return [(self.folder / place).path for place in places if place not in current]
 
-    def _write(self, version: str, changes: DataFrame, replaced: dict[str, str], kept: dict[str, str]) -> None:
-        merged = self._combine(self._read(replaced.values()).unionByName(changes))
-        stored_form = merged.to(self._read([]).schema).withColumn("bucket", self._bucket)
+    def _is_due_for_rewrite(self, size: int, *waiting: int) -> bool:
+        return size <= max(self._rewrite_bytes, 4 * sum(waiting)) or len(waiting) >= _MOST_WAITING_CHANGES
+
+    def _write(self, version: str, changes: DataFrame, index: Index, rewritten: set[str]) -> None:
+        merged = self._combined(self._read(index[bucket] for bucket in rewritten).unionByName(changes))
+        kept = {bucket: parts for bucket, parts in index.items() if bucket not in rewritten}
         with (self.folder / version).building() as draft:
-            stored_form.write.partitionBy("bucket").parquet(draft.path)
-            written = {bucket: f"{version}/{bucket}" for bucket in draft.names()}
-            draft.write_note(_INDEX, json.dumps(kept | written))
+            merged.withColumn("bucket", self._bucket).write.partitionBy("bucket").parquet(draft.path)
+            for bucket in draft.names():
+                kept.setdefault(bucket, {})[f"{version}/{bucket}"] = (draft / bucket).size_in_bytes()
+            draft.write_note(_INDEX_FILE, json.dumps(kept))
+
+    def _buckets_of(self, rows: DataFrame) -> set[str]:
+        return {f"bucket={number}" for (number,) in rows.select(self._bucket).distinct().collect()}
 
-    def _index(self) -> dict[str, str]:
-        return self._index_of(self.folder.names())
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows).to(self.schema)
 
-    def _index_of(self, versions: list[str]) -> dict[str, str]:
-        return json.loads((self.folder / versions[-1]).read_note(_INDEX)) if versions else {}
+    def _index(self, versions: list[str]) -> Index:
+        return json.loads((self.folder / versions[-1]).read_note(_INDEX_FILE)) if versions else {}
 
-    def _read(self, places: Iterable[str]) -> DataFrame:
-        paths = [(self.folder / place).path for place in places]
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+    def _read(self, buckets: Iterable[Iterable[str]]) -> DataFrame:
+        return self.folder.read_parts([place for parts in buckets for place in parts], self.schema)

@@ -1,25 +1,26 @@
 """Streams of summary rows that refresh the duration models or are judged by them.
 
-The stops are at rest here. They are rolled up once into the job's folder, so no batch reads them.
+The stops are at rest here. They are rolled up once into the job's folder, and a batch reads only the
+months of route-days that its rows name.
 """
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from haulstats.functions.keys import month_cluster
 from haulstats.models.elastic_net import BY_TYPE, MODEL_COLUMNS, MODEL_SCHEMA, fit, residuals, solve
 from haulstats.models.moments import MOMENTS_SCHEMA, moments, pool
-from haulstats.models.points import DURATION, route_day_features, training_points
+from haulstats.models.points import DURATION, training_points
 from haulstats.operators.joins import load_lookup, save_lookup
-from haulstats.operators.route_days import TYPED_ROUTE_DAY, history_stops
+from haulstats.operators.route_days import TYPED_ROUTE_DAY, combine_loads, history_stops, loads_by_type
 from haulstats.sources.tables import read_table
 from haulstats.storage.folders import Folder
 from haulstats.storage.keyed_table import KeyedTable
 from haulstats.storage.scratch import output_folder
 from haulstats.streaming.arrivals import replay_table
-from haulstats.streaming.job import MergingJob, StreamJob
+from haulstats.streaming.job import BatchwiseJob, MergingJob
 
 ALERTS_FROM = datetime(2023, 11, 1, tzinfo=UTC)
 
@@ -41,13 +42,13 @@ class ModelRefresh(MergingJob):
         self.route_days = _stored_route_days(folder, history)
 
     def changes(self, summary: DataFrame) -> DataFrame:
-        return solve(moments(training_points(self.route_days, summary, DURATION.label), BY_TYPE))
+        return solve(moments(_points(self.route_days, summary), BY_TYPE))
 
     def result(self) -> DataFrame:
         return self.table.read().select(*BY_TYPE, *MODEL_COLUMNS)
 
 
-class DurationAlerts(StreamJob):
+class DurationAlerts(BatchwiseJob):
     """Appends to ``alerts`` each summary row that is over two RMSEs slower than its model predicts.
 
     The ``models`` are fitted on the rows of ``past_summary`` received before ``alerts_from`` and saved
@@ -63,13 +64,14 @@ class DurationAlerts(StreamJob):
     def __init__(self, folder: Folder, history: DataFrame, past_summary: DataFrame, alerts_from: datetime):
         super().__init__(folder)
         self.route_days = _stored_route_days(folder, history)
+        self.alerts = folder / "alerts"
         self.is_new = F.col("received_at") >= F.timestamp_seconds(F.lit(alerts_from.timestamp()))
         if not (folder / "models").exists():
-            points = training_points(self.route_days, past_summary.where(~self.is_new), DURATION.label)
+            points = _points(self.route_days, past_summary.where(~self.is_new))
             save_lookup(fit(points).where(F.col("n") >= self.MIN_TRAINING_POINTS), folder / "models")
 
-    def writer(self, summary: DataFrame) -> DataStreamWriter:
-        points = training_points(self.route_days, summary.where(self.is_new), DURATION.label)
+    def apply(self, summary: DataFrame, batch_id: int) -> None:
+        points = _points(self.route_days, summary.where(self.is_new))
         judged = residuals(points, load_lookup(self.folder / "models", MODEL_SCHEMA))
         alerts = judged.where(F.col("residual") > self.ALLOWED_RMSES * F.col("rmse")).select(
             "row_id",
@@ -77,10 +79,10 @@ class DurationAlerts(StreamJob):
             F.col("label").cast("int").alias("minutes"),
             F.col("prediction").alias("predicted_minutes"),
         )
-        return alerts.writeStream.format("parquet").option("path", (self.folder / "alerts").path)
+        (self.alerts / f"batch={batch_id}").write_table_once(alerts)
 
     def result(self) -> DataFrame:
-        return (self.folder / "alerts").read_table(self.SCHEMA)
+        return self.alerts.read_parts(self.alerts.names(), self.SCHEMA)
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -100,6 +102,13 @@ def stream_duration_alerts(
     return job.catch_up(replay_table(data_dir, "route_summary", folder))
 
 
-def _stored_route_days(folder: Folder, history: DataFrame) -> DataFrame:
-    features = route_day_features(history_stops(history, [DURATION.measure]), DURATION.measure)
-    return (folder / "route_days").write_table_once(features)
+def _stored_route_days(folder: Folder, history: DataFrame) -> KeyedTable:
+    schema = "route string, stop_date string, vehicle_type string, stops bigint, weight double, position bigint"
+    table = KeyedTable(folder / "route_days", schema, lambda loads: combine_loads(loads, ["weight"]), month_cluster())
+    table.merge(loads_by_type(history_stops(history, ["weight"]), ["weight"]), "history")
+    return table
+
+
+def _points(route_days: KeyedTable, summary: DataFrame) -> DataFrame:
+    features = route_days.read(near=summary).withColumnRenamed("weight", "feature")
+    return training_points(features, summary, DURATION.label)

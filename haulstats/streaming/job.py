@@ -39,47 +39,47 @@ class StreamJob(ABC):
         return self.result()
 
 
-class MergingJob(StreamJob):
+class BatchwiseJob(StreamJob):
+    """A job that stores each batch itself. After a stop, Spark passes the last batch again."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch, in such a way that applying it twice is the same as once."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.apply)
+
+
+class MergingJob(BatchwiseJob):
     """A job that reduces each batch to changes and merges them into a table with one row per key."""
 
     def __init__(self, folder: Folder, table: KeyedTable):
         super().__init__(folder)
         self.table = table
 
-    @abstractmethod
     def changes(self, batch: DataFrame) -> DataFrame:
         """What one batch adds to the table, in the table's schema."""
+        return batch
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.merge(self.changes(batch), str(batch_id))
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.apply)
-
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class AggregatingJob(StreamJob):
+class AggregatingJob(MergingJob):
     """A job whose aggregate Spark keeps as state, and whose changed rows are published to a table."""
 
-    def __init__(self, folder: Folder, table: KeyedTable):
-        super().__init__(folder)
-        self.table = table
-
     @abstractmethod
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """The running aggregate, in the table's schema."""
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         if str(batch_id) in self.table.applied_batches():
             # The table has this batch, but Spark saves the batch's state only if its rows are computed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            self.table.merge(changed, str(batch_id))
+            batch.write.format("noop").mode("append").save()
+        super().apply(batch, batch_id)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self.apply)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        return super().writer(self.aggregate(stream)).outputMode("update")

@@ -9,17 +9,21 @@ from haulstats.sources.tables import SCHEMAS
 from haulstats.storage.folders import Folder
 from haulstats.storage.scratch import output_folder
 from haulstats.streaming.arrivals import replay_table
-from haulstats.streaming.job import StreamJob
+from haulstats.streaming.job import BatchwiseJob, StreamJob
 
 ARRIVED_STOP_SCHEMA = (
     f"{RECORD_KEY_SCHEMA}, received_at timestamp, route string, stop_date string, vehicle_type string, weight double"
 )
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting the keys, only for a progress metric, would double the lookups.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
-class StopIngest(StreamJob):
+class StopIngest(BatchwiseJob):
     """Parses log lines once, and appends their stops to ``stops`` and all other records to ``quarantine``."""
 
     def __init__(self, folder: Folder):
@@ -29,9 +33,6 @@ class StopIngest(StreamJob):
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         self.table.append(route_reading(lines), str(batch_id))
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self.apply)
-
     def result(self) -> DataFrame:
         return self.table.accepted()
 
@@ -49,14 +50,15 @@ class StopDeduplication(StreamJob):
 
     def start(self, stops: DataFrame, every: str | None = None) -> StreamingQuery:
         settings = stops.sparkSession.conf
-        if settings.get(_STATE_STORE, None):
-            return super().start(stops, every=every)
-        # A query copies the session's settings as it starts, so the session is left as it was.
-        settings.set(_STATE_STORE, _ON_DISK)
+        added = {key: value for key, value in _STATE_ON_DISK.items() if settings.get(key, None) is None}
+        for key, value in added.items():
+            settings.set(key, value)
+        # A query copies the session's settings as it starts, so the session can be left as it was.
         try:
             return super().start(stops, every=every)
         finally:
-            settings.unset(_STATE_STORE)
+            for key in added:
+                settings.unset(key)
 
     def result(self) -> DataFrame:
         return (self.folder / "stops").read_table(SCHEMAS["stop_history"])

@@ -12,7 +12,8 @@ DATES = [str(date(2023, 9, 1) + timedelta(days=3 * step)) for step in range(60)]
 BAD_DATES = ["", "b_c", "c", "2023-02-30", "2023-9-1", "0000-01-01", "0001-01-01", "1582-10-10", "2023-09-01\n"]
 TYPES = ["van"] * 8 + ["truck"] * 3 + ["", "Van", "40t/N3", "null", "\xe9", "e\N{COMBINING ACUTE ACCENT}", "x" * 300]
 GROUPS = ["<50"] * 5 + ["<300", "<300", ">300", "", "< 50", " ", "a b "]
-ODD_NUMBERS = ["", " 5 ", "5.", ".5", "+1e2", "-3", "1E-2", "1,5", "3 kg", "NaN", "inf", "1e38", "1d", "\t5", "5\n", "."]
+ODD_NUMBERS = ["", " 5 ", "5.", ".5", "+1e2", "-3", "1E-2"]
+ODD_NUMBERS += ["1,5", "3 kg", "NaN", "inf", "1e38", "1d", "\t5", "5\n", "."]
 ODD_INTEGERS = ["", "+7", "007", " -3 ", "2.0", "1e2", "1_0", "\N{ARABIC-INDIC DIGIT THREE}", "9223372036854775808"]
 ODD_DURATIONS = ["25:10", "1:75", "-1:30", " 1 : 5 ", "90", "1:", "1:30:00", "1.5:0", "99999999:0", "1:30\n"]
 ODD_CELLS = ['say "5"', "a,b", "two\nlines", "cr\rlf\r\nend", "\\", '\\"', " ", "#1", f"{BOM}1", '"', "\0x\0y"]
@@ -65,8 +66,8 @@ class _Maker(random.Random):
         lines = []
         for _ in range(500):
             line = "".join(self.record() for _ in range(self.randint(1, 5)))
-            space = self.choice(SPACES)
-            damaged = ["", " ", "{{}", "{{}}", line[: self.randrange(len(line))], space + line, line + space, BOM + line]
+            space, cut_off = self.choice(SPACES), line[: self.randrange(len(line))]
+            damaged = ["", " ", "{{}", "{{}}", cut_off, space + line, line + space, BOM + line]
             lines.append(self.mostly(line, damaged + lines[-3:], 0.25))
         return [
             (line_id, self.mostly(f"depot/{self.randrange(200)}.txt", ["hub.txt"], 0.33), self.instant(), line)
@@ -98,7 +99,8 @@ class _Maker(random.Random):
 
     def route_summary(self):
         cells = [self.summary_cells() for _ in range(900)]
-        cells += cells[:20] + [[route, day, *[None] * 5] for route, day in [("a_b", "c"), ("a", "b_c")] + [("z", "z")] * 2]
+        equal_ids = [("a_b", "c"), ("a", "b_c"), ("z", "z"), ("z", "z")]
+        cells += cells[:20] + [[route, day, *[None] * 5] for route, day in equal_ids]
         return [(row_id, *row, self.instant()) for row_id, row in zip(self.ids(len(cells)), cells)]
 
     def csv_line(self, cells):

@@ -61,6 +61,11 @@ def test_constant_labels_and_rounding_noise_give_flat_lines(spark):
     ]
 
 
+def test_the_error_of_a_near_perfect_fit_is_not_lost_in_rounding(spark):
+    model = elastic_net.fit(point_frame(spark, {"van": ([1.7, 93.1], [3, 2e9])})).first()
+    assert model["rmse"] == pytest.approx(0.3, rel=1e-5)
+
+
 def test_large_values_lose_no_precision_when_fitted_or_pooled(spark):
     points = point_frame(spark, {"van": noisy_line(90, 2.0, 10, offset=1e9)}).withColumn("part", F.expr("row_id % 3"))
     parts = moments(points, ["vehicle_type", "part"])

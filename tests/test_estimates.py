@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from haulstats.operators.ranking import sample_per_group
 from haulstats.operators.route_history import estimate_routes, monthly_route_sketches
+from haulstats.operators.weights import approximate_quantiles
 from haulstats.operators.words import dominant_words
 from haulstats.plans import plots, routes, text, weight_reports
 from haulstats.plans.inputs_sql import DURATION, HISTORY, month, points
@@ -29,6 +30,12 @@ def test_approximate_quantiles_have_nearly_the_right_rank(spark, data_dir):
         assert (weights <= weight).sum() >= (quantile - 0.001) * n - 1
 
 
+def test_quantiles_stay_accurate_when_sketches_are_compacted_and_merged(spark):
+    stops = spark.range(0, 2_000_000, 1, 16).select(F.lit("van").alias("kind"), (F.col("id") / 2e6).alias("weight"))
+    rows = tuples(approximate_quantiles(stops, ["kind"], weight_reports.QUANTILES))
+    assert [row[3] for row in rows] == pytest.approx(weight_reports.QUANTILES, abs=0.001)
+
+
 def test_distinct_routes_are_nearly_right(spark, data_dir):
     sql = f"""SELECT vehicle_type, coalesce(m, 'all'), count(*), count(DISTINCT route),
             count(DISTINCT (route, stop_date))

@@ -75,7 +75,7 @@ def test_training_accounts_for_every_record_and_summary_row(spark, write, output
     def stored(table, *columns):
         return tuples(spark.read.parquet((output / table).path).select(*columns))
 
-    assert len(stored("stops", "line_id")) == 10
+    assert sum(stops for (stops,) in stored("loads", "stops")) == 10
     assert stored("quarantine", "line_id", "record_no", "status") == [(9, 1, "bad_number"), (9, 2, "missing_key")]
     assert stored("rejected_summary_rows", "row_id", "total_time", "status") == [
         (8, None, "missing_label"),

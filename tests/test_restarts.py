@@ -110,7 +110,8 @@ def test_either_half_of_a_route_day_waits_for_the_other(spark, tmp_path, output)
 
 def test_a_later_merge_takes_only_new_lines_and_needs_no_history(spark, tmp_path, output):
     history = [(1, "101", "2024-03-01", "truck", 5.0, 1, "<50", NOON)]
-    upkeep.route_day_merge(spark, write_tables(tmp_path, stop_history=history, stop_log=log_rows([record()])), output.path)
+    data_dir = write_tables(tmp_path, stop_history=history, stop_log=log_rows([record()]))
+    upkeep.route_day_merge(spark, data_dir, output.path)
     add_file(tmp_path / "later", "stop_log", log_rows([record(), record(), record(route="7")]))
     assert tuples(upkeep.route_day_merge(spark, str(tmp_path / "later"), output.path)) == [
         ("101", "2024-03-01", "truck", 3, 25.0, "updated"),

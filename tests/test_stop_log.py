@@ -83,11 +83,15 @@ def test_rendered_stops_are_read_back_unchanged(spark, stops):
 
 @pytest.fixture(scope="module")
 def noise_dir(tmp_path_factory):
-    """Lines of randomly ordered braces, signs and keys."""
+    """Lines of randomly ordered braces, signs and keys, and sound lines with one random edit."""
     maker = random.Random(3)
     tokens = ["{", "}", "{{", "}}", "}{", "}}{{", "=", " ", "\n", "1", ".", "e", "\xe9", "$1", "\\", START]
     tokens += ["svoris=", "}{svoris=", "}{svoris=2", "}{svorio grupe=", "}{marsrutas=", "}{a=b"] * 2
     lines = ["".join(maker.choices(tokens, k=maker.randrange(14))) for _ in range(20_000)]
+    sound = record() + record(weight=2.5)
+    for _ in range(20_000):
+        place = maker.randrange(len(sound) + 1)
+        lines.append(sound[:place] + maker.choice(["", *tokens]) + sound[place + maker.randrange(4) :])
     return write_tables(tmp_path_factory.mktemp("noise"), stop_log=log_rows(lines))
 
 

@@ -13,9 +13,13 @@ from tests.support import NOON, frame, log_rows, record, settings, stopped_at, t
 COUNTS = "key string, n bigint"
 
 
+def add_counts(rows):
+    return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+
 @pytest.fixture
 def counts(output):
-    return KeyedTable(output, COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), F.col("key"))
+    return KeyedTable(output, COUNTS, add_counts, F.col("key"))
 
 
 def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, counts):
@@ -25,11 +29,24 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, counts):
     counts.merge(frame(spark, COUNTS, [("b", 5), ("c", 1)]), "second")
 
     assert tuples(counts.read()) == [("a", 1), ("b", 6), ("c", 1)]
+    assert tuples(counts.read(near=frame(spark, "key string", [("b",)]))) == [("b", 6)]
     assert tuples(earlier) == [("a", 1), ("b", 1)]
     assert len(set(earlier.inputFiles()) & set(counts.read().inputFiles())) == 1
     assert tuples(spark.read.parquet(*counts.superseded_paths())) == [("b", 1)]
 
 
+def test_small_changes_wait_beside_a_large_bucket_until_they_add_up(spark, output):
+    counts = KeyedTable(output, COUNTS, add_counts, rewrite_bytes=0)
+    counts.merge(spark.range(600).select(F.col("id").cast("string").alias("key"), F.col("id").alias("n")), "large")
+    large_files, was_kept = set(counts.read().inputFiles()), []
+    for batch in range(1, 5):
+        counts.merge(frame(spark, COUNTS, [("0", 1)]), str(batch))
+        assert dict(tuples(counts.read())) == {str(n): n or batch for n in range(600)}
+        assert counts.read().count() == 600
+        was_kept.append(large_files <= set(counts.read().inputFiles()))
+    assert was_kept[0] and not was_kept[-1]
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_merge_that_was_stopped_counts_once_when_repeated(spark, counts, published):
     counts.merge(frame(spark, COUNTS, [("a", 1)]), "first")
