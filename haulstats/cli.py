@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from haulstats.plans import (
@@ -71,17 +73,23 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save", metavar="DIR", help="also write the whole result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
+        command.add_argument("--traceback", action="store_true", help="show where an error came from")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    job, save, show, traceback = map(options.pop, ["job", "save", "show", "traceback"])
     spark = get_session()
-    result = job(spark, **options)
-    if save:
-        result = Folder(spark, save).write_table(result)
-    result.show(show, truncate=60)
+    try:
+        result = job(spark, **options)
+        if save:
+            result = Folder(spark, save).write_table(result)
+        result.show(show, truncate=60)
+    except (OSError, ValueError, PySparkException) as error:
+        if traceback:
+            raise
+        sys.exit(f"haulstats: {error}")
 
 
 def _option(parameter: inspect.Parameter) -> dict:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from haulstats.functions.values import month_of
+
 ROUTE_DAY = ("route", "stop_date")
 
 
@@ -29,7 +31,7 @@ def log_position() -> Column:
 
 def month_cluster() -> Column:
     """Keeps a month's route-days together in storage, since late data touches only recent months."""
-    return F.substring("stop_date", 1, 7)
+    return month_of(F.col("stop_date"))
 
 
 def folder_name(text: Column) -> Column:

@@ -87,7 +87,7 @@ def fit_lines(
 
 def _least_squares_start(points: DataFrame, by: Sequence[str]) -> DataFrame:
     # Residuals below this are rounding: a line that leaves no larger ones fits exactly.
-    noise = 1e-13 * F.greatest(F.abs("min_y"), F.abs("max_y"), F.lit(1.0))
+    noise = 1e-13 * F.greatest(F.abs("min_y"), F.abs("max_y"), F.abs("intercept"), F.lit(1.0))
     return solve(moments(points, by), Penalty(0.0, 0.0)).select(
         *by,
         "n",

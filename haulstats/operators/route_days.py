@@ -57,11 +57,6 @@ def roll_up(stops: DataFrame, sums: Sequence[str], maxima: Sequence[str] = ()) -
     return combine_loads(loads_by_type(stops, sums, maxima), sums, maxima)
 
 
-def vehicle_types(rows: DataFrame) -> DataFrame:
-    """The distinct vehicle types of stops or route-days."""
-    return rows.select("vehicle_type").distinct()
-
-
 def type_census(stops: DataFrame) -> DataFrame:
     """Per vehicle type, the ``stops`` logged with it and the ``route_days`` that belong to it."""
     return (

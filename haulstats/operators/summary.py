@@ -1,5 +1,7 @@
 """The route summary: one row per route-day, as a rule, with its reported totals still as text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,21 +42,15 @@ def read_label(name: str) -> Column:
     return parse(F.col(cell))
 
 
-def parse_csv_lines(lines: DataFrame) -> DataFrame:
+def parse_csv_lines(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """The data lines of summary CSV files, with ``line`` replaced by the summary's columns.
 
     A file's header is its non-blank line with the lowest ``line_id``, and columns are found by exact
-    name. A cell that is empty, beyond the line's end or absent from the header is null.
+    name. A cell that is empty, beyond the line's end or absent from the header is null. A header that
+    lacks a ``required`` column fails the job.
     """
     filled = lines.where(F.col("line").rlike("[^ ]"))
-    first_lines = filled.groupBy("file_name").agg(
-        F.min("line_id").alias("_header_id"), F.min_by("line", "line_id").alias("line")
-    )
-    names = F.transform(split_cells(remove_prefix(F.col("line"), BYTE_ORDER_MARK)), cell_value)
-    places = [(F.array_position("names", header) - 1).cast("int").alias(c) for c, header in CSV_HEADERS.items()]
-    layouts = first_lines.withColumn("names", names).select(
-        "file_name", "_header_id", F.struct(*places).alias("_places")
-    )
+    layouts = _file_layouts(filled, required)
     data = join_lookup(filled, layouts, ["file_name"]).where(F.col("line_id") != F.col("_header_id"))
     return data.withColumn("_cells", split_cells(F.col("line"))).select(
         *(column for column in lines.columns if column != "line"),
@@ -147,5 +143,22 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return last_per_key(versions, ROUTE_DAY, precedence)
 
 
+def _file_layouts(lines: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Per file, the id of its header line and the place of each column in it, or -1."""
+
+    def place(column: str) -> Column:
+        found = (F.array_position("names", CSV_HEADERS[column]) - 1).cast("int")
+        complaint = F.concat("file_name", F.lit(f" has no column {CSV_HEADERS[column]}"))
+        return F.when(found < 0, F.raise_error(complaint)).otherwise(found) if column in required else found
+
+    header = remove_prefix(F.min_by("line", "line_id"), BYTE_ORDER_MARK)
+    return (
+        lines.groupBy("file_name")
+        .agg(F.min("line_id").alias("_header_id"), header.alias("header"))
+        .withColumn("names", F.transform(split_cells(F.col("header")), cell_value))
+        .select("file_name", "_header_id", F.struct(*(place(c).alias(c) for c in CSV_HEADERS)).alias("_places"))
+    )
+
+
 def _checked(status: Column, text: Column, strict: bool) -> Column:
     return failing_on(status, [BAD_DURATION], "the route summary", text) if strict else status

@@ -1,4 +1,4 @@
-"""Counting and grouping words. Case, punctuation and Unicode form tell words apart."""
+"""Counting words. Case, punctuation and Unicode form tell words apart."""
 
 import math
 
@@ -29,18 +29,6 @@ def count_words(lines: DataFrame) -> DataFrame:
     )
 
 
-def group_values(pairs: DataFrame, key: str, value: str) -> DataFrame:
-    """Each ``key`` with the sorted list of all its ``values``.
-
-    Equal values cross the shuffle as one count and are repeated only in the finished row. That row
-    holds the whole list, so prefer an aggregate where one will do.
-    """
-    counted = pairs.groupBy(key, value).agg(F.count("*").cast("int").alias("copies"))
-    runs = F.array_sort(F.collect_list(F.struct(value, "copies")))
-    values = F.flatten(F.transform(runs, lambda run: F.array_repeat(run[value], run["copies"])))
-    return counted.groupBy(key).agg(values.alias("values"))
-
-
 def dominant_words(lines: DataFrame, share: float = 0.001, tolerance: float = 0.0001) -> DataFrame:
     """The words that make up at least ``share`` of the text, in one pass and bounded memory.
 

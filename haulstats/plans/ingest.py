@@ -45,7 +45,8 @@ def load_weight_stops(log: DataFrame, folder: Folder, strict: bool = False) -> C
 
 def ingest_log_files(spark: SparkSession, log_path: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Load stop log text files into a typed table of stops and a quarantine."""
-    return load_route_stops(read_numbered_lines(spark, log_path), Folder(spark, output_dir), strict).accepted()
+    folder = Folder(spark, output_dir).require_absent()
+    return load_route_stops(read_numbered_lines(spark, log_path), folder, strict).accepted()
 
 
 def add_repaired_stops(table: CheckedTable, log: DataFrame) -> None:

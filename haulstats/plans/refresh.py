@@ -56,7 +56,7 @@ def refresh(log: DataFrame, summary: DataFrame, folder: Folder) -> DataFrame:
 
 def refresh_from_files(spark: SparkSession, log_path: str, summary_path: str, output_dir: str) -> DataFrame:
     """Store stops, statistics, duration models and the export from log text files and a summary CSV file."""
-    log, summary = read_numbered_lines(spark, log_path), read_summary_csv(spark, summary_path)
+    log, summary = read_numbered_lines(spark, log_path), read_summary_csv(spark, summary_path, required=["total_time"])
     return refresh(log, summary, Folder(spark, output_dir))
 
 

@@ -45,6 +45,16 @@ def route_day_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_up(stops, ["parcels"]).select(*TYPED_ROUTE_DAY, "parcels")
 
 
+def stop_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct vehicle types on the log's stops."""
+    return logged_stops(read_table(spark, data_dir, "stop_log")).select("vehicle_type").distinct()
+
+
+def route_day_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct vehicle types that own a route-day of the log."""
+    return route_day_weight(spark, data_dir).select("vehicle_type").distinct()
+
+
 def vehicle_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged vehicle type with its stops and its route-days. A type with none gets no model."""
     return type_census(logged_stops(read_table(spark, data_dir, "stop_log")))

@@ -13,6 +13,10 @@ ROUTE_DAY_PARCELS = f"""
 WITH {ROUTE_RECORDS}
 SELECT route, stop_date, vehicle_type, parcels::BIGINT AS parcels FROM {route_days("logged", "parcels")}"""
 
+STOP_VEHICLE_TYPES = f"WITH {ROUTE_RECORDS} SELECT DISTINCT vehicle_type FROM route_records WHERE status = 'ok'"
+
+ROUTE_DAY_VEHICLE_TYPES = f"SELECT DISTINCT vehicle_type FROM ({ROUTE_DAY_WEIGHT})"
+
 VEHICLE_TYPE_CENSUS = f"""
 WITH {ROUTE_RECORDS}
 SELECT vehicle_type, count(*) AS stops, count(*) FILTER (turn = 1) AS route_days

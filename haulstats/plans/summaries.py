@@ -60,7 +60,8 @@ def export_summary(summary: DataFrame, folder: Folder) -> DataFrame:
 
 def export_summary_file(spark: SparkSession, summary_path: str, output_dir: str) -> DataFrame:
     """Re-key a summary CSV file by route-day id and export its weight and cost as CSV."""
-    return export_summary(read_summary_csv(spark, summary_path), Folder(spark, output_dir))
+    folder = Folder(spark, output_dir).require_absent()
+    return export_summary(read_summary_csv(spark, summary_path, required=["total_weight", "total_cost"]), folder)
 
 
 def summary_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

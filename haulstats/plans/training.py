@@ -29,6 +29,7 @@ from haulstats.models.points import (
 from haulstats.operators.joins import load_lookup, save_lookup
 from haulstats.operators.route_days import TYPED_ROUTE_DAY, combine_loads, in_log_order, loads_by_type
 from haulstats.operators.stop_log import rejects_apart, route_reading
+from haulstats.operators.summary import LABELS
 from haulstats.plans.ingest import QUARANTINE_SCHEMA
 from haulstats.sources.summary_files import read_summary_csv
 from haulstats.sources.tables import SCHEMAS, read_table
@@ -89,9 +90,11 @@ def train_from_files(
     targets = {known.name: known for known in TARGETS}
     if target not in targets:
         raise ValueError(f"unknown target {target!r}; choose one of {', '.join(targets)}")
-    log, summary = read_numbered_lines(spark, log_path), read_summary_csv(spark, summary_path)
+    folder = Folder(spark, output_dir).require_absent()
+    label_cell, _ = LABELS[targets[target].label]
+    summary = read_summary_csv(spark, summary_path, required=[label_cell])
     by = () if whole_fleet else BY_TYPE
-    return train(log, summary, targets[target], Folder(spark, output_dir), by, strict=strict)
+    return train(read_numbered_lines(spark, log_path), summary, targets[target], folder, by, strict=strict)
 
 
 def duration_by_weight(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

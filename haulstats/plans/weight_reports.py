@@ -36,7 +36,8 @@ def summarize_weights(log: DataFrame, folder: Folder, strict: bool = False) -> D
 
 def weight_stats_from_files(spark: SparkSession, log_path: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Weight statistics per weight group from stop log text files."""
-    return summarize_weights(read_numbered_lines(spark, log_path), Folder(spark, output_dir), strict)
+    folder = Folder(spark, output_dir).require_absent()
+    return summarize_weights(read_numbered_lines(spark, log_path), folder, strict)
 
 
 def weight_group_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

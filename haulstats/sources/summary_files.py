@@ -1,9 +1,12 @@
 """Route summary CSV files, read by their headers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulstats.functions.csv_cells import ends_inside_quotes
+from haulstats.functions.keys import ROUTE_DAY
 from haulstats.operators.summary import CSV_HEADERS, parse_csv_lines
 from haulstats.sources.text_files import number_rows, read_numbered_lines
 
@@ -13,25 +16,31 @@ def read_summary_folder(spark: SparkSession, path: str) -> DataFrame:
     return parse_csv_lines(read_numbered_lines(spark, path))
 
 
-def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_summary_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """A summary CSV file with a header, or a folder of them, in the shape of the ``route_summary`` table.
 
+    The header must have the route, the date and the ``required`` columns.
+
     Large files are read in parallel, line by line. Only if a quoted cell holds a line break is each
     file read as a whole, since it then cannot be split. In that case all files must share one header,
     and in a file with CRLF line ends a CRLF inside a cell is read as LF.
     """
+    required = [*ROUTE_DAY, *required]
     lines = read_numbered_lines(spark, path)
     if lines.where(ends_inside_quotes(F.col("line"))).isEmpty():
-        rows = parse_csv_lines(lines).withColumnRenamed("line_id", "row_id")
+        rows = parse_csv_lines(lines, required).withColumnRenamed("line_id", "row_id")
     else:
-        rows = number_rows(_scan_whole_files(spark, path), "row_id")
+        rows = number_rows(_scan_whole_files(spark, path, required), "row_id")
     return rows.select("row_id", *CSV_HEADERS, "received_at")
 
 
-def _scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
+def _scan_whole_files(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
     cells = spark.read.csv(
         path, header=True, enforceSchema=False, escape='"', multiLine=True, recursiveFileLookup=True
     )
+    for column in required:
+        if CSV_HEADERS[column] not in cells.columns:
+            raise ValueError(f"{path} has no column {CSV_HEADERS[column]}")
     absent = F.lit(None).cast("string")
     return cells.select(
         *((cells[header] if header in cells.columns else absent).alias(c) for c, header in CSV_HEADERS.items())

@@ -1,5 +1,7 @@
 """Raw text files as tables of lines. Lines may end in LF or CRLF, and the last one in nothing."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +37,16 @@ def number_rows(scan: DataFrame, id_column: str) -> DataFrame:
     )
     landed = materialize(tagged, "landed-rows")
     splits = landed.groupBy(*_SPLIT).agg(F.count("*").alias("rows"), F.max("_serial").alias("last_serial"))
-    last_number = F.sum("rows").over(Window.orderBy(*_SPLIT))
-    offsets = splits.select(*_SPLIT, (last_number - F.col("last_serial")).alias("_offset"))
+    offsets = _with_last_number(splits).select(*_SPLIT, (F.col("last_number") - F.col("last_serial")).alias("_offset"))
     return join_lookup(landed, broadcast_if_small(offsets, "split-offsets"), _SPLIT).select(
         (F.col("_serial") + F.col("_offset")).alias(id_column), "file_name", "received_at", *scan.columns
     )
+
+
+def _with_last_number(splits: DataFrame) -> DataFrame:
+    """The running total of ``rows`` in split order. Only one total per partition is summed locally."""
+    ranged = materialize(splits.repartitionByRange(*_SPLIT).withColumn("part", F.spark_partition_id()), "splits")
+    sizes = dict(ranged.groupBy("part").sum("rows").collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    within_part = F.sum("rows").over(Window.partitionBy("part").orderBy(*_SPLIT))
+    return ranged.withColumn("last_number", F.lit(list(starts))[F.col("part")] + within_part)

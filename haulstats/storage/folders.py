@@ -72,9 +72,10 @@ class Folder:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not rename {self} to {target}")
 
-    def require_absent(self) -> None:
+    def require_absent(self) -> Folder:
         if self.exists():
             raise FileExistsError(f"{self} already exists")
+        return self
 
     @contextmanager
     def staging(self) -> Iterator[Folder]:

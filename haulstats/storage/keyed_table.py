@@ -93,7 +93,10 @@ class KeyedTable:
         merged = self._combined(self._read(index[bucket] for bucket in rewritten).unionByName(changes))
         kept = {bucket: parts for bucket, parts in index.items() if bucket not in rewritten}
         with (self.folder / version).building() as draft:
-            merged.withColumn("bucket", self._bucket).write.partitionBy("bucket").parquet(draft.path)
+            if self._clustered:
+                draft.write_table(merged.withColumn("bucket", self._bucket), partition_by=["bucket"])
+            else:
+                (draft / "bucket=0").write_table(merged)
             for bucket in draft.names():
                 kept.setdefault(bucket, {})[f"{version}/{bucket}"] = (draft / bucket).size_in_bytes()
             draft.write_note(_INDEX_FILE, json.dumps(kept))

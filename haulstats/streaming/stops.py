@@ -1,5 +1,9 @@
 """Streams that pass stops on one by one."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -45,7 +49,7 @@ class StopDeduplication(StreamJob):
     """
 
     def writer(self, stops: DataFrame) -> DataStreamWriter:
-        unique = stops.dropDuplicates(["stop_id"])
+        unique = _without_nearby_copies(stops).dropDuplicates(["stop_id"])
         return unique.writeStream.format("parquet").option("path", (self.folder / "stops").path)
 
     def start(self, stops: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -74,3 +78,17 @@ def stream_stop_dedup(spark: SparkSession, data_dir: str, output_dir: str | None
     """Pass each arriving stop on once, however often and however late the feed repeats it."""
     folder = output_folder(spark, output_dir, "stop-dedup")
     return StopDeduplication(folder).catch_up(replay_table(data_dir, "stop_history", folder))
+
+
+def _without_nearby_copies(stops: DataFrame) -> DataFrame:
+    """Drop copies within each block of rows that a task reads.
+
+    On a stream, ``dropDuplicates`` shuffles every row before it drops any, so all copies of one
+    endlessly repeated stop would meet in a single task.
+    """
+
+    def first_of_each_id(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield block.take(np.unique(block["stop_id"], return_index=True)[1])
+
+    return stops.mapInArrow(first_of_each_id, stops.schema)

@@ -131,7 +131,8 @@ def test_line_numbers_do_not_depend_on_the_splits(spark, write, tmp_path, split_
     lines = ["" if number % 7 == 3 else f"line {number}" for number in range(1, 901)]
     for place, name in enumerate(["a b.txt", "b/1.txt", "c.txt"]):
         write(f"logs/{name}", [*lines[300 * place : 300 * (place + 1)], ""], "\r\n" if place else "\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"}):
+    splitting = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, splitting | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = read_numbered_lines(spark, str(tmp_path / "logs"))
     assert tuples(numbered.select("line_id", "line")) == list(enumerate(lines, 1))
 
@@ -172,6 +173,13 @@ def test_the_export_is_plain_csv_and_never_overwrites(spark, write, output):
     assert tuples(spark.read.parquet(f"{output}/_set_aside/rows").select("route", "stop_date")) == [("5", None)]
 
 
+def test_a_summary_with_the_wrong_header_is_an_error_and_not_an_empty_export(spark, write, output):
+    source = write("summary.csv", [line.replace(",", ";") for line in SUMMARY])
+    with pytest.raises(SystemExit, match="summary.csv has no column"):
+        cli.main(["export-summary-file", "--summary-path", source, "--output-dir", output.path])
+    assert not output.exists()
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
 def test_commas_quotes_and_line_breaks_survive_the_export(spark, tmp_path, output, line_end):
     cells = [f"<{cell}>" for cell in [*ODD_CELLS, "lone\rreturn"]]

@@ -10,9 +10,8 @@ from haulstats.models.elastic_net import fit
 from haulstats.models.points import route_day_features, training_points
 from haulstats.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from haulstats.operators.ranking import exact_percentiles, top_per_group
-from haulstats.operators.route_days import logged_stops, vehicle_types
+from haulstats.operators.route_days import logged_stops
 from haulstats.operators.stop_log import route_stops, weight_stops
-from haulstats.operators.words import group_values
 from haulstats.plans import fits, fits_sql, plots, weight_reports
 from haulstats.sources.tables import read_table
 from tests.support import assert_same_table, frame, plan_of, run_sql, settings, tuples
@@ -44,7 +43,6 @@ def test_all_models_come_from_one_scan_of_each_input(spark, awkward_dir):
     route_days = route_day_features(logged_stops(read_table(spark, awkward_dir, "stop_log")), "weight")
     models = fit(training_points(route_days, read_table(spark, awkward_dir, "route_summary"), "total_minutes"))
     assert plan_of(models).count("FileScan") == 2
-    assert set(tuples(vehicle_types(models))) <= set(tuples(vehicle_types(route_days)))
 
 
 def test_filters_and_columns_reach_the_history_scan(spark, sample_dir):
@@ -95,8 +93,3 @@ def test_percentiles_are_exact_when_a_group_spans_many_slices(spark):
         result = tuples(exact_percentiles(rows, ["kind"], "x", shares))
     expected = [(kind, len(xs), *np.quantile(xs, list(shares.values()))) for kind, xs in groups.items()]
     assert result == [pytest.approx(row, abs=1e-12) for row in expected]
-
-
-def test_grouped_values_are_complete(spark):
-    pairs = frame(spark, "key string, value bigint", [("a", 2), ("b", 7), ("a", None), *[("a", 1)] * 5000])
-    assert tuples(group_values(pairs, "key", "value")) == [("a", [None, *[1] * 5000, 2]), ("b", [7])]
