@@ -43,24 +43,31 @@ def solve(group_moments: DataFrame, penalty: Penalty = STANDARD_PENALTY) -> Data
 
     The slope is 0 if x or y is constant, and ``r2`` is null if y is.
     """
-    cov, var_x, var_y, slope = F.col("cov"), F.col("var_x"), F.col("var_y"), F.col("slope")
-    shrunk = F.signum(cov) * F.greatest(F.abs(cov) - F.sqrt(var_x) * penalty.lasso, F.lit(0.0))
-    fitted = F.try_divide(shrunk, var_x * (1 + F.try_divide(F.lit(penalty.ridge), F.sqrt(var_y))))
-    x_varies, y_varies = varies("x"), varies("y")
-    # Adding zero turns the negative zero of a slope that was shrunk away into a plain one.
-    sloped = group_moments.withColumn("slope", F.when(x_varies & y_varies, fitted + 0.0).otherwise(0.0))
-    # The squared error is what least squares would leave plus what the penalty adds. Apart, the
-    # second term survives where the first is zero but for rounding, as with two distant points.
-    unpenalized = F.when(x_varies, F.try_divide(cov, var_x)).otherwise(0.0)
-    scatter = var_y - unpenalized * cov
-    shrinkage = var_x * (unpenalized - slope) ** 2
-    squared_error = F.when(scatter > ROUNDING_NOISE * var_y, scatter).otherwise(0.0) + shrinkage
-    return sloped.withColumns(
-        {
-            "intercept": F.when(y_varies, F.col("mean_y") - slope * F.col("mean_x")).otherwise(F.col("min_y")),
-            "rmse": F.when(y_varies, F.sqrt(squared_error)).otherwise(0.0),
-            "r2": F.when(y_varies, F.try_divide(slope * (2 * cov - slope * var_x), var_y) + 0.0),
-        }
+    givens = {
+        "x_varies": varies("x"),
+        "y_varies": varies("y"),
+        "lasso": F.lit(penalty.lasso),
+        "ridge": F.lit(penalty.ridge),
+    }
+    slope = """CASE WHEN x_varies AND y_varies AND abs(cov) > lasso * sqrt(var_x)
+        THEN (cov - sign(cov) * lasso * sqrt(var_x)) / (var_x * (1 + ridge / sqrt(var_y))) ELSE 0 END"""
+    # The squared error is what least squares would leave plus what the penalty adds. Kept apart, the
+    # second survives where the first is zero but for rounding, as with two distant points.
+    unpenalized = "if(x_varies, try_divide(cov, var_x), 0)"
+    scatter = f"var_y - {unpenalized} * cov"
+    shrinkage = f"var_x * pow({unpenalized} - slope, 2)"
+    squared_error = f"if({scatter} > {ROUNDING_NOISE} * var_y, {scatter}, 0) + {shrinkage}"
+    return (
+        group_moments.withColumns(givens)
+        .withColumn("slope", F.expr(slope))
+        .withColumns(
+            {
+                "intercept": F.expr("if(y_varies, mean_y - slope * mean_x, min_y)"),
+                "rmse": F.expr(f"if(y_varies, sqrt({squared_error}), 0)"),
+                "r2": F.expr("if(y_varies, abs(slope * (2 * cov - slope * var_x)) / var_y, NULL)"),
+            }
+        )
+        .drop(*givens)
     )
 
 

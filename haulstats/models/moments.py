@@ -5,7 +5,7 @@ Variances are those of the population and are kept centred, so large values lose
 The moments of several sets pool into those of their union without a second look at the points.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +18,25 @@ MOMENTS_SCHEMA = (
 # Sums of the same weights in another order differ in their last bits. That is not variation.
 ROUNDING_NOISE = 1e-14
 
-
-def moment_columns(x: Column, y: Column) -> list[Column]:
+# Parts are pooled through these aggregates. Measuring from an origin near the mean keeps the sums
+# small, so that taking the square of the mean from them cancels no digits.
+_POOLING_AGGREGATES = {
+    "n": "sum(n)",
+    "origin_x": "min(origin_x)",
+    "origin_y": "min(origin_y)",
+    "dx": "sum(n * (mean_x - origin_x))",
+    "dy": "sum(n * (mean_y - origin_y))",
+    "dxx": "sum(n * (var_x + (mean_x - origin_x) * (mean_x - origin_x)))",
+    "dyy": "sum(n * (var_y + (mean_y - origin_y) * (mean_y - origin_y)))",
+    "dxy": "sum(n * (cov + (mean_x - origin_x) * (mean_y - origin_y)))",
+    "min_x": "min(min_x)",
+    "max_x": "max(max_x)",
+    "min_y": "min(min_y)",
+    "max_y": "max(max_y)",
+}
+
+
+def moment_columns(x: Column | str, y: Column | str) -> list[Column]:
     """The aggregates that make up a row of moments."""
     return [
         F.count("*").alias("n"),
@@ -37,38 +54,35 @@ def moment_columns(x: Column, y: Column) -> list[Column]:
 
 def moments(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row of moments per group that has points. Features and labels must be finite."""
-    return points.groupBy(*by).agg(*moment_columns(F.col("feature"), F.col("label"))).where(F.col("n") > 0)
+    return points.groupBy(*by).agg(*moment_columns("feature", "label")).where("n > 0")
 
 
-def spans_a_range(least: Column, greatest: Column) -> Column:
-    """Whether values with these extremes differ by more than rounding."""
-    return greatest - least > ROUNDING_NOISE * F.greatest(F.abs(least), F.abs(greatest))
+def spans_a_range(least: str, greatest: str) -> Column:
+    """Whether two SQL expressions for the extremes of some values differ by more than rounding."""
+    return F.expr(f"{greatest} - {least} > {ROUNDING_NOISE} * greatest(abs({least}), abs({greatest}))")
 
 
 def varies(axis: str) -> Column:
     """Whether ``x`` or ``y`` is not constant, given a row of moments."""
-    return spans_a_range(F.col(f"min_{axis}"), F.col(f"max_{axis}")) & (F.col(f"var_{axis}") > 0)
+    return spans_a_range(f"min_{axis}", f"max_{axis}") & F.expr(f"var_{axis} > 0")
 
 
 def correlation() -> Column:
     """Pearson's correlation, given a row of moments. Null if either side is constant."""
-    ratio = F.try_divide("cov", F.sqrt("var_x") * F.sqrt("var_y"))
-    return F.when(varies("x") & varies("y"), F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0)))
+    return F.when(varies("x") & varies("y"), F.expr("greatest(least(cov / sqrt(var_x) / sqrt(var_y), 1), -1)"))
 
 
 def with_origin(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each group's overall means as ``origin_x`` and ``origin_y``, for ``pool_around_origin``."""
     group = Window.partitionBy(*by)
     total = F.sum("n").over(group)
-    return parts.withColumns(
-        {f"origin_{axis}": F.sum(F.col("n") * F.col(f"mean_{axis}")).over(group) / total for axis in "xy"}
-    )
+    return parts.withColumns({f"origin_{axis}": F.expr(f"sum(n * mean_{axis})").over(group) / total for axis in "xy"})
 
 
 def pool_around_origin(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Pool each group's parts, which share an origin near their mean."""
-    pooled = _pooled(lambda aggregate: aggregate)
-    return parts.groupBy(*by).agg(*(column.alias(name) for name, column in pooled.items()))
+    sums = parts.groupBy(*by).agg(*(F.expr(sql).alias(name) for name, sql in _POOLING_AGGREGATES.items()))
+    return _moments_from_sums(sums, by)
 
 
 def pool(parts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -81,27 +95,16 @@ def pool_earlier(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     ordered = Window.partitionBy(*by).orderBy(order)
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     anchored = parts.withColumns({f"origin_{axis}": F.first(f"mean_{axis}").over(ordered) for axis in "xy"})
-    pooled = _pooled(lambda aggregate: aggregate.over(earlier))
-    return anchored.select(*by, order, *(column.alias(name) for name, column in pooled.items())).dropna(subset="n")
-
-
-def _pooled(scoped: Callable[[Column], Column]) -> dict[str, Column]:
-    n = F.col("n")
-    dx, dy = F.col("mean_x") - F.col("origin_x"), F.col("mean_y") - F.col("origin_y")
-
-    def mean(value: Column) -> Column:
-        return scoped(F.sum(n * value)) / scoped(F.sum(n))
-
-    shift_x, shift_y = mean(dx), mean(dy)
-    return {
-        "n": scoped(F.sum(n)),
-        "mean_x": scoped(F.min("origin_x")) + shift_x,
-        "mean_y": scoped(F.min("origin_y")) + shift_y,
-        "var_x": mean(F.col("var_x") + dx * dx) - shift_x * shift_x,
-        "var_y": mean(F.col("var_y") + dy * dy) - shift_y * shift_y,
-        "cov": mean(F.col("cov") + dx * dy) - shift_x * shift_y,
-        "min_x": scoped(F.min("min_x")),
-        "max_x": scoped(F.max("max_x")),
-        "min_y": scoped(F.min("min_y")),
-        "max_y": scoped(F.max("max_y")),
-    }
+    sums = [F.expr(sql).over(earlier).alias(name) for name, sql in _POOLING_AGGREGATES.items()]
+    return _moments_from_sums(anchored.select(*by, order, *sums), [*by, order])
+
+
+def _moments_from_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    centred = [
+        "origin_x + dx / n AS mean_x",
+        "origin_y + dy / n AS mean_y",
+        "(dxx - dx * dx / n) / n AS var_x",
+        "(dyy - dy * dy / n) / n AS var_y",
+        "(dxy - dx * dy / n) / n AS cov",
+    ]
+    return sums.where("n > 0").select(*keys, "n", *map(F.expr, centred), "min_x", "max_x", "min_y", "max_y")

@@ -27,11 +27,11 @@ def fit_features(
     The objective is half the mean squared residual of ``label`` plus the penalty on the
     standardized coefficients. A constant feature gets 0, and a constant label gives all zeros.
     """
-    columns = [F.col(name).cast("double") for name in (*features, "label")]
+    columns = [*features, "label"]
     summaries = points.groupBy(*by).agg(
         F.count("*").alias("n"),
         F.array(*map(F.avg, columns)).alias("means"),
-        F.array(*(spans_a_range(F.min(column), F.max(column)) for column in columns)).alias("varying"),
+        F.array(*(spans_a_range(f"min(`{name}`)", f"max(`{name}`)") for name in columns)).alias("varying"),
         F.array(*(F.covar_pop(*pair) for pair in combinations_with_replacement(columns, 2))).alias("covariances"),
     )
     schema = StructType([*summaries.select(*by, "n").schema, *StructType.fromDDL(SOLUTION_SCHEMA)])

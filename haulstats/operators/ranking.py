@@ -17,20 +17,26 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> D
     return rows.groupBy(*keys).agg(F.max_by(others, order).alias("last")).select(*keys, "last.*")
 
 
-def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows of each group in ``order``, which must leave no ties, with their ``place``.
+def top_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, drop_copies: bool = False
+) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, with their ``place``.
+
+    ``order`` must leave no ties, except, with ``drop_copies``, between rows that are wholly equal.
 
     Every task first keeps its own best ``k`` of a group, so only those are ranked together. Spark
-    does that by itself for a small ``k``; for a larger one it is spelled out.
+    does that by itself for a small ``k``. It is spelled out for a larger one, and where it lets
+    copies be dropped from the few candidates and not from all rows.
     """
 
-    def best(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    def best(candidates: DataFrame, keys: Sequence[str], ranking: Column) -> DataFrame:
+        place = ranking.over(Window.partitionBy(*keys).orderBy(*order))
         return candidates.withColumn("place", place).where(F.col("place") <= k)
 
-    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = best(rows.withColumn("_task", F.spark_partition_id()), [*by, "_task"]).drop("_task", "place")
-    return best(rows, by)
+    if drop_copies or k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        per_task = best(rows.withColumn("_task", F.spark_partition_id()), [*by, "_task"], F.dense_rank())
+        rows = per_task.drop("_task", "place").distinct()
+    return best(rows, by, F.row_number())
 
 
 def sample_per_group(rows: DataFrame, by: Sequence[str], id_column: str, size: int, seed: int = 0) -> DataFrame:

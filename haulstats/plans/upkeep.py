@@ -1,10 +1,12 @@
 """Keeping stored tables current without rebuilding them.
 
 The two merging jobs remember the highest line id that they have applied. Run again on the same
-output folder, after a stop or with more input, they take only the lines beyond it.
+output folder, after a stop or with more input, they take only the lines beyond it, so lines that
+are added later must have higher ids.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,63 +28,90 @@ from haulstats.operators.summary import (
     parse_csv_lines,
 )
 from haulstats.sources.tables import read_table
+from haulstats.storage.folders import Folder
 from haulstats.storage.keyed_table import KeyedTable
 from haulstats.storage.scratch import materialize, output_folder
 
-CURRENT_SUMMARY_SCHEMA = (
-    "route string, stop_date string, m string, total_distance string, total_weight string, "
-    "total_time string, total_cost string, received_at timestamp, origin string, source_id bigint"
-)
-MERGED_TOTALS_SCHEMA = (
-    "route string, stop_date string, vehicle_type string, stops bigint, weight double, "
-    "new_stops bigint, position decimal(38,0)"
-)
 UNKNOWN_MONTH = "unknown"
 
 _BASE = "base"
 _UP_TO_LINE = "lines-to-"
 
 
-def summary_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
-    """Keep one current summary row per route-day by merging the correction files into the stored summary."""
-    folder = output_folder(spark, output_dir, "current-summary")
-    table = KeyedTable(folder / "summary", CURRENT_SUMMARY_SCHEMA, latest_versions, month_cluster())
+class CurrentSummary:
+    """The latest version of each route-day's ``summary``, and the versions ``set_aside`` for lack of a key.
 
-    def merge(versions: DataFrame, batch_id: str) -> None:
-        (folder / "set_aside" / f"batch={batch_id}").write_table_once(versions.where(~has_route_day()))
-        table.merge(versions.where(has_route_day()), batch_id)
+    Versions may be merged in any order, and more than once.
+    """
 
-    merge(as_versions(read_table(spark, data_dir, "route_summary"), FROM_SUMMARY, "row_id"), _BASE)
-    corrections = parse_csv_lines(read_table(spark, data_dir, "summary_lines"))
-    versions = materialize(as_versions(corrections, FROM_CORRECTION, "line_id"), "corrections")
-    _merge_unapplied(table, versions, "source_id", batches, merge)
-    return table.read().drop("source_id")
+    SCHEMA = (
+        "route string, stop_date string, m string, total_distance string, total_weight string, "
+        "total_time string, total_cost string, received_at timestamp, origin string, source_id bigint"
+    )
 
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self.table = KeyedTable(folder / "summary", self.SCHEMA, latest_versions, month_cluster())
 
-def route_day_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
-    """Store the history's route-day totals, then add the log's stops to them batch by batch."""
-    sums = ["weight", "new_stops"]
-    table = KeyedTable(
-        output_folder(spark, output_dir, "route-days"),
-        MERGED_TOTALS_SCHEMA,
-        lambda loads: combine_loads(loads, sums),
-        month_cluster(),
+    def merge(self, versions: DataFrame, batch_id: str) -> None:
+        """Merge one batch of rows made by ``as_versions``."""
+        (self.folder / "set_aside" / f"batch={batch_id}").write_table_once(versions.where(~has_route_day()))
+        self.table.merge(versions.where(has_route_day()), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("source_id")
+
+
+class MergedRouteDays:
+    """Route-day totals that start from the stop history and take in the log batch by batch."""
+
+    SCHEMA = (
+        "route string, stop_date string, vehicle_type string, stops bigint, weight double, "
+        "new_stops bigint, position decimal(38,0)"
     )
+    SUMS = ("weight", "new_stops")
+
+    def __init__(self, folder: Folder):
+        self.table = KeyedTable(folder, self.SCHEMA, partial(combine_loads, sums=self.SUMS), month_cluster())
+
+    def merge_history(self, history: DataFrame, batch_id: str) -> None:
+        stops = history_stops(history, ["weight"]).withColumn("new_stops", F.lit(0))
+        self.table.merge(loads_by_type(stops, self.SUMS), batch_id)
 
-    def merge_lines(lines: DataFrame, batch_id: str) -> None:
+    def merge_log(self, lines: DataFrame, batch_id: str) -> None:
+        """Add the stops of some log lines, unless a batch of this id was added before."""
+        loads = loads_by_type(logged_stops(lines).withColumn("new_stops", F.lit(1)), self.SUMS)
         # The offset puts every logged stop after every stop of the history.
         after_history = F.col("position") + F.lit("1e30").cast("decimal(31,0)")
-        stops = logged_stops(lines).withColumn("new_stops", F.lit(1))
-        table.merge(loads_by_type(stops, sums).withColumn("position", after_history), batch_id)
+        self.table.merge(loads.withColumn("position", after_history), batch_id)
+
+    def read(self) -> DataFrame:
+        """The totals, with the ``change`` that the log has made to each: kept, inserted or updated."""
+        new = F.col("new_stops")
+        change = F.when(new == 0, "kept").when(new == F.col("stops"), "inserted").otherwise("updated")
+        return self.table.read().select(*TYPED_ROUTE_DAY, "stops", "weight", change.alias("change"))
+
+
+def summary_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+    """Keep one current summary row per route-day by merging the correction files into the stored summary."""
+    current = CurrentSummary(output_folder(spark, output_dir, "current-summary"))
+    current.merge(as_versions(read_table(spark, data_dir, "route_summary"), FROM_SUMMARY, "row_id"), _BASE)
+    corrections = parse_csv_lines(read_table(spark, data_dir, "summary_lines"))
+    versions = materialize(as_versions(corrections, FROM_CORRECTION, "line_id"), "corrections")
+    for batch, batch_id in _unapplied_batches(current.table, versions, "source_id", batches):
+        current.merge(batch, batch_id)
+    return current.read()
 
-    if _BASE not in table.applied_batches():
-        old = history_stops(read_table(spark, data_dir, "stop_history"), ["weight"])
-        table.merge(loads_by_type(old.withColumn("new_stops", F.lit(0)), sums), _BASE)
-    _merge_unapplied(table, read_table(spark, data_dir, "stop_log"), "line_id", batches, merge_lines)
 
-    new = F.col("new_stops")
-    change = F.when(new == 0, "kept").when(new == F.col("stops"), "inserted").otherwise("updated")
-    return table.read().select(*TYPED_ROUTE_DAY, "stops", "weight", change.alias("change"))
+def route_day_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+    """Store the history's route-day totals, then add the log's stops to them batch by batch."""
+    totals = MergedRouteDays(output_folder(spark, output_dir, "route-days"))
+    if _BASE not in totals.table.applied_batches():
+        totals.merge_history(read_table(spark, data_dir, "stop_history"), _BASE)
+    log = read_table(spark, data_dir, "stop_log")
+    for lines, batch_id in _unapplied_batches(totals.table, log, "line_id", batches):
+        totals.merge_log(lines, batch_id)
+    return totals.read()
 
 
 def history_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,10 +139,10 @@ def history_compaction(spark: SparkSession, data_dir: str, output_dir: str | Non
     return read.join(written, "month")
 
 
-def _merge_unapplied(
-    table: KeyedTable, rows: DataFrame, id_column: str, batches: int, merge: Callable[[DataFrame, str], None]
-) -> None:
-    """Pass the rows beyond the table's last applied id to ``merge``, in up to ``batches`` id ranges."""
+def _unapplied_batches(
+    table: KeyedTable, rows: DataFrame, id_column: str, batches: int
+) -> Iterator[tuple[DataFrame, str]]:
+    """All rows beyond the table's last applied id, in up to ``batches`` id ranges, each with its batch id."""
     line_id = F.col(id_column)
     applied = [int(batch.removeprefix(_UP_TO_LINE)) for batch in table.applied_batches() if batch != _BASE]
     pending = rows.where(line_id > applied[-1]) if applied else rows
@@ -123,4 +152,4 @@ def _merge_unapplied(
     step = (last - first) // batches + 1
     for start in range(first, last + 1, step):
         end = min(start + step - 1, last)
-        merge(rows.where(line_id.between(start, end)), f"{_UP_TO_LINE}{end}")
+        yield rows.where(line_id.between(start, end)), f"{_UP_TO_LINE}{end}"

@@ -78,7 +78,7 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def heaviest_stops(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Each route's heaviest stops, where mistyped weights show up first."""
     stops = _weighed_history(spark, data_dir).dropna(subset="route").select("route", "stop_id", "stop_date", "weight")
-    ranked = top_per_group(stops.distinct(), ["route"], [F.desc("weight"), "stop_id"], top)
+    ranked = top_per_group(stops, ["route"], [F.desc("weight"), "stop_id"], top, drop_copies=True)
     return ranked.select("route", "place", "stop_id", "stop_date", "weight")
 
 

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from haulstats.operators.summary import FROM_CORRECTION, FROM_SUMMARY, as_versions, parse_csv_lines
 from haulstats.plans import refresh, refresh_sql, upkeep, upkeep_sql
 from haulstats.plans.file_loads import FileLoads
+from haulstats.sources.tables import read_table
 from haulstats.streaming import durations, durations_sql, stops, stops_sql, totals, totals_sql
 from haulstats.streaming.arrivals import watch_folder
 from tests.support import (
@@ -119,6 +121,18 @@ def test_a_later_merge_takes_only_new_lines_and_needs_no_history(spark, tmp_path
     ]
 
 
+def test_corrections_may_come_in_any_order_and_twice(spark, awkward_dir, output):
+    corrections = parse_csv_lines(read_table(spark, awkward_dir, "summary_lines"))
+    late, early = (corrections.where(f"file_name {side} 'fix/2'") for side in (">", "<"))
+    current = upkeep.CurrentSummary(output)
+    for batch_id, files in {"late": late, "early": early, "late-again": late}.items():
+        current.merge(as_versions(files, FROM_CORRECTION, "line_id"), batch_id)
+    current.merge(as_versions(read_table(spark, awkward_dir, "route_summary"), FROM_SUMMARY, "row_id"), "summary")
+    assert_same_table(current.read(), run_sql(awkward_dir, upkeep_sql.SUMMARY_UPSERT))
+    set_aside = tuples(spark.read.parquet((output / "set_aside").path).select("route", "stop_date"))
+    assert set_aside and all(None in key for key in set_aside)
+
+
 def test_a_compaction_replaces_its_months_and_keeps_the_others(spark, tmp_path, output):
     may, june = ((i, "1", f"2023-0{i}-01", "van", 1.0, 1, "<50", NOON) for i in (5, 6))
     upkeep.history_compaction(spark, write_tables(tmp_path / "a", stop_history=[may, june]), output.path)
