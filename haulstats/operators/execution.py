@@ -9,13 +9,13 @@ _SKETCH_SHARDS = 256
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that later filters and projections will use more than once.
+    """Add or replace costly columns that later filters and projections will use more than once.
 
     Catalyst pushes a filter below ``withColumn`` by copying the column's expression into it, once
     per mention. It cannot push one below a generator, so the columns come from a one-row generator.
     """
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(computed)))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))
 
 
 def where_readable(rows: DataFrame, **values: Column) -> DataFrame:

@@ -111,9 +111,7 @@ def weight_reading(lines: DataFrame, strict: bool = False) -> DataFrame:
     scanned = compute_once(records, _scan=_scan_fields(record, names))
     texts = compute_once(scanned, **{name: _without_double_braces(_scanned_value(names, name)) for name in names})
     typed = texts.withColumn("weight", F.coalesce(as_number(F.col("weight")), _last_readable_weight(record)))
-    status = (
-        F.when(~_reached_the_end(), BAD_FIELD).when(F.col("weight_group") != "", OK).otherwise(MISSING_KEY)
-    )
+    status = F.when(~_reached_the_end(), BAD_FIELD).when(F.col("weight_group") != "", OK).otherwise(MISSING_KEY)
     return typed.withColumns(
         {
             "weight": F.coalesce("weight", F.lit(0.0)),
@@ -142,12 +140,17 @@ def is_plainly_sound(line: Column) -> Column:
 
     It passes nearly all clean lines and no damaged one.
     """
-    text, weight, group = "(?>[^{}=]*)", LOG_KEYS["weight"], LOG_KEYS["weight_group"]
-    field = rf"\{{(?:{weight}=[0-9]{{1,30}}+(?:\.[0-9]++)?|(?!{weight}=|{group}=\}}){text}={text})\}}"
-    has_keys = "".join(
-        rf"(?=(?:\{{(?!{LOG_KEYS[name]}=)[^}}]*\}})*+\{{{LOG_KEYS[name]}=)" for name in (*WEIGHED_STOP, "weight_group")
-    )
-    return line.rlike(rf"\A(?:\{{{has_keys}(?:{field})++\}})++\z")
+    opening, closing, text = r"\{", r"\}", "(?>[^{}=]*)"
+    weight, group = LOG_KEYS["weight"], LOG_KEYS["weight_group"]
+    plain_weight = rf"{weight}=[0-9]{{1,30}}+(?:\.[0-9]++)?"
+    other_field = f"(?!{weight}=|{group}={closing}){text}={text}"
+    fields = f"(?:{opening}(?:{plain_weight}|{other_field}){closing})++"
+
+    def has_key(key: str) -> str:
+        return f"(?=(?:{opening}(?!{key}=)[^}}]*{closing})*+{opening}{key}=)"
+
+    has_all_keys = "".join(has_key(LOG_KEYS[name]) for name in (*WEIGHED_STOP, "weight_group"))
+    return line.rlike(rf"\A(?:{opening}{has_all_keys}{fields}{closing})++\z")
 
 
 def _without_ends(line: Column) -> Column:

@@ -56,16 +56,20 @@ def add_repaired_stops(table: CheckedTable, log: DataFrame) -> None:
     table.append(repair_records(pending, log).where(is_sound()), f"{_REPAIR_BATCH}{len(table.batches())}")
 
 
-def ingest_route_stops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_route_stops(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store the log's stops as a typed table, and quarantine every other record with its reason."""
     log = read_table(spark, data_dir, "stop_log")
-    return load_route_stops(log, output_folder(spark, output_dir, "route-stops")).accepted()
+    return load_route_stops(log, output_folder(spark, output_dir, "route-stops"), strict).accepted()
 
 
-def ingest_weight_stops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_weight_stops(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store each record's weight group and weight, marking the weights that defaulted to zero."""
     log = read_table(spark, data_dir, "stop_log")
-    return load_weight_stops(log, output_folder(spark, output_dir, "weight-stops")).accepted()
+    return load_weight_stops(log, output_folder(spark, output_dir, "weight-stops"), strict).accepted()
 
 
 def record_validity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -38,6 +38,7 @@ from haulstats.storage.checked_table import CheckedTable
 from haulstats.storage.folders import Folder
 from haulstats.storage.scratch import output_folder
 
+WHOLE_FLEET = ()
 LOAD_SCHEMA = (
     "route string, stop_date string, vehicle_type string, stops bigint, feature double, position decimal(38,0)"
 )
@@ -93,32 +94,40 @@ def train_from_files(
     folder = Folder(spark, output_dir).require_absent()
     label_cell, _ = LABELS[targets[target].label]
     summary = read_summary_csv(spark, summary_path, required=[label_cell])
-    by = () if whole_fleet else BY_TYPE
+    by = WHOLE_FLEET if whole_fleet else BY_TYPE
     return train(read_numbered_lines(spark, log_path), summary, targets[target], folder, by, strict=strict)
 
 
-def duration_by_weight(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def duration_by_weight(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Per vehicle type, a route-day's duration in minutes as a line in its summed weight."""
-    return _train_on_tables(spark, data_dir, output_dir, DURATION, BY_TYPE)
+    return _train_on_tables(spark, data_dir, output_dir, DURATION, BY_TYPE, strict)
 
 
-def total_weight_by_weight(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def total_weight_by_weight(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Per vehicle type, a route-day's reported weight as a line in the summed weight of its stops."""
-    return _train_on_tables(spark, data_dir, output_dir, TOTAL_WEIGHT, BY_TYPE)
+    return _train_on_tables(spark, data_dir, output_dir, TOTAL_WEIGHT, BY_TYPE, strict)
 
 
-def cost_by_parcels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cost_by_parcels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Per vehicle type, a route-day's cost as a line in its number of parcels."""
-    return _train_on_tables(spark, data_dir, output_dir, COST, BY_TYPE)
+    return _train_on_tables(spark, data_dir, output_dir, COST, BY_TYPE, strict)
 
 
-def fit_global(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_global(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """One line of duration in summed weight for the whole fleet."""
-    return _train_on_tables(spark, data_dir, output_dir, DURATION, by=())
+    return _train_on_tables(spark, data_dir, output_dir, DURATION, WHOLE_FLEET, strict)
 
 
 def _train_on_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None, target: Target, by: Sequence[str]
+    spark: SparkSession, data_dir: str, output_dir: str | None, target: Target, by: Sequence[str], strict: bool
 ) -> DataFrame:
     log, summary = read_table(spark, data_dir, "stop_log"), read_table(spark, data_dir, "route_summary")
-    return train(log, summary, target, output_folder(spark, output_dir, f"{target.name}-training"), by)
+    return train(log, summary, target, output_folder(spark, output_dir, f"{target.name}-training"), by, strict=strict)

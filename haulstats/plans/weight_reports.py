@@ -40,9 +40,12 @@ def weight_stats_from_files(spark: SparkSession, log_path: str, output_dir: str,
     return summarize_weights(read_numbered_lines(spark, log_path), folder, strict)
 
 
-def weight_group_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weight_group_stats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Count, sum, mean, minimum and maximum of the logged weights per weight group."""
-    return summarize_weights(read_table(spark, data_dir, "stop_log"), output_folder(spark, output_dir, "weights"))
+    log = read_table(spark, data_dir, "stop_log")
+    return summarize_weights(log, output_folder(spark, output_dir, "weights"), strict)
 
 
 def weight_report_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every expression triples the time it takes to build a plan.
+    # Recording a Python call site for every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With the default of 100, each batch of a stream evicts the compiled code that the next one needs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -24,21 +24,30 @@ class Folder:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Folder:
-        child = Folder(self.spark, f"{self.path}/{name}")
-        child._file_system = self._file_system
-        return child
+        return self._relative(f"{self.path}/{name}")
 
     def __str__(self) -> str:
         return self.path
 
+    def _relative(self, path: str) -> Folder:
+        relative = Folder(self.spark, path)
+        relative._file_system = self._file_system
+        return relative
+
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
+
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._hadoop("fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
+    def parent(self) -> Folder:
+        return self._relative(self._file_system.makeQualified(self._location).getParent().toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -52,8 +61,11 @@ class Folder:
         """The sorted names in this folder, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        # The paths cross from the JVM as one text, since a stream's folder gains an entry with every batch.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._file_system.listStatus(self._location))
+        listing = self.spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0"))
+        return sorted(name for name in names if name and not name.startswith((".", "_")))
 
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
@@ -68,7 +80,7 @@ class Folder:
     def rename(self, target: Folder) -> None:
         """Move this folder to ``target``, which must not exist."""
         target.require_absent()
-        self._file_system.mkdirs(self._file_system.makeQualified(target._location).getParent())
+        target.parent().create()
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not rename {self} to {target}")
 
@@ -80,8 +92,7 @@ class Folder:
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new hidden folder beside this one. Whatever is left in it afterwards is removed."""
-        parent = self._file_system.makeQualified(self._location).getParent().toString()
-        staging = Folder(self.spark, parent) / f".staging-{uuid.uuid4().hex}"
+        staging = self.parent() / f".staging-{uuid.uuid4().hex}"
         try:
             yield staging
         finally:

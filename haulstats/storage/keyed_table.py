@@ -68,7 +68,8 @@ class KeyedTable:
         if batch_id in self.applied_batches():
             return
         versions = self.folder.names()
-        version, index = f"{len(versions):08d}-{batch_id}", self._index(versions)
+        sequence = int(versions[-1].partition("-")[0]) + 1 if versions else 0
+        version, index = f"{sequence:08d}-{batch_id}", self._index(versions)
         due = {bucket for bucket, parts in index.items() if self._is_due_for_rewrite(*parts.values())}
         if not (due and self._clustered):
             self._write(version, changes, index, due)
