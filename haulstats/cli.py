@@ -13,6 +13,7 @@ from haulstats.plans import (
     file_loads,
     fits,
     further_models,
+    imports,
     ingest,
     log_audits,
     model_checks,
@@ -32,6 +33,7 @@ from haulstats.streaming import durations, stops, totals
 JOB_MODULES = (
     training,
     refresh,
+    imports,
     ingest,
     file_loads,
     log_audits,

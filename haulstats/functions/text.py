@@ -18,14 +18,17 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
 
-def after_prefix(text: Column, prefix: str) -> Column:
-    """The rest of a text that is known to start with ``prefix``. Cutting bytes is faster than characters."""
-    return F.substr(text.cast("binary"), F.lit(len(prefix.encode()) + 1)).cast("string")
+def cut_bytes(text: Column, front: int = 0, back: int = 0) -> Column:
+    """``text`` without that many bytes at its ends, which must be known to hold whole characters.
+
+    Cutting by characters would walk the whole text to count them.
+    """
+    return F.substring(text.cast("binary"), front + 1, F.octet_length(text) - (front + back)).cast("string")
 
 
 def remove_prefix(text: Column, prefix: str) -> Column:
     """``text`` without one leading ``prefix``, if it has one."""
-    return F.when(text.startswith(prefix), after_prefix(text, prefix)).otherwise(text)
+    return F.when(text.startswith(prefix), cut_bytes(text, front=len(prefix.encode()))).otherwise(text)
 
 
 def words(text: Column) -> Column:

@@ -73,10 +73,12 @@ def correlation() -> Column:
 
 
 def with_origin(parts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add each group's overall means as ``origin_x`` and ``origin_y``, for ``pool_around_origin``."""
+    """Add ``origin_x`` and ``origin_y`` for ``pool_around_origin``: the median of each group's parts.
+
+    Unlike the mean, it also lies near a selection of parts that leaves out an absurd value.
+    """
     group = Window.partitionBy(*by)
-    total = F.sum("n").over(group)
-    return parts.withColumns({f"origin_{axis}": F.expr(f"sum(n * mean_{axis})").over(group) / total for axis in "xy"})
+    return parts.withColumns({f"origin_{a}": F.expr(f"percentile(mean_{a}, 0.5, n)").over(group) for a in "xy"})
 
 
 def pool_around_origin(parts: DataFrame, by: Sequence[str]) -> DataFrame:

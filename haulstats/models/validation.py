@@ -86,8 +86,8 @@ def bootstrap_slopes(
     by: Sequence[str] = BY_TYPE,
     penalty: Penalty = STANDARD_PENALTY,
     interval: tuple[float, float] = (0.05, 0.95),
-    resamples: int = 500,
-    blocks: int = 2048,
+    resamples: int = 1000,
+    blocks: int = 1024,
 ) -> DataFrame:
     """Each group's line, with ``slope_low`` and ``slope_high`` from a Poisson bootstrap.
 

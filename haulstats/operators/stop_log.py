@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulstats.functions.status import BAD_FIELD, BAD_NUMBER, MISSING_KEY, OK, failing_on, is_sound
-from haulstats.functions.text import after_prefix, remove_prefix, strip
+from haulstats.functions.text import cut_bytes, remove_prefix, strip
 from haulstats.functions.values import as_integer, as_number
 from haulstats.operators.execution import compute_once, use_all_cores
 
@@ -154,10 +154,8 @@ def is_plainly_sound(line: Column) -> Column:
 
 
 def _without_ends(line: Column) -> Column:
-    # Cutting bytes saves two walks over the line, and is the same when its ends are ASCII braces.
-    inner_bytes = F.substring(line.cast("binary"), 3, F.octet_length(line) - 4).cast("string")
-    inner_characters = F.substring(line, 3, F.length(line) - 4)
-    return F.when(line.startswith("{{") & line.endswith("}}"), inner_bytes).otherwise(inner_characters)
+    braced = line.startswith("{{") & line.endswith("}}")
+    return F.when(braced, cut_bytes(line, front=2, back=2)).otherwise(F.substring(line, 3, F.length(line) - 4))
 
 
 def _explode_records(lines: DataFrame, body: Column) -> DataFrame:
@@ -175,19 +173,18 @@ def _scan_fields(record: Column, names: Sequence[str]) -> Column:
     ====== ========================================================================
     0      empty unless the walk stopped at a field with several ``=``
     1      empty unless the walk stopped at a field with none
-    2 ...  for each of ``names`` its key followed by its value, or empty if absent
+    2 ...  for each of ``names`` its value and closing brace, or empty if it is absent
     ====== ========================================================================
     """
-    keys = [LOG_KEYS[name] for name in names]
-    # Most fields are plainly not wanted, and this shortcut passes them without trying every key.
-    unwanted = f"[^=}}{''.join(key[0] for key in keys)}]{_BRACELESS}={_BRACELESS}"
-    field = "|".join([unwanted, *(f"({key})=({_TEXT})" for key in keys), f"{_TEXT}={_TEXT}"])
-    fields = rf"(?:(?:{field}){FIELD_SEPARATOR})*+"
+    # Text without braces is tried first only because it matches faster.
+    closed_value = rf"(?:{_BRACELESS}|{_TEXT})\}}"
+    wanted = [f"{LOG_KEYS[name]}=({closed_value})" for name in names]
+    other = [rf"{text}={text}\}}" for text in (_BRACELESS, _TEXT)]
+    sound_fields = rf"(?:(?:{'|'.join(wanted + other)})\{{)*+"
     rest = rf"(?:{_TEXT}=.*(\{{)|.*(\{{))?"
-    groups = 2 * len(names)
-    parts = [f"${groups + 1}", f"${groups + 2}", *(f"${key}${key + 1}" for key in range(1, groups, 2))]
+    groups = "=".join(f"${number}" for number in [len(names) + 1, len(names) + 2, *range(1, len(names) + 1)])
     terminated = F.concat(record, F.lit("}{"))
-    return F.split(F.regexp_replace(terminated, rf"(?s)\A{fields}{rest}", "=".join(parts)), "=")
+    return F.split(F.regexp_replace(terminated, rf"(?s)\A{sound_fields}{rest}", groups), "=")
 
 
 def _stopped_at_several_signs() -> Column:
@@ -204,7 +201,7 @@ def _scanned_field(names: Sequence[str], name: str) -> Column:
 
 def _scanned_value(names: Sequence[str], name: str) -> Column:
     found = _scanned_field(names, name)
-    return F.when(found != "", after_prefix(found, LOG_KEYS[name]))
+    return F.when(found != "", cut_bytes(found, back=1))
 
 
 def _without_double_braces(value: Column) -> Column:

@@ -107,7 +107,8 @@ def check_intervals(result, groups):
     assert [row[0] for row in rows] == sorted(name for name, (x, _) in groups.items() if len(x) >= 30)
     for name, n, slope, intercept, low, high in rows:
         x, y = groups[name]
-        assert (n, slope, intercept) == pytest.approx((len(x), exact_slopes(x, y), y.mean() - slope * x.mean()))
+        assert (n, slope) == pytest.approx((len(x), exact_slopes(x, y)))
+        assert intercept + slope * x.mean() == pytest.approx(y.mean(), rel=1e-12)
         draws = np.random.default_rng(0).integers(n, size=(4000, n))
         p1, p10, p90, p99 = np.percentile(exact_slopes(x[draws], y[draws]), [1, 10, 90, 99])
         assert p1 <= low <= p10 and p90 <= high <= p99
@@ -117,6 +118,12 @@ def test_bootstrap_intervals_agree_with_plain_resampling(spark, data_dir):
     check_intervals(model_checks.slope_bootstrap(spark, data_dir), points_by_type(data_dir, COST))
 
 
+def test_an_absurd_point_does_not_blur_the_resamples_that_lack_it(spark):
+    x, y = noisy_line(50, 2.0, 40)
+    groups = {"van": (np.append(x, 1e13), np.append(y, 2e13))}
+    check_intervals(bootstrap_slopes(point_frame(spark, groups), 30), groups)
+
+
 def test_resampling_blocks_of_many_points_is_as_good_and_repeatable(spark):
     groups = {"van": noisy_line(6000, 2.0, 40)}
     points = point_frame(spark, groups)

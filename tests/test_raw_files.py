@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from haulstats import cli
-from haulstats.plans import file_loads, ingest, refresh, summaries, text, training, weight_reports
+from haulstats.plans import file_loads, imports, ingest, refresh, summaries, text, training, weight_reports
 from haulstats.sources.text_files import read_numbered_lines
 from tests.awkward_tables import BOM, ODD_CELLS
 from tests.support import record, settings, tuples
@@ -137,6 +137,16 @@ def test_line_numbers_do_not_depend_on_the_splits(spark, write, tmp_path, split_
     assert tuples(numbered.select("line_id", "line")) == list(enumerate(lines, 1))
 
 
+def test_imported_files_serve_the_table_jobs(spark, write, output):
+    files = {"number_lines": ["1", "2", "3"], "text_lines": ["b", "a", "c"], "route_summary": SUMMARY, "stop_log": LOG}
+    for table, lines in files.items():
+        imports.import_files(spark, write(f"{table}.txt", lines, "\r\n"), table, output.path)
+    assert tuples(text.keep_odd(spark, output.path)) == [(1, 1), (3, 3)]
+    assert tuples(text.expand_nested(spark, output.path)) == [(n, [n, 100 * n, 42]) for n in (1, 2, 3)]
+    assert tuples(text.exclude_value(spark, output.path)) == [(2, "a"), (3, "c")]
+    assert training.fit_global(spark, output.path).first()["n"] == 6
+
+
 def test_words_are_counted_whatever_the_line_ends(spark, write, tmp_path):
     write("texts/a.txt", ["one two", "", "two\tTwo"], "\r\n")
     write("texts/b.txt", ["one", ""])
