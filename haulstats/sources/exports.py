@@ -12,6 +12,7 @@ from haulstats.storage.folders import Folder
 
 def write_csv(rows: DataFrame, folder: Folder) -> None:
     """Write CSV files without a header. Characters up to U+0020 at either end of a cell are dropped."""
+    # Left to itself, the writer would not quote a cell that holds a carriage return.
     with folder.building() as draft:
         rows.write.csv(draft.path, escape='"', quoteAll=True, lineSep="\n")
 
@@ -22,16 +23,23 @@ def read_csv(folder: Folder, schema: StructType | str) -> DataFrame:
 
 
 def write_report(rows: DataFrame, key: str, value: str, folder: Folder) -> None:
-    """Write text files with one line per row: the key, a space, and the unrounded number."""
+    """Write text files with one line per row: the key, a space, and the unrounded number.
+
+    A line break inside a key is spelled out with a backslash, so that it cannot start a new line.
+    """
+    one_line = F.replace(F.replace(key, F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))
     with folder.building() as draft:
-        rows.select(F.concat_ws(" ", key, F.col(value).cast("string"))).write.text(draft.path)
+        rows.select(F.concat_ws(" ", one_line, F.col(value).cast("string"))).write.text(draft.path)
 
 
 def read_report(folder: Folder, key: str, value: str) -> DataFrame:
     """The rows of ``write_report``. A line is cut at its last space, since keys may hold spaces."""
-    line = F.col("value")
+    # Spark's line reader would drop a byte order mark that begins a file's first key.
+    files = folder.spark.read.text(folder.path, wholetext=True)
+    line = F.col("line")
     number = F.substring_index(line, " ", -1)
-    return folder.spark.read.text(folder.path, lineSep="\n").select(
-        F.left(line, F.length(line) - F.length(number) - 1).alias(key),
-        number.cast("double").alias(value),
+    return (
+        files.select(F.explode(F.split("value", "\n")).alias("line"))
+        .where(line != "")
+        .select(F.left(line, F.length(line) - F.length(number) - 1).alias(key), number.cast("double").alias(value))
     )

@@ -58,7 +58,7 @@ def log_rows(lines, file_name="log.txt", first_id=1):
 
 
 def record(route="101", day="2024-03-01", vehicle="van", weight=10, group="<50", parcels=1) -> str:
-    """A whole log record. Records that are concatenated make a line."""
+    """A whole log record, made up for a test. Records that are concatenated make a line."""
     fields = {
         "marsrutas": route,
         "sustojimo data": day,

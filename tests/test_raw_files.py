@@ -1,4 +1,4 @@
-"""The jobs that start from text and CSV files, on an example small enough to check by hand."""
+"""The jobs that start from text and CSV files, on a made-up example small enough to check by hand."""
 
 import csv
 from pathlib import Path

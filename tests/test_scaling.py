@@ -14,7 +14,9 @@ from haulstats.operators.route_days import logged_stops
 from haulstats.operators.stop_log import route_stops, weight_stops
 from haulstats.plans import fits, fits_sql, plots, weight_reports
 from haulstats.sources.tables import read_table
-from tests.support import assert_same_table, frame, plan_of, run_sql, settings, tuples
+from haulstats.streaming.arrivals import replay_table
+from haulstats.streaming.stops import StopDeduplication
+from tests.support import NOON, assert_same_table, frame, plan_of, run_sql, settings, tuples, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "0"}
 SMALL_PARTITIONS = {
@@ -67,6 +69,15 @@ def test_models_beyond_the_broadcast_limit_are_shuffled_with_the_same_result(spa
         assert_same_table(residuals, run_sql(awkward_dir, fits_sql.FIT_RESIDUALS))
 
 
+def test_copies_of_a_hot_stop_are_thinned_out_before_the_stream_shuffles_them(spark, tmp_path, output):
+    copies = [(stop_id, "1", "d", "van", 1.0, 1, "<50", NOON) for stop_id in [7] * 30_000 + [8, 9]]
+    job = StopDeduplication(output)
+    query = job.start(replay_table(write_tables(tmp_path, stop_history=copies), "stop_history", output, batches=1))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] < 10
+    assert tuples(job.result().select("stop_id")) == [(7,), (8,), (9,)]
+
+
 def test_top_rows_are_cut_down_before_they_are_shuffled(spark, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(weight_reports.heaviest_stops(spark, sample_dir)))
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from haulstats.plans import fits, log_audits, routes, summaries, weight_reports
 from haulstats.plans.ingest import record_validity
+from haulstats.sources.exports import read_report, write_report
 from haulstats.storage.keyed_table import KeyedTable
 from haulstats.storage.scratch import materialize, scratch_folder
+from tests.awkward_tables import BOM
 from tests.support import NOON, frame, log_rows, record, settings, stopped_at, tuples, write_tables
 
 COUNTS = "key string, n bigint"
@@ -99,6 +101,12 @@ def test_other_jobs_read_the_deduplicated_log(spark, tmp_path, output):
     assert "".join(file.read_text() for file in (tmp_path / "report").glob("*.txt")) == "a b 2.5\n"
 
 
+@pytest.mark.parametrize(("key", "read_back"), [(f"{BOM} a ", f"{BOM} a "), ("a\r\nb", r"a\r\nb")])
+def test_a_report_keeps_odd_keys_on_one_line_and_numbers_unrounded(spark, output, key, read_back):
+    write_report(frame(spark, "key string, kg double", [(key, 1e21 / 3)]), "key", "kg", output)
+    assert tuples(read_report(output, "key", "kg")) == [(read_back, 1e21 / 3)]
+
+
 def test_unreadable_labels_are_quarantined_or_fatal(spark, tmp_path, output):
     cells = [("5", "1:00", None), ("1,5", "1:00", "2"), ("5", "90", "2")]
     data_dir = write_tables(tmp_path, route_summary=[(i, "r", "d", "1", "1", *c, NOON) for i, c in enumerate(cells)])
