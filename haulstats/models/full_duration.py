@@ -1,7 +1,8 @@
 """Duration from a route-day's whole load, its distance, its vehicle type and its weekday.
 
-Speed and handling time differ so much between a bicycle and a lorry that each vehicle type gets a
-linear model of its own. Types that are new or have few points share one model of the whole fleet.
+Speed and handling time differ between a bicycle and a lorry, and between a Tuesday and a Friday, so
+each vehicle type gets a linear model for each weekday. Where that has too few points the type's model
+of all days stands in, and for a rare or new type the model of the whole fleet.
 """
 
 from pyspark.sql import DataFrame
@@ -11,34 +12,40 @@ from haulstats.models.multivariate import SOLUTION_SCHEMA, fit_features, linear_
 from haulstats.operators.joins import join_lookup, load_lookup, save_lookup
 from haulstats.storage.folders import Folder
 
-# Monday is the baseline that the other days are measured against.
-WEEKDAYS = ("tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
-FEATURES = ("stops", "weight", "parcels", "distance", *WEEKDAYS)
-
-# The fleet's model is the row whose vehicle type is null.
-_SCHEMA = f"vehicle_type string, n bigint, {SOLUTION_SCHEMA}"
-
-
-def train(points: DataFrame, folder: Folder, min_points_per_type: int = 30) -> None:
-    """Fit ``minutes`` and save the model. Points also have the load, ``distance`` and ``service_date``."""
-    for_type_and_fleet = F.explode(F.array("vehicle_type", F.lit(None)))
-    rows = _with_weekdays(points).withColumn("vehicle_type", for_type_and_fleet)
-    models = fit_features(rows.withColumnRenamed("minutes", "label"), FEATURES)
-    save_lookup(models.where(F.col("vehicle_type").isNull() | (F.col("n") >= min_points_per_type)), folder)
+FEATURES = ("stops", "weight", "parcels", "distance")
+
+# In the saved table, a null weekday stands for all days and a null vehicle type for all types.
+_SCOPE = ("vehicle_type", "weekday")
+_SCHEMA = f"vehicle_type string, weekday int, n bigint, {SOLUTION_SCHEMA}"
+
+
+def train(points: DataFrame, folder: Folder, min_type_points: int = 30, min_weekday_points: int = 60) -> None:
+    """Fit ``minutes`` and save the model. Points also have the ``FEATURES`` and a ``service_date``."""
+    everything = F.lit(None)
+    scopes = [
+        F.struct("vehicle_type", F.weekday("service_date").alias("weekday")),
+        F.struct("vehicle_type", everything.alias("weekday")),
+        F.struct(everything.alias("vehicle_type"), everything.alias("weekday")),
+    ]
+    scoped = points.select(*FEATURES, F.col("minutes").alias("label"), F.inline(F.array(*scopes)))
+    enough = (
+        F.when(F.col("weekday").isNotNull(), min_weekday_points)
+        .when(F.col("vehicle_type").isNotNull(), min_type_points)
+        .otherwise(1)
+    )
+    save_lookup(fit_features(scoped, FEATURES, _SCOPE).where(F.col("n") >= enough), folder)
 
 
 def predict(route_days: DataFrame, folder: Folder) -> DataFrame:
     """Add ``predicted_minutes`` from the saved model. It is null only if training had no points."""
-    model = F.struct("intercept", "coefficients").alias("_model")
-    fleet_model = folder.read_table(_SCHEMA).where(F.col("vehicle_type").isNull()).select(model).scalar()
-    type_models = load_lookup(folder, _SCHEMA).select("vehicle_type", model)
-    with_model = join_lookup(_with_weekdays(route_days), type_models, ["vehicle_type"], "left")
+    saved, model = load_lookup(folder, _SCHEMA), F.struct("intercept", "coefficients")
+    of_weekday = saved.select(*_SCOPE, model.alias("_of_weekday"))
+    of_type = saved.where(F.col("weekday").isNull()).select("vehicle_type", model.alias("_of_type"))
+    of_fleet = folder.read_table(_SCHEMA).where(F.col("vehicle_type").isNull()).select(model).scalar()
+
+    joined = join_lookup(route_days.withColumn("weekday", F.weekday("service_date")), of_weekday, _SCOPE, "left")
+    joined = join_lookup(joined, of_type, ["vehicle_type"], "left")
     prediction = linear_prediction(FEATURES, F.col("_model.intercept"), F.col("_model.coefficients"))
-    return with_model.withColumn("_model", F.coalesce("_model", fleet_model)).select(
+    return joined.withColumn("_model", F.coalesce("_of_weekday", "_of_type", of_fleet)).select(
         *route_days.columns, prediction.alias("predicted_minutes")
     )
-
-
-def _with_weekdays(rows: DataFrame) -> DataFrame:
-    weekday = F.weekday("service_date")
-    return rows.withColumns({name: (weekday == number).cast("double") for number, name in enumerate(WEEKDAYS, 1)})

@@ -4,7 +4,9 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from haulstats.models import full_duration
 from haulstats.models.clusters import cluster_shares
 from haulstats.models.effects import fit_effects
 from haulstats.models.multivariate import fit_features
@@ -161,6 +163,20 @@ def test_the_full_model_beats_the_weight_lines_on_later_days(spark, sample_dir):
     assert full <= 0.6 * by_weight
 
 
+def test_the_full_model_learns_a_slow_weekday_and_falls_back_where_it_has_no_points(spark, output):
+    def route_days_on(days, vehicle):
+        loads = spark.range(100).selectExpr("1 AS stops", "1 AS weight", "1 AS parcels", "id * 10 AS distance")
+        dates = F.explode(F.lit(days).cast("array<date>"))
+        return loads.withColumn("vehicle_type", F.lit(vehicle)).withColumn("service_date", dates)
+
+    thursday, friday, sunday = "2024-01-04", "2024-01-05", "2024-01-07"
+    duration = F.col("distance") * F.when(F.col("service_date") == friday, 3).otherwise(1)
+    full_duration.train(route_days_on([thursday, friday], "van").withColumn("minutes", duration), output)
+    asked = route_days_on([thursday, friday, sunday], "van").union(route_days_on([friday], "wagon"))
+    predicted = tuples(full_duration.predict(asked.where("distance = 500"), output))
+    assert [row[-1] for row in predicted] == pytest.approx([500, 1500, 1000, 1000], abs=0.1)
+
+
 @pytest.mark.parametrize(
     ("job", "table", "column", "planted"),
     [
