@@ -29,6 +29,11 @@ def log_position() -> Column:
     return F.col("line_id").cast("decimal(19,0)") * 2**31 + F.col("record_no")
 
 
+def salt_of(id_column: str) -> Column:
+    """One of 4,096 values that divide a large group. Neighbouring ids share one, so small groups stay whole."""
+    return F.pmod(F.xxhash64(F.shiftright(id_column, 8)), F.lit(4096))
+
+
 def month_cluster() -> Column:
     """Keeps a month's route-days together in storage, since late data touches only recent months."""
     return month_of(F.col("stop_date"))

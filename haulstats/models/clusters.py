@@ -47,9 +47,12 @@ def cluster_shares(
             return rows.withColumn("cluster", before["cluster"])
         divisible = [cluster["farthest"] for cluster in clusters if cluster["mixed"]]
         if len(clusters) < k and divisible:
+            # The point that lies farthest from its centre founds a missing cluster.
             previous, centres = None, np.vstack([_means(clusters), max(divisible)[1:]])
         else:
-            previous, centres = centres if len(clusters) == len(centres) else None, _means(clusters)
+            # Moves can be counted in the next pass only if every cluster keeps its number.
+            previous = centres if len(clusters) == len(centres) else None
+            centres = _means(clusters)
     raise RuntimeError(f"the clusters have not settled after {max_passes} passes")
 
 

@@ -1,9 +1,9 @@
 """Where the money goes: by route and by stop."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulstats.functions.keys import ROUTE_DAY, has_route_day
+from haulstats.functions.keys import ROUTE_DAY, has_route_day, salt_of
 from haulstats.functions.values import as_number, is_finite, month_of
 from haulstats.operators.execution import where_readable
 from haulstats.operators.joins import join_lookup
@@ -14,19 +14,19 @@ from haulstats.operators.summary import last_readable
 def allocate_costs(history: DataFrame, summary: DataFrame) -> DataFrame:
     """Spread each route-day's cost over its stops of positive weight, in proportion to that weight.
 
-    The day's weight comes from an aggregate that is joined back, since a window would put all
-    stops of a hub's day into one task.
+    A window over the stops would put a hub's whole day into one task. So a day is salted into parts,
+    the window runs over the parts' totals, and each part is joined back to its own stops.
     """
     weight = F.col("weight")
     stops = history.where(has_route_day() & is_finite(weight) & (weight > 0))
-    stops = stops.select("stop_id", *ROUTE_DAY, "weight").distinct()
-    days = (
-        stops.groupBy(*ROUTE_DAY)
-        .agg(F.sum(weight).alias("day_weight"))
+    stops = stops.select("stop_id", *ROUTE_DAY, "weight").distinct().withColumn("salt", salt_of("stop_id"))
+    parts = (
+        stops.groupBy(*ROUTE_DAY, "salt")
+        .agg(F.sum(F.sum(weight)).over(Window.partitionBy(*ROUTE_DAY)).alias("day_weight"))
         .join(last_readable(summary, cost=as_number(F.col("total_cost"))), list(ROUTE_DAY), "left")
     )
     share = weight / F.col("day_weight")
-    return join_lookup(stops, days, ROUTE_DAY).select(
+    return join_lookup(stops, parts, [*ROUTE_DAY, "salt"]).select(
         "stop_id", *ROUTE_DAY, share.alias("share"), (share * F.col("cost")).alias("allocated_cost")
     )
 

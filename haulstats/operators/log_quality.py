@@ -86,8 +86,7 @@ def compare_readings(lines: DataFrame, tolerance_kg: float = 0.001) -> DataFrame
 
 
 def first_copies(lines: DataFrame) -> DataFrame:
-    """Of each distinct line text the row with the lowest ``line_id``, plus ``copies`` and
-    ``last_received_at``.
+    """Of each distinct line text the row with the lowest ``line_id``, plus ``copies`` and ``last_received_at``.
 
     Texts are compared in full. Their hash leads the key only to spare the aggregate's sort from
     comparing long lines that all begin alike.

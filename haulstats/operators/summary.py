@@ -11,7 +11,7 @@ from haulstats.functions.status import BAD_DURATION, BAD_NUMBER, MISSING_KEY, MI
 from haulstats.functions.text import BYTE_ORDER_MARK, remove_prefix
 from haulstats.functions.values import as_float, as_minutes
 from haulstats.operators.execution import compute_once, where_readable
-from haulstats.operators.joins import join_lookup
+from haulstats.operators.joins import broadcast_if_small, join_lookup
 from haulstats.operators.ranking import last_per_key
 
 # The CSV header of each column.
@@ -50,7 +50,7 @@ def parse_csv_lines(lines: DataFrame, required: Sequence[str] = ()) -> DataFrame
     lacks a ``required`` column fails the job.
     """
     filled = lines.where(F.col("line").rlike("[^ ]"))
-    layouts = _file_layouts(filled, required)
+    layouts = broadcast_if_small(_file_layouts(filled, required), "file-layouts")
     data = join_lookup(filled, layouts, ["file_name"]).where(F.col("line_id") != F.col("_header_id"))
     return data.withColumn("_cells", split_cells(F.col("line"))).select(
         *(column for column in lines.columns if column != "line"),

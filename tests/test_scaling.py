@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from haulstats.models.elastic_net import fit
 from haulstats.models.points import route_day_features, training_points
+from haulstats.operators.costs import allocate_costs
 from haulstats.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from haulstats.operators.ranking import exact_percentiles, top_per_group
 from haulstats.operators.route_days import logged_stops
@@ -62,6 +63,16 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, skewed, how):
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_hubs_day_is_spread_over_tasks_even_without_adaptive_execution(spark, skewed):
+    history = skewed.selectExpr("id AS stop_id", "string(key) AS route", "'d' AS stop_date", "2D AS weight")
+    summary = frame(spark, "route_summary", [(1, "0", "d", None, None, None, None, "1000", NOON)])
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        allocated = allocate_costs(history, summary).withColumn("task", F.spark_partition_id())
+        cost_by_task = dict(tuples(allocated.groupBy("task").sum("allocated_cost")))
+    assert sum(cost_by_task.values()) == pytest.approx(1000)
+    assert max(cost_by_task.values()) < 200
+
+
 def test_models_beyond_the_broadcast_limit_are_shuffled_with_the_same_result(spark, awkward_dir):
     with settings(spark, NO_BROADCAST):
         residuals = fits.fit_residuals(spark, awkward_dir)
