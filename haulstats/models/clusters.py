@@ -34,17 +34,17 @@ def cluster_shares(
     previous = None
     for _ in range(max_passes):
         nearest = _nearest(shares, centres)
-        before = nearest if previous is None else _nearest(shares, previous)
+        before = F.lit(None) if previous is None else _nearest(shares, previous)["cluster"]
         clusters = _summarize(
             rows,
             shares,
             nearest["cluster"],
-            F.count_if(nearest["cluster"] != before["cluster"]).alias("arrivals"),
+            F.count_if(nearest["cluster"] != before).alias("arrivals"),
             F.max(F.array(nearest["distance"], *shares)).alias("farthest"),
         )
         moved, total = (sum(cluster[name] for cluster in clusters) for name in ("arrivals", "n"))
         if previous is not None and moved <= misplaced_share * total:
-            return rows.withColumn("cluster", before["cluster"])
+            return rows.withColumn("cluster", before)
         divisible = [cluster["farthest"] for cluster in clusters if cluster["mixed"]]
         if len(clusters) < k and divisible:
             # The point that lies farthest from its centre founds a missing cluster.

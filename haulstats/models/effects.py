@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from haulstats.functions.keys import ROUTE_DAY
 from haulstats.functions.values import as_date
+from haulstats.operators.execution import fitting_partitions
 from haulstats.storage.scratch import materialize
 
 
@@ -27,6 +28,7 @@ def fit_effects(rows: DataFrame, ridge: float, max_error: float) -> DataFrame:
     dated = rows.where(F.col("route").isNotNull() & as_date(F.col("stop_date")).isNotNull())
     cells = dated.groupBy(*ROUTE_DAY).agg(F.count("*").alias("n"), F.avg("label").alias("label"))
     # Kept grouped by route, so that no pass has to shuffle the route-days again.
+    cells = cells.repartition(fitting_partitions(dated), "route")
     cells = cells.withColumn("damped_n", F.sum("n").over(Window.partitionBy("route")) + ridge).persist()
     try:
         mean, dates = _date_effects(cells, ridge, max_error)

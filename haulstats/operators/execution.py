@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SMALLEST_SPLIT = 4 * 1024 * 1024
-_BYTES_WORTH_A_TASK = 128 * 1024
+_SMALLEST_PARTITION = 1024 * 1024
+_TEXT_WORTH_A_TASK = 128 * 1024
 _SKETCH_SHARDS = 256
 
 
@@ -41,6 +42,17 @@ def use_all_cores(lines: DataFrame) -> DataFrame:
     if lines.isStreaming:
         return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    size = int(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    size = _estimated_bytes(lines)
+    tasks = min(cores, size // _TEXT_WORTH_A_TASK)
     return lines.repartition(tasks) if tasks > 2 * (1 + size // _SMALLEST_SPLIT) else lines
+
+
+def fitting_partitions(rows: DataFrame) -> int:
+    """A number of shuffle partitions for data that will be cached, which adaptive execution does not resize."""
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, 1 + _estimated_bytes(rows) // _SMALLEST_PARTITION)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate, which for files starts from their stored size and is huge if unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -144,13 +144,13 @@ def is_plainly_sound(line: Column) -> Column:
     weight, group = LOG_KEYS["weight"], LOG_KEYS["weight_group"]
     plain_weight = rf"{weight}=[0-9]{{1,30}}+(?:\.[0-9]++)?"
     other_field = f"(?!{weight}=|{group}={closing}){text}={text}"
-    fields = f"(?:{opening}(?:{plain_weight}|{other_field}){closing})++"
+    plain_record = f"{opening}(?:{opening}(?:{plain_weight}|{other_field}){closing})++{closing}"
 
-    def has_key(key: str) -> str:
-        return f"(?=(?:{opening}(?!{key}=)[^}}]*{closing})*+{opening}{key}=)"
+    def lacks_a_key(record: Column) -> Column:
+        return _any([~record.contains("{" + LOG_KEYS[name] + "=") for name in (*WEIGHED_STOP, "weight_group")])
 
-    has_all_keys = "".join(has_key(LOG_KEYS[name]) for name in (*WEIGHED_STOP, "weight_group"))
-    return line.rlike(rf"\A(?:{opening}{has_all_keys}{fields}{closing})++\z")
+    records = F.split(line, closing + closing + opening)
+    return line.rlike(rf"\A(?:{plain_record})++\z") & ~F.exists(records, lacks_a_key)
 
 
 def _without_ends(line: Column) -> Column:

@@ -1,6 +1,7 @@
-"""A Spark session for the command line and the tests. The jobs themselves run in any session."""
+"""Spark sessions and their settings. The jobs run in any session, not only one started here."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +20,19 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Start or reuse a session. Without ``master``, it is the one that ``spark-submit`` was given."""
     builder = SparkSession.builder.appName("haulstats").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

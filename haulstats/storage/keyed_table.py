@@ -74,11 +74,9 @@ class KeyedTable:
         if not (due and self._clustered):
             self._write(version, changes, index, due)
             return
-        changes.persist()
-        try:
+        with (self.folder / version).staging() as staging:
+            changes = (staging / "changes").write_table(changes)
             self._write(version, changes, index, due & self._buckets_of(changes))
-        finally:
-            changes.unpersist()
 
     def superseded_paths(self) -> list[str]:
         """Bucket folders that the current table no longer uses, for a retention policy to remove."""

@@ -1,13 +1,18 @@
 """What all streaming jobs share: a folder, a checkpoint, and exactly-once results."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from haulstats.session import session_settings
 from haulstats.storage.folders import Folder
 from haulstats.storage.keyed_table import KeyedTable
 
+# Jobs that start at the same moment must not take each other's settings for the session's own.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job whose tables and ``checkpoint`` lie together in ``folder``.
@@ -27,11 +32,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def settings(self) -> dict[str, str]:
+        """Session settings in which this job's query differs."""
+        return {}
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"1 minute"``, or else only until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = (self.folder / "checkpoint").path
-        return self.writer(*streams).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        writer = self.writer(*streams).option("checkpointLocation", checkpoint).trigger(**trigger)
+        # A query copies the session's settings as it starts, so the session can be left as it was.
+        with _STARTING, session_settings(self.folder.spark, self.settings()):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
@@ -69,7 +81,11 @@ class MergingJob(BatchwiseJob):
 
 
 class AggregatingJob(MergingJob):
-    """A job whose aggregate Spark keeps as state, and whose changed rows are published to a table."""
+    """A job whose small aggregate Spark keeps as state, and whose changed rows are published to a table."""
+
+    def settings(self) -> dict[str, str]:
+        # Every partition saves a state file in every batch. Tasks aggregate first, so a few are enough.
+        return {"spark.sql.shuffle.partitions": "4"}
 
     @abstractmethod
     def aggregate(self, stream: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from haulstats.operators.stop_log import route_reading
 from haulstats.plans.ingest import RECORD_KEY_SCHEMA, stop_table
@@ -52,17 +52,8 @@ class StopDeduplication(StreamJob):
         unique = _without_nearby_copies(stops).dropDuplicates(["stop_id"])
         return unique.writeStream.format("parquet").option("path", (self.folder / "stops").path)
 
-    def start(self, stops: DataFrame, every: str | None = None) -> StreamingQuery:
-        settings = stops.sparkSession.conf
-        added = {key: value for key, value in _STATE_ON_DISK.items() if settings.get(key, None) is None}
-        for key, value in added.items():
-            settings.set(key, value)
-        # A query copies the session's settings as it starts, so the session can be left as it was.
-        try:
-            return super().start(stops, every=every)
-        finally:
-            for key in added:
-                settings.unset(key)
+    def settings(self) -> dict[str, str]:
+        return {key: self.folder.spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
 
     def result(self) -> DataFrame:
         return (self.folder / "stops").read_table(SCHEMAS["stop_history"])

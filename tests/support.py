@@ -100,18 +100,6 @@ def plan_of(rows) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 @contextmanager
 def stopped_at(path_part: str, published: bool = False):
     """Expect the job in the block to die just before, or just after, it publishes a matching folder."""

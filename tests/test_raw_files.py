@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 
 from haulstats import cli
 from haulstats.plans import file_loads, imports, ingest, refresh, summaries, text, training, weight_reports
+from haulstats.session import session_settings
 from haulstats.sources.text_files import read_numbered_lines
 from tests.awkward_tables import BOM, ODD_CELLS
-from tests.support import record, settings, tuples
+from tests.support import record, tuples
 
 DAY, NEXT_DAY = "2018-01-02", "2018-01-03"
 LOG = [
@@ -132,7 +133,7 @@ def test_line_numbers_do_not_depend_on_the_splits(spark, write, tmp_path, split_
     for place, name in enumerate(["a b.txt", "b/1.txt", "c.txt"]):
         write(f"logs/{name}", [*lines[300 * place : 300 * (place + 1)], ""], "\r\n" if place else "\n")
     splitting = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "1"}
-    with settings(spark, splitting | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, splitting | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = read_numbered_lines(spark, str(tmp_path / "logs"))
     assert tuples(numbered.select("line_id", "line")) == list(enumerate(lines, 1))
 

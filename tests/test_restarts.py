@@ -99,6 +99,13 @@ def test_a_running_stream_corrects_a_day_when_an_earlier_stop_arrives_late(spark
         query.stop()
 
 
+def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, empty_dir):
+    before = spark.conf.getAll
+    stops.stream_stop_dedup(spark, empty_dir)
+    totals.stream_weight_group_stats(spark, empty_dir)
+    assert spark.conf.getAll == before
+
+
 def test_either_half_of_a_route_day_waits_for_the_other(spark, tmp_path, output):
     def arrive(stop_route, summary_route, number):
         add_file(tmp_path, "stop_history", [(number, stop_route, "d", "van", 2.0, 1, "<50", NOON)])

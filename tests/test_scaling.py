@@ -14,10 +14,11 @@ from haulstats.operators.ranking import exact_percentiles, top_per_group
 from haulstats.operators.route_days import logged_stops
 from haulstats.operators.stop_log import route_stops, weight_stops
 from haulstats.plans import fits, fits_sql, plots, weight_reports
+from haulstats.session import session_settings
 from haulstats.sources.tables import read_table
 from haulstats.streaming.arrivals import replay_table
 from haulstats.streaming.stops import StopDeduplication
-from tests.support import NOON, assert_same_table, frame, plan_of, run_sql, settings, tuples, write_tables
+from tests.support import NOON, assert_same_table, frame, plan_of, run_sql, tuples, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "0"}
 SMALL_PARTITIONS = {
@@ -49,7 +50,7 @@ def test_all_models_come_from_one_scan_of_each_input(spark, awkward_dir):
 
 
 def test_filters_and_columns_reach_the_history_scan(spark, sample_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         scan = re.search(r"FileScan.*stop_history.*", plan_of(plots.fitted_line(spark, sample_dir)))[0]
     assert "IsNotNull(vehicle_type)" in scan and "LessThan(weight,Infinity)" in scan
     assert "parcels" not in scan and "received_at" not in scan
@@ -57,7 +58,7 @@ def test_filters_and_columns_reach_the_history_scan(spark, sample_dir):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, skewed, how):
-    with settings(spark, NO_BROADCAST | SMALL_PARTITIONS):
+    with session_settings(spark, NO_BROADCAST | SMALL_PARTITIONS):
         joined = join_lookup(skewed, skewed.groupBy("key").count(), ["key"], how)
         assert joined.toArrow().num_rows == 150_000
         assert "skew=true" in plan_of(joined)
@@ -66,7 +67,7 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, skewed, how):
 def test_a_hubs_day_is_spread_over_tasks_even_without_adaptive_execution(spark, skewed):
     history = skewed.selectExpr("id AS stop_id", "string(key) AS route", "'d' AS stop_date", "2D AS weight")
     summary = frame(spark, "route_summary", [(1, "0", "d", None, None, None, None, "1000", NOON)])
-    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
         allocated = allocate_costs(history, summary).withColumn("task", F.spark_partition_id())
         cost_by_task = dict(tuples(allocated.groupBy("task").sum("allocated_cost")))
     assert sum(cost_by_task.values()) == pytest.approx(1000)
@@ -74,7 +75,7 @@ def test_a_hubs_day_is_spread_over_tasks_even_without_adaptive_execution(spark,
 
 
 def test_models_beyond_the_broadcast_limit_are_shuffled_with_the_same_result(spark, awkward_dir):
-    with settings(spark, NO_BROADCAST):
+    with session_settings(spark, NO_BROADCAST):
         residuals = fits.fit_residuals(spark, awkward_dir)
         assert "Broadcast" not in plan_of(residuals)
         assert_same_table(residuals, run_sql(awkward_dir, fits_sql.FIT_RESIDUALS))
@@ -111,7 +112,7 @@ def test_percentiles_are_exact_when_a_group_spans_many_slices(spark):
     }
     rows = frame(spark, "kind string, x double", [(kind, x) for kind, xs in groups.items() for x in xs.tolist()])
     shares = {f"p{percent}": percent / 100 for percent in (0, 1, 25, 33, 50, 99, 100)}
-    with settings(spark, SMALL_PARTITIONS):
+    with session_settings(spark, SMALL_PARTITIONS):
         result = tuples(exact_percentiles(rows, ["kind"], "x", shares))
     expected = [(kind, len(xs), *np.quantile(xs, list(shares.values()))) for kind, xs in groups.items()]
     assert result == [pytest.approx(row, abs=1e-12) for row in expected]

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from haulstats.plans import fits, log_audits, routes, summaries, weight_reports
 from haulstats.plans.ingest import record_validity
+from haulstats.session import session_settings
 from haulstats.sources.exports import read_report, write_report
 from haulstats.storage.keyed_table import KeyedTable
 from haulstats.storage.scratch import materialize, scratch_folder
 from tests.awkward_tables import BOM
-from tests.support import NOON, frame, log_rows, record, settings, stopped_at, tuples, write_tables
+from tests.support import NOON, frame, log_rows, record, stopped_at, tuples, write_tables
 
 COUNTS = "key string, n bigint"
 
@@ -68,7 +69,7 @@ def test_a_failed_build_leaves_no_trace(spark, tmp_path, output):
 
 def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
     allow_change = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with settings(spark, allow_change), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with session_settings(spark, allow_change), session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
         files = materialize(spark.range(3), "rows").inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
 

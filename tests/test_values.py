@@ -8,8 +8,9 @@ from haulstats.functions.csv_cells import cell_value, ends_inside_quotes, split_
 from haulstats.functions.keys import folder_name
 from haulstats.functions.text import strip, words
 from haulstats.functions.values import as_date, as_float, as_integer, as_minutes, as_number, utc_date
+from haulstats.session import session_settings
 from tests.awkward_tables import BOM, SPACES, TYPES
-from tests.support import frame, settings
+from tests.support import frame
 
 FORMATS = {
     as_integer: {
@@ -56,7 +57,7 @@ def evaluate(spark, function, texts) -> dict:
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("parse", FORMATS)
 def test_text_is_read_by_its_format(spark, parse, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert evaluate(spark, parse, FORMATS[parse]) == FORMATS[parse]
 
 
@@ -90,6 +91,6 @@ def test_folder_names_differ_even_where_case_is_ignored(spark):
 
 def test_the_utc_date_ignores_the_session_time_zone(spark):
     instants = [datetime(2024, 3, 1, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 500, tzinfo=UTC)]
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         days = frame(spark, "at timestamp", [(instant,) for instant in instants]).select(utc_date(F.col("at")))
         assert [day for (day,) in days.collect()] == [instant.date() for instant in instants]
