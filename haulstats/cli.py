@@ -88,7 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if save:
             result = Folder(spark, save).write_table(result)
         result.show(show, truncate=60)
-    except (OSError, ValueError, PySparkException) as error:
+    except (OSError, RuntimeError, ValueError, PySparkException) as error:
         if traceback:
             raise
         sys.exit(f"haulstats: {error}")

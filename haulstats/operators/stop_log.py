@@ -140,7 +140,7 @@ def is_plainly_sound(line: Column) -> Column:
 
     It passes nearly all clean lines and no damaged one.
     """
-    opening, closing, text = r"\{", r"\}", "(?>[^{}=]*)"
+    opening, closing, text = r"\{", r"\}", "[^{}=]*"
     weight, group = LOG_KEYS["weight"], LOG_KEYS["weight_group"]
     plain_weight = rf"{weight}=[0-9]{{1,30}}+(?:\.[0-9]++)?"
     other_field = f"(?!{weight}=|{group}={closing}){text}={text}"

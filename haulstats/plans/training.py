@@ -119,9 +119,7 @@ def cost_by_parcels(
     return _train_on_tables(spark, data_dir, output_dir, COST, BY_TYPE, strict)
 
 
-def fit_global(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
-) -> DataFrame:
+def fit_global(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """One line of duration in summed weight for the whole fleet."""
     return _train_on_tables(spark, data_dir, output_dir, DURATION, WHOLE_FLEET, strict)
 

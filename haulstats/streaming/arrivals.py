@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from haulstats.sources.tables import SCHEMAS, read_table, table_path
 from haulstats.storage.folders import Folder
 
+# A stop loses at most the work on this many files, however large the table.
+_MOST_FILES_PER_BATCH = 10_000
+
 
 def watch_folder(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in ``path``, as a stream with the declared schema of ``table``."""
@@ -14,7 +17,7 @@ def watch_folder(spark: SparkSession, path: str, table: str, files_per_batch: in
 
 
 def replay_table(data_dir: str, table: str, folder: Folder, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill the job in ``folder``.
+    """A stored table as a stream, its files divided among ``batches``, to backfill the job in ``folder``.
 
     A table that is a folder is read in place, and a later run picks up the files added since. A
     single file can be neither watched nor divided among batches, so its rows are first copied,
@@ -29,4 +32,4 @@ def replay_table(data_dir: str, table: str, folder: Folder, batches: int = 3) ->
             with source.building() as draft:
                 rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(draft.path)
     files = len(source.read_table(SCHEMAS[table]).inputFiles())
-    return watch_folder(spark, source.path, table, max(1, math.ceil(files / batches)))
+    return watch_folder(spark, source.path, table, min(math.ceil(files / batches), _MOST_FILES_PER_BATCH) or 1)

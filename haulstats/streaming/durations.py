@@ -55,9 +55,7 @@ class DurationAlerts(BatchwiseJob):
     before the stream starts. A resumed job keeps them. Only rows received from then on can alert.
     """
 
-    SCHEMA = (
-        "row_id bigint, route string, stop_date string, vehicle_type string, minutes int, predicted_minutes double"
-    )
+    SCHEMA = "row_id bigint, route string, stop_date string, vehicle_type string, minutes int, predicted_minutes double"
     MIN_TRAINING_POINTS = 10
     ALLOWED_RMSES = 2
 

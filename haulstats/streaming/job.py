@@ -17,8 +17,8 @@ _STARTING = threading.Lock()
 class StreamJob(ABC):
     """A job whose tables and ``checkpoint`` lie together in ``folder``.
 
-    Started again on the same folder and sources, it resumes where it stopped. The checkpoint and
-    the tables belong together: remove both or neither.
+    Started again on the same folder and sources, it resumes where it stopped. It refuses to start if
+    its checkpoint is gone, since it could no longer tell new batches from those that it has stored.
     """
 
     def __init__(self, folder: Folder):
@@ -39,8 +39,12 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"1 minute"``, or else only until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpoint = (self.folder / "checkpoint").path
-        writer = self.writer(*streams).option("checkpointLocation", checkpoint).trigger(**trigger)
+        checkpoint, started = self.folder / "checkpoint", self.folder / "_started"
+        if started.exists() and not checkpoint.exists():
+            raise FileNotFoundError(f"{checkpoint} is gone; restore it, or start afresh in a new folder")
+        checkpoint.create()
+        started.create()
+        writer = self.writer(*streams).option("checkpointLocation", checkpoint.path).trigger(**trigger)
         # A query copies the session's settings as it starts, so the session can be left as it was.
         with _STARTING, session_settings(self.folder.spark, self.settings()):
             return writer.start()

@@ -99,6 +99,13 @@ def test_a_running_stream_corrects_a_day_when_an_earlier_stop_arrives_late(spark
         query.stop()
 
 
+def test_a_stream_whose_checkpoint_is_lost_refuses_to_start(spark, empty_dir, tmp_path, output):
+    totals.stream_word_count(spark, empty_dir, output.path)
+    without = shutil.copytree(output.path, str(tmp_path / "copy"), ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        totals.stream_word_count(spark, empty_dir, without)
+
+
 def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, empty_dir):
     before = spark.conf.getAll
     stops.stream_stop_dedup(spark, empty_dir)
