@@ -2,8 +2,8 @@
 
 These losses have no closed form, and gradient methods need dozens of passes over the points. This
 fit usually needs three. In each pass Spark gathers a group's points into cells of similar feature and
-similar residual under the current line; the cells are spaced logarithmically, so their number does
-not grow with the points. A task then finds the best line for the cells' centres.
+similar residual under the current line; the cells are spaced logarithmically, so their number
+hardly grows with the points. A task then finds the best line for the cells' centres.
 
 The loss is convex, so on the centres it is never higher than on the points. The least loss on the
 centres is therefore a lower bound for the true minimum, and a group is done when the exact loss of
@@ -86,6 +86,7 @@ def fit_lines(
 
 
 def _least_squares_start(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's first line, with the scales that size its cells and its ``loss`` and ``bound`` yet to come."""
     # Residuals below this are rounding: a line that leaves no larger ones fits exactly.
     noise = 1e-13 * F.greatest(F.abs("min_y"), F.abs("max_y"), F.abs("intercept"), F.lit(1.0))
     return solve(moments(points, by), Penalty(0.0, 0.0)).select(

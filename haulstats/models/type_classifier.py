@@ -20,7 +20,7 @@ _AXES = ("_stops_step", "_kg_step", "_parcels_step")
 _SCHEMA = "cell string, predicted_type string"
 
 
-def train(route_days: DataFrame, folder: Folder, min_days_per_cell: int = 12) -> None:
+def train(route_days: DataFrame, folder: Folder, min_days_per_cell: int = 3) -> None:
     """Save the model: each well-filled cell with its commonest type. Ties go to the first by name."""
     finest = _on_grid(route_days).groupBy(*_AXES, "vehicle_type").count()
     around = F.array(*_enclosing_cells(), F.lit(_EVERYWHERE))

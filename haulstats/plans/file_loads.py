@@ -17,7 +17,7 @@ from haulstats.plans.ingest import STOP_SCHEMA
 from haulstats.sources.tables import read_table
 from haulstats.sources.text_files import read_numbered_lines
 from haulstats.storage.folders import Folder
-from haulstats.storage.scratch import materialize, output_folder
+from haulstats.storage.scratch import output_folder, temporary_table
 
 LOADED_STOP_SCHEMA = f"file_name string, {STOP_SCHEMA}"
 MANIFEST_SCHEMA = (
@@ -41,15 +41,14 @@ class FileLoads:
         if number:
             accepted = broadcast_if_small(self.manifest().where("accepted").select("file_name"), "loaded-files")
             log = join_lookup(log, accepted, ["file_name"], "left_anti")
-        columns = StructType.fromDDL(LOADED_STOP_SCHEMA).names
-        records = materialize(route_reading(log, optional=["parcels"]).select(*columns, "status"), "records")
-        verdicts = broadcast_if_small(file_verdicts(records), "verdicts")
-        stops = join_lookup(records.where(is_sound()), verdicts.where("accepted"), ["file_name"], "left_semi")
-
-        with (self.folder / f"load={number:06d}").building() as draft:
-            written = (draft / "stops").write_table(stops.select(*columns))
+        parsed = route_reading(log, optional=["parcels"]).to(StructType.fromDDL(f"{LOADED_STOP_SCHEMA}, status string"))
+        with temporary_table(parsed, "records") as records, (self.folder / f"load={number:06d}").building() as draft:
+            verdicts = file_verdicts(records)
+            sound_files = broadcast_if_small(verdicts.where("accepted").select("file_name"), "sound-files")
+            stops = join_lookup(records.where(is_sound()), sound_files, ["file_name"], "left_semi")
+            written = (draft / "stops").write_table(stops.drop("status"))
             counts = written.groupBy("file_name").agg(F.count("*").alias("n_loaded"))
-            manifest = file_verdicts(records).join(counts, "file_name", "left").fillna({"n_loaded": 0})
+            manifest = verdicts.join(counts, "file_name", "left").fillna({"n_loaded": 0})
             (draft / "manifest").write_table(manifest.withColumn("load", F.lit(number)))
 
     def stops(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """DuckDB SQL fragments that the other ``*_sql`` modules share.
 
 They follow the wording of the formats step by step, with lists and two-pass statistics, and share
-no logic with the Spark jobs that they check.
+no code with the Spark jobs that they check.
 """
 
 WHITE_SPACE = r"\x09-\x0d\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"

@@ -30,7 +30,7 @@ from haulstats.operators.summary import (
 from haulstats.sources.tables import read_table
 from haulstats.storage.folders import Folder
 from haulstats.storage.keyed_table import KeyedTable
-from haulstats.storage.scratch import materialize, output_folder
+from haulstats.storage.scratch import output_folder, temporary_table
 
 UNKNOWN_MONTH = "unknown"
 
@@ -97,9 +97,9 @@ def summary_upsert(spark: SparkSession, data_dir: str, output_dir: str | None =
     current = CurrentSummary(output_folder(spark, output_dir, "current-summary"))
     current.merge(as_versions(read_table(spark, data_dir, "route_summary"), FROM_SUMMARY, "row_id"), _BASE)
     corrections = parse_csv_lines(read_table(spark, data_dir, "summary_lines"))
-    versions = materialize(as_versions(corrections, FROM_CORRECTION, "line_id"), "corrections")
-    for batch, batch_id in _unapplied_batches(current.table, versions, "source_id", batches):
-        current.merge(batch, batch_id)
+    with temporary_table(as_versions(corrections, FROM_CORRECTION, "line_id"), "corrections") as versions:
+        for batch, batch_id in _unapplied_batches(current.table, versions, "source_id", batches):
+            current.merge(batch, batch_id)
     return current.read()
 
 

@@ -1,4 +1,4 @@
-"""Spark sessions and their settings. The jobs run in any session, not only one started here."""
+"""Spark sessions and their settings. The jobs run in any classic session, not only one started here."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager

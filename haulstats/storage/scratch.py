@@ -1,6 +1,8 @@
 """Working folders in the shared storage that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +35,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.parquet(folder.path)
     return folder.read_table(rows.schema)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize``, for a table that is needed only within the block and is removed at its end."""
+    with scratch_folder(rows.sparkSession, label).staging() as staging:
+        yield (staging / label).write_table(rows)

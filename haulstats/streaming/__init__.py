@@ -4,8 +4,8 @@ Each job is a class that runs on any streaming DataFrame of the right schema. Be
 of ``(spark, data_dir)`` replays a stored table through the job and returns the final result.
 
 Stops can come weeks late and must still count, so no job uses a watermark. Small state lives in
-Spark's state store. State that grows with the data lives in the result table itself, of which a
-batch rewrites only the part that it touches.
+Spark's state store. Totals that grow with the data live in the result table itself, into which each
+batch is merged.
 
 Each ``*_sql`` module states the final results of the module beside it in DuckDB SQL, which the tests
 use as an independent check.

@@ -86,6 +86,13 @@ def test_outliers_ties_and_exact_fits_converge(spark, loss, plain_loss, toleranc
     check_lines(fit_lines(point_frame(spark, groups), loss, tolerance, min_points=30), groups, plain_loss, tolerance)
 
 
+def test_millions_of_points_in_one_group_give_the_line_that_made_them(spark):
+    points = spark.range(3_000_000).selectExpr("'van' AS vehicle_type", "1000 * rand(1) AS feature", "rand(2) AS luck")
+    points = points.selectExpr("*", "60 + feature * luck AS label")
+    (line,) = fit_lines(points, quantile_loss(0.9), tolerance=1e-4).collect()
+    assert (line["slope"], line["intercept"]) == pytest.approx((0.9, 60), rel=0.02)
+
+
 def test_an_unproven_fit_is_an_error_and_not_a_result(spark):
     with pytest.raises(RuntimeError, match="after 1 passes"):
         fit_lines(point_frame(spark, hard_groups()), quantile_loss(0.9), 1e-3, max_passes=1)

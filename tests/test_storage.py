@@ -8,8 +8,9 @@ from haulstats.plans import fits, log_audits, routes, summaries, weight_reports
 from haulstats.plans.ingest import record_validity
 from haulstats.session import session_settings
 from haulstats.sources.exports import read_report, write_report
+from haulstats.storage.folders import Folder
 from haulstats.storage.keyed_table import KeyedTable
-from haulstats.storage.scratch import materialize, scratch_folder
+from haulstats.storage.scratch import materialize, scratch_folder, temporary_table
 from tests.awkward_tables import BOM
 from tests.support import NOON, frame, log_rows, record, stopped_at, tuples, write_tables
 
@@ -74,6 +75,12 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
     assert files and all(str(tmp_path) in file for file in files)
 
 
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with temporary_table(spark.range(3), "rows") as rows:
+        assert tuples(rows) == [(0,), (1,), (2,)]
+    assert not Folder(spark, rows.inputFiles()[0]).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

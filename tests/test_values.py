@@ -1,3 +1,6 @@
+import csv
+import io
+import random
 from datetime import UTC, date, datetime
 
 import numpy as np
@@ -78,6 +81,16 @@ def test_csv_cells_are_unquoted_but_not_trimmed(spark):
     assert evaluate(spark, lambda line: F.transform(split_cells(line), cell_value), expected) == expected
 
 
+def test_csv_cells_are_read_as_pythons_writer_meant_them(spark):
+    maker, expected = random.Random(0), {}
+    for _ in range(3000):
+        cells = ["".join(maker.choices('a ,""\\\n', k=maker.randrange(5))) for _ in range(maker.randint(1, 5))]
+        line = io.StringIO()
+        csv.writer(line, quoting=maker.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(cells)
+        expected[line.getvalue().removesuffix("\r\n")] = [cell or None for cell in cells]
+    assert evaluate(spark, lambda line: F.transform(split_cells(line), cell_value), expected) == expected
+
+
 def test_an_open_quoted_cell_is_told_from_a_stray_quote(spark):
     expected = {'a,"b': True, '"a,""b': True, 'a,"b"': False, 'a,5" pipe': False, "a,b": False, '""': False}
     assert evaluate(spark, ends_inside_quotes, expected) == expected
