@@ -30,7 +30,7 @@ from haulstats.operators.summary import (
 from haulstats.sources.tables import read_table
 from haulstats.storage.folders import Folder
 from haulstats.storage.keyed_table import KeyedTable
-from haulstats.storage.scratch import output_folder, temporary_table
+from haulstats.storage.scratch import materialize, output_folder, temporary_table
 
 UNKNOWN_MONTH = "unknown"
 
@@ -122,10 +122,12 @@ def history_compaction(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_folder(spark, output_dir, "history")
     history = read_table(spark, data_dir, "stop_history")
     month = F.coalesce(month_of(F.col("stop_date")), F.lit(UNKNOWN_MONTH)).alias("month")
+    read = history.groupBy("stop_date").count().groupBy(month).agg(F.sum("count").alias("rows_read"))
+    # Counted now, because the output folder may be the input table itself.
+    read = materialize(read, "rows-read")
     compacted = history.dropDuplicates(["stop_id"]).select("*", month)
     folder.replace_partitions(compacted, "month")
 
-    read = history.groupBy("stop_date").count().groupBy(month).agg(F.sum("count").alias("rows_read"))
     written = (
         folder.read_table(compacted.schema)
         .groupBy("month")

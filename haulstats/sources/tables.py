@@ -23,6 +23,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def column_names(name: str) -> list[str]:
+    """The columns of the table ``name``."""
+    return [column.split()[0] for column in SCHEMAS[name].split(",")]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table. Its schema is declared, so opening it starts no Spark job."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One input table, without any further columns that its folders are divided by.
+
+    Its schema is declared, so opening it starts no Spark job.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).select(*column_names(name))

@@ -127,6 +127,8 @@ class Folder:
         Other partitions stay. Replaced ones are not deleted: they are kept under ``_replaced``,
         which readers of the table do not see.
         """
+        if not all(name.startswith(f"{column}=") for name in self.names()):
+            raise FileExistsError(f"{self} holds data that is not divided by {column}")
         self.create()
         replaced = self / "_replaced" / uuid.uuid4().hex
         with self.staging() as staging:

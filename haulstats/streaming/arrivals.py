@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulstats.sources.tables import SCHEMAS, read_table, table_path
+from haulstats.sources.tables import SCHEMAS, column_names, read_table, table_path
 from haulstats.storage.folders import Folder
 
 # A stop loses at most the work on this many files, however large the table.
@@ -13,7 +13,8 @@ _MOST_FILES_PER_BATCH = 10_000
 
 def watch_folder(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in ``path``, as a stream with the declared schema of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path).select(*column_names(table))
 
 
 def replay_table(data_dir: str, table: str, folder: Folder, batches: int = 3) -> DataFrame:

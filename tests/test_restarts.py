@@ -155,6 +155,19 @@ def test_a_compaction_replaces_its_months_and_keeps_the_others(spark, tmp_path,
     assert tuples(spark.read.parquet(output.path).select("stop_id")) == [(5,), (6,)]
 
 
+def test_a_compaction_refuses_a_folder_that_is_not_divided_by_month(spark, tmp_path):
+    data_dir = write_tables(tmp_path, files=2)
+    with pytest.raises(FileExistsError, match="not divided by month"):
+        upkeep.history_compaction(spark, data_dir, f"{data_dir}/stop_history.parquet")
+
+
+def test_compacting_the_compacted_table_removes_nothing(spark, awkward_dir, output):
+    table = (output / "stop_history.parquet").path
+    written = tuples(upkeep.history_compaction(spark, awkward_dir, table).select("month", "rows_written"))
+    again = upkeep.history_compaction(spark, output.path, table)
+    assert tuples(again.select("month", "rows_read", "rows_written")) == [(month, n, n) for month, n in written]
+
+
 def test_a_file_is_loaded_once_and_a_refused_one_can_be_sent_again(spark, output):
     good = log_rows([record(), record(route=None)], "good.txt")
     log = frame(spark, "stop_log", good + log_rows([record(), record(weight="x")], "bad.txt", 3))
