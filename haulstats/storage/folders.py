@@ -125,7 +125,8 @@ class Folder:
         """Store ``rows`` in one folder per value of ``column``, in place of those folders' earlier contents.
 
         Other partitions stay. Replaced ones are not deleted: they are kept under ``_replaced``,
-        which readers of the table do not see.
+        which readers of the table do not see. A swap takes two renames, and a stop between them leaves
+        that one partition only there.
         """
         if not all(name.startswith(f"{column}=") for name in self.names()):
             raise FileExistsError(f"{self} holds data that is not divided by {column}")
