@@ -48,6 +48,10 @@ class Folder:
     def parent(self) -> Folder:
         return self._relative(self._file_system.makeQualified(self._location).getParent().toString())
 
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._location).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -152,9 +156,13 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Write a small text file into this folder."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file into this folder."""
         stream = self._file_system.create((self / name)._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
