@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_INCOMING = "_incoming"
+
 
 class Folder:
     """A path together with the session whose Hadoop settings resolve it."""
@@ -88,6 +90,10 @@ class Folder:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not rename {self} to {target}")
 
+    def remove(self) -> None:
+        """Delete this folder and all in it. Only for a folder that the same run has made."""
+        self._file_system.delete(self._location, True)
+
     def require_absent(self) -> Folder:
         if self.exists():
             raise FileExistsError(f"{self} already exists")
@@ -100,7 +106,7 @@ class Folder:
         try:
             yield staging
         finally:
-            staging._file_system.delete(staging._location, True)
+            staging.remove()
 
     @contextmanager
     def building(self) -> Iterator[Folder]:
@@ -128,21 +134,30 @@ class Folder:
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Store ``rows`` in one folder per value of ``column``, in place of those folders' earlier contents.
 
-        Other partitions stay. Replaced ones are not deleted: they are kept under ``_replaced``,
-        which readers of the table do not see. A swap takes two renames, and a stop between them leaves
-        that one partition only there.
+        Other partitions stay. Replaced ones are not deleted: they are kept under ``_replaced``, which
+        readers of the table do not see. The new ones first appear together under ``_incoming``, and from
+        then on ``finish_replacing`` can complete a swap that was stopped. Each task writes its own rows,
+        so ``column`` should have few values.
         """
         if not all(name.startswith(f"{column}=") for name in self.names()):
             raise FileExistsError(f"{self} holds data that is not divided by {column}")
-        self.create()
-        replaced = self / "_replaced" / uuid.uuid4().hex
-        with self.staging() as staging:
-            draft = staging / "draft"
-            draft.write_table(rows, partition_by=[column])
-            for partition in draft.names():
-                if (self / partition).exists():
-                    (self / partition).rename(replaced / partition)
-                (draft / partition).rename(self / partition)
+        with (self / _INCOMING).building() as draft:
+            rows.write.partitionBy(column).parquet(draft.path)
+        self.finish_replacing()
+
+    def is_half_replaced(self) -> bool:
+        """Whether ``replace_partitions`` is under way here, or was stopped, so that a partition may be missing."""
+        return self._file_system.isDirectory(self._location) and (self / _INCOMING).exists()
+
+    def finish_replacing(self) -> None:
+        if not self.is_half_replaced():
+            return
+        incoming, replaced = self / _INCOMING, self / "_replaced" / uuid.uuid4().hex
+        for partition in incoming.names():
+            if (self / partition).exists():
+                (self / partition).rename(replaced / partition)
+            (incoming / partition).rename(self / partition)
+        incoming.rename(replaced / "_finished")
 
     def read_table(self, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path)

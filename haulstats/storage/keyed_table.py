@@ -1,7 +1,11 @@
 """A Parquet table with one row per key, into which batches of changes are merged."""
 
+from __future__ import annotations
+
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import astuple, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,24 +13,47 @@ from pyspark.sql.types import StructType
 
 from haulstats.storage.folders import Folder
 
+KEEP_VERSIONS_SETTING = "spark.haulstats.keepVersions"
+
 # For each bucket, the folders that make it up, oldest first, with their sizes in bytes.
 Index = dict[str, dict[str, int]]
 
 _INDEX_FILE = "_buckets.json"
+_BATCHES_FILE = "_batches.json"
 _BUCKETS = 32
-_MOST_WAITING_CHANGES = 32
+_SIZE_RATIO = 2
+
+
+@dataclass(frozen=True)
+class BatchIds:
+    """A set of batch ids, in which a stream's 0, 1, 2 and so on take up just one number."""
+
+    counted: int = 0
+    others: Sequence[str] = ()
+
+    def __contains__(self, batch_id: str) -> bool:
+        is_number = batch_id.isdecimal() and batch_id == str(int(batch_id))
+        return is_number and int(batch_id) < self.counted or batch_id in self.others
+
+    def plus(self, batch_id: str) -> BatchIds:
+        if batch_id == str(self.counted):
+            return BatchIds(self.counted + 1, self.others)
+        return BatchIds(self.counted, [*self.others, batch_id])
 
 
 class KeyedTable:
     """Rows are divided into a fixed number of buckets, and a merge writes only to those it touches.
 
-    Each merge adds one folder ``<sequence>-<batch id>`` holding what it wrote and an index of where
-    every bucket now lies. That folder appears in a single rename, so readers always see a whole
-    table, and its name records that the batch was applied. One writer at a time.
+    Each merge adds one folder ``<sequence>-<batch id>`` holding what it wrote, an index of where every
+    bucket now lies, and the ids of all batches so far. That folder appears in a single rename, so readers
+    always see a whole table. One writer at a time.
+
+    Changes are appended to a bucket and applied on reading. An older part is rewritten only when the
+    parts after it have grown to half its size. So a merge costs, on average, its own size times a
+    logarithm, however large the table, and a bucket has only a logarithmic number of parts.
 
-    A touched bucket is normally rewritten. One larger than ``rewrite_bytes`` is not rewritten for
-    every small batch: changes wait beside it, and are applied on reading, until they amount to a
-    quarter of it.
+    If ``spark.haulstats.keepVersions`` is set, a writer removes the folders that it made itself once none of
+    that many latest versions needs them. Those of earlier runs are left to ``superseded_paths``.
 
     ``combine`` reduces rows of ``schema`` to one per key, and must not depend on their order.
     ``cluster_by`` must follow from the key and should keep together the rows that change together,
@@ -34,26 +61,22 @@ class KeyedTable:
     """
 
     def __init__(
-        self,
-        folder: Folder,
-        schema: str,
-        combine: Callable[[DataFrame], DataFrame],
-        cluster_by: Column | None = None,
-        rewrite_bytes: int = 256 * 1024 * 1024,
+        self, folder: Folder, schema: str, combine: Callable[[DataFrame], DataFrame], cluster_by: Column | None = None
     ):
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self._combine = combine
         self._clustered = cluster_by is not None
         self._bucket = F.pmod(F.xxhash64(cluster_by), F.lit(_BUCKETS)) if self._clustered else F.lit(0)
-        self._rewrite_bytes = rewrite_bytes
+        self._keep_versions = int(folder.spark.conf.get(KEEP_VERSIONS_SETTING, "0"))
+        self._own_versions: set[str] = set()
 
-    def applied_batches(self) -> list[str]:
-        """The ids of the merged batches, oldest first."""
-        return [version.partition("-")[2] for version in self.folder.names()]
+    def applied_batches(self) -> BatchIds:
+        """The ids of all batches that were ever merged."""
+        return self._batches(self.folder.names())
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table as of the last finished merge. Later merges do not disturb the result.
+        """The table as of the last finished merge. Later merges do not disturb the result while it is retained.
 
         With ``near``, only the buckets that could hold the keys of those rows are read.
         """
@@ -63,34 +86,40 @@ class KeyedTable:
         changed = [index[bucket] for bucket in wanted if len(index[bucket]) > 1]
         return settled.unionByName(self._combined(self._read(changed))) if changed else settled
 
-    def merge(self, changes: DataFrame, batch_id: str) -> None:
-        """Update and insert ``changes``. A batch id that was merged before changes nothing."""
-        if batch_id in self.applied_batches():
-            return
+    def merge(self, changes: DataFrame, batch_id: str) -> bool:
+        """Update and insert ``changes``, and tell whether that was done. A batch id is merged only once."""
         versions = self.folder.names()
+        batches = self._batches(versions)
+        if batch_id in batches:
+            return False
         sequence = int(versions[-1].partition("-")[0]) + 1 if versions else 0
         version, index = f"{sequence:08d}-{batch_id}", self._index(versions)
-        due = {bucket for bucket, parts in index.items() if self._is_due_for_rewrite(*parts.values())}
-        if not (due and self._clustered):
-            self._write(version, changes, index, due)
-            return
+        due = {bucket: places for bucket, parts in index.items() if (places := _due_for_rewrite(parts))}
         with (self.folder / version).staging() as staging:
-            changes = (staging / "changes").write_table(changes)
-            self._write(version, changes, index, due & self._buckets_of(changes))
+            if due and self._clustered:
+                changes = (staging / "changes").write_table(changes)
+                due = {bucket: due[bucket] for bucket in due.keys() & self._buckets_of(changes)}
+            self._write(version, changes, index, due, batches.plus(batch_id))
+        if self._keep_versions > 0:
+            self._own_versions.add(version)
+            self._remove_own_versions(retained=[*versions, version][-self._keep_versions :])
+        return True
 
     def superseded_paths(self) -> list[str]:
         """Bucket folders that the current table no longer uses, for a retention policy to remove."""
         versions = self.folder.names()
-        current = {place for parts in self._index(versions).values() for place in parts}
+        current = _places(self._index(versions))
         places = (f"{version}/{bucket}" for version in versions for bucket in (self.folder / version).names())
         return [(self.folder / place).path for place in places if place not in current]
 
-    def _is_due_for_rewrite(self, size: int, *waiting: int) -> bool:
-        return size <= max(self._rewrite_bytes, 4 * sum(waiting)) or len(waiting) >= _MOST_WAITING_CHANGES
-
-    def _write(self, version: str, changes: DataFrame, index: Index, rewritten: set[str]) -> None:
-        merged = self._combined(self._read(index[bucket] for bucket in rewritten).unionByName(changes))
-        kept = {bucket: parts for bucket, parts in index.items() if bucket not in rewritten}
+    def _write(
+        self, version: str, changes: DataFrame, index: Index, rewritten: dict[str, list[str]], batches: BatchIds
+    ) -> None:
+        merged = self._combined(self._read(rewritten.values()).unionByName(changes))
+        kept = {
+            bucket: {place: size for place, size in parts.items() if place not in rewritten.get(bucket, ())}
+            for bucket, parts in index.items()
+        }
         with (self.folder / version).building() as draft:
             if self._clustered:
                 draft.write_table(merged.withColumn("bucket", self._bucket), partition_by=["bucket"])
@@ -99,6 +128,13 @@ class KeyedTable:
             for bucket in draft.names():
                 kept.setdefault(bucket, {})[f"{version}/{bucket}"] = (draft / bucket).size_in_bytes()
             draft.write_note(_INDEX_FILE, json.dumps(kept))
+            draft.write_note(_BATCHES_FILE, json.dumps(astuple(batches)))
+
+    def _remove_own_versions(self, retained: list[str]) -> None:
+        needed = {place.partition("/")[0] for version in retained for place in _places(self._index([version]))}
+        for version in self._own_versions - needed - set(retained):
+            (self.folder / version).remove()
+            self._own_versions.remove(version)
 
     def _buckets_of(self, rows: DataFrame) -> set[str]:
         return {f"bucket={number}" for (number,) in rows.select(self._bucket).distinct().collect()}
@@ -109,5 +145,20 @@ class KeyedTable:
     def _index(self, versions: list[str]) -> Index:
         return json.loads((self.folder / versions[-1]).read_note(_INDEX_FILE)) if versions else {}
 
+    def _batches(self, versions: list[str]) -> BatchIds:
+        if versions and (self.folder / versions[-1] / _BATCHES_FILE).exists():
+            return BatchIds(*json.loads((self.folder / versions[-1]).read_note(_BATCHES_FILE)))
+        return reduce(BatchIds.plus, (version.partition("-")[2] for version in versions), BatchIds())
+
     def _read(self, buckets: Iterable[Iterable[str]]) -> DataFrame:
         return self.folder.read_parts([place for parts in buckets for place in parts], self.schema)
+
+
+def _due_for_rewrite(parts: dict[str, int]) -> list[str]:
+    """A bucket's parts from the oldest one on that no longer outweighs those after it."""
+    places, sizes = list(parts), list(parts.values())
+    return next((places[at:] for at, size in enumerate(sizes) if size <= _SIZE_RATIO * sum(sizes[at + 1 :])), [])
+
+
+def _places(index: Index) -> set[str]:
+    return {place for parts in index.values() for place in parts}

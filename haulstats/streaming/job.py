@@ -10,6 +10,8 @@ from haulstats.session import session_settings
 from haulstats.storage.folders import Folder
 from haulstats.storage.keyed_table import KeyedTable
 
+STATE_PARTITIONS_SETTING = "spark.haulstats.statePartitions"
+
 # Jobs that start at the same moment must not take each other's settings for the session's own.
 _STARTING = threading.Lock()
 
@@ -89,17 +91,16 @@ class AggregatingJob(MergingJob):
 
     def settings(self) -> dict[str, str]:
         # Every partition saves a state file in every batch. Tasks aggregate first, so a few are enough.
-        return {"spark.sql.shuffle.partitions": "4"}
+        return {"spark.sql.shuffle.partitions": self.folder.spark.conf.get(STATE_PARTITIONS_SETTING, "4")}
 
     @abstractmethod
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """The running aggregate, in the table's schema."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in self.table.applied_batches():
+        if not self.table.merge(batch, str(batch_id)):
             # The table has this batch, but Spark saves the batch's state only if its rows are computed.
             batch.write.format("noop").mode("append").save()
-        super().apply(batch, batch_id)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return super().writer(self.aggregate(stream)).outputMode("update")

@@ -1,6 +1,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from haulstats.plans.ingest import record_validity
 from haulstats.session import session_settings
 from haulstats.sources.exports import read_report, write_report
 from haulstats.storage.folders import Folder
-from haulstats.storage.keyed_table import KeyedTable
+from haulstats.storage.keyed_table import KEEP_VERSIONS_SETTING, KeyedTable
 from haulstats.storage.scratch import materialize, scratch_folder, temporary_table
 from tests.awkward_tables import BOM
 from tests.support import NOON, frame, log_rows, record, stopped_at, tuples, write_tables
@@ -26,31 +27,52 @@ def counts(output):
     return KeyedTable(output, COUNTS, add_counts, F.col("key"))
 
 
+def rows_in(folder) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder.path).rglob("*.parquet"))
+
+
 def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, counts):
     assert tuples(counts.read()) == []
     counts.merge(frame(spark, COUNTS, [("a", 1), ("b", 1)]), "first")
     earlier = counts.read()
     counts.merge(frame(spark, COUNTS, [("b", 5), ("c", 1)]), "second")
+    counts.merge(frame(spark, COUNTS, [("b", 2)]), "third")
 
-    assert tuples(counts.read()) == [("a", 1), ("b", 6), ("c", 1)]
-    assert tuples(counts.read(near=frame(spark, "key string", [("b",)]))) == [("b", 6)]
+    assert tuples(counts.read()) == [("a", 1), ("b", 8), ("c", 1)]
+    assert tuples(counts.read(near=frame(spark, "key string", [("b",)]))) == [("b", 8)]
     assert tuples(earlier) == [("a", 1), ("b", 1)]
     assert len(set(earlier.inputFiles()) & set(counts.read().inputFiles())) == 1
-    assert tuples(spark.read.parquet(*counts.superseded_paths())) == [("b", 1)]
+    assert tuples(spark.read.parquet(*counts.superseded_paths())) == [("b", 1), ("b", 5)]
 
 
 def test_small_changes_wait_beside_a_large_bucket_until_they_add_up(spark, output):
-    counts = KeyedTable(output, COUNTS, add_counts, rewrite_bytes=0)
+    counts = KeyedTable(output, COUNTS, add_counts)
     counts.merge(spark.range(600).select(F.col("id").cast("string").alias("key"), F.col("id").alias("n")), "large")
     large_files, was_kept = set(counts.read().inputFiles()), []
-    for batch in range(1, 5):
-        counts.merge(frame(spark, COUNTS, [("0", 1)]), str(batch))
-        assert dict(tuples(counts.read())) == {str(n): n or batch for n in range(600)}
+    for batch in range(1, 7):
+        counts.merge(frame(spark, COUNTS, [(str(n), 1000) for n in range(100 * batch - 100, 100 * batch)]), str(batch))
+        assert dict(tuples(counts.read())) == {str(n): n + 1000 * (n < 100 * batch) for n in range(600)}
         assert counts.read().count() == 600
         was_kept.append(large_files <= set(counts.read().inputFiles()))
     assert was_kept[0] and not was_kept[-1]
 
 
+def test_many_small_batches_cost_what_they_change_and_retention_keeps_the_folders_few(spark, output):
+    KeyedTable(output, COUNTS, add_counts).merge(spark.range(50_000).selectExpr("string(id) key", "id n"), "large")
+    KeyedTable(output, COUNTS, add_counts).merge(frame(spark, COUNTS, []), "earlier-run")
+    with session_settings(spark, {KEEP_VERSIONS_SETTING: "2"}):
+        counts = KeyedTable(output, COUNTS, add_counts)
+    written, folders = 0, []
+    for batch in range(50):
+        assert counts.merge(frame(spark, COUNTS, [(f"new {batch}", 1), ("0", 1)]), str(batch))
+        written += rows_in(output / output.names()[-1])
+        folders.append(len(output.names()))
+    assert written < 1000 and max(folders) <= 8
+    assert "00000001-earlier-run" in output.names()
+    assert not any(counts.merge(frame(spark, COUNTS, [("0", 1)]), batch_id) for batch_id in ("3", "49", "large"))
+    assert (counts.read().count(), tuples(counts.read().where("key = '0'"))) == (50_050, [("0", 50)])
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_merge_that_was_stopped_counts_once_when_repeated(spark, counts, published):
     counts.merge(frame(spark, COUNTS, [("a", 1)]), "first")
