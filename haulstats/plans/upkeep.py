@@ -1,11 +1,9 @@
 """Keeping stored tables current without rebuilding them.
 
-The two merging jobs remember the highest line id that they have applied. Run again on the same
-output folder, after a stop or with more input, they take only the lines beyond it, so lines that
-are added later must have higher ids.
+The two merging jobs keep a record of the input rows that they have applied. Run again on the same
+output folder, after a stop or with more input, they take exactly the other rows, whatever their ids.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +26,14 @@ from haulstats.operators.summary import (
     parse_csv_lines,
 )
 from haulstats.sources.tables import read_table
+from haulstats.storage.applied_rows import unapplied_batches
 from haulstats.storage.folders import Folder
 from haulstats.storage.keyed_table import KeyedTable
 from haulstats.storage.scratch import materialize, output_folder, temporary_table
 
 UNKNOWN_MONTH = "unknown"
 
-_BASE = "base"
-_UP_TO_LINE = "lines-to-"
+_HISTORY_BATCH = "stop_history"
 
 
 class CurrentSummary:
@@ -55,7 +53,10 @@ class CurrentSummary:
 
     def merge(self, versions: DataFrame, batch_id: str) -> None:
         """Merge one batch of rows made by ``as_versions``."""
-        (self.folder / "set_aside" / f"batch={batch_id}").write_table_once(versions.where(~has_route_day()))
+        set_aside = self.folder / "set_aside"
+        earlier = set_aside.read_parts(set_aside.names(), self.SCHEMA)
+        keyless = versions.where(~has_route_day()).join(earlier, ["origin", "source_id"], "left_anti")
+        (set_aside / f"batch={batch_id}").write_table_once(keyless)
         self.table.merge(versions.where(has_route_day()), batch_id)
 
     def read(self) -> DataFrame:
@@ -95,21 +96,26 @@ class MergedRouteDays:
 def summary_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
     """Keep one current summary row per route-day by merging the correction files into the stored summary."""
     current = CurrentSummary(output_folder(spark, output_dir, "current-summary"))
-    current.merge(as_versions(read_table(spark, data_dir, "route_summary"), FROM_SUMMARY, "row_id"), _BASE)
+    summary = as_versions(read_table(spark, data_dir, "route_summary"), FROM_SUMMARY, "row_id")
+    for batch, batch_id in unapplied_batches(current.table, "route_summary", summary, "source_id", 1):
+        current.merge(batch, batch_id)
     corrections = parse_csv_lines(read_table(spark, data_dir, "summary_lines"))
     with temporary_table(as_versions(corrections, FROM_CORRECTION, "line_id"), "corrections") as versions:
-        for batch, batch_id in _unapplied_batches(current.table, versions, "source_id", batches):
+        for batch, batch_id in unapplied_batches(current.table, "summary_lines", versions, "source_id", batches):
             current.merge(batch, batch_id)
     return current.read()
 
 
 def route_day_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
-    """Store the history's route-day totals, then add the log's stops to them batch by batch."""
+    """Store the history's route-day totals, then add the log's stops to them batch by batch.
+
+    The history is closed, so only the first run reads it.
+    """
     totals = MergedRouteDays(output_folder(spark, output_dir, "route-days"))
-    if _BASE not in totals.table.applied_batches():
-        totals.merge_history(read_table(spark, data_dir, "stop_history"), _BASE)
+    if _HISTORY_BATCH not in totals.table.applied_batches():
+        totals.merge_history(read_table(spark, data_dir, "stop_history"), _HISTORY_BATCH)
     log = read_table(spark, data_dir, "stop_log")
-    for lines, batch_id in _unapplied_batches(totals.table, log, "line_id", batches):
+    for lines, batch_id in unapplied_batches(totals.table, "stop_log", log, "line_id", batches):
         totals.merge_log(lines, batch_id)
     return totals.read()
 
@@ -117,9 +123,11 @@ def route_day_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
 def history_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the history without its repeated rows, one folder per month, and account for every row.
 
-    A rerun replaces the months that it writes and leaves the others alone.
+    A rerun replaces the months that it writes and leaves the others alone. It first completes the swap of
+    months in which an earlier run was stopped.
     """
     folder = output_folder(spark, output_dir, "history")
+    folder.finish_replacing()
     history = read_table(spark, data_dir, "stop_history")
     month = F.coalesce(month_of(F.col("stop_date")), F.lit(UNKNOWN_MONTH)).alias("month")
     read = history.groupBy("stop_date").count().groupBy(month).agg(F.sum("count").alias("rows_read"))
@@ -139,19 +147,3 @@ def history_compaction(spark: SparkSession, data_dir: str, output_dir: str | Non
         )
     )
     return read.join(written, "month")
-
-
-def _unapplied_batches(
-    table: KeyedTable, rows: DataFrame, id_column: str, batches: int
-) -> Iterator[tuple[DataFrame, str]]:
-    """All rows beyond the table's last applied id, in up to ``batches`` id ranges, each with its batch id."""
-    line_id = F.col(id_column)
-    applied = [int(batch.removeprefix(_UP_TO_LINE)) for batch in table.applied_batches() if batch != _BASE]
-    pending = rows.where(line_id > applied[-1]) if applied else rows
-    first, last = pending.agg(F.min(line_id), F.max(line_id)).first()
-    if first is None:
-        return
-    step = (last - first) // batches + 1
-    for start in range(first, last + 1, step):
-        end = min(start + step - 1, last)
-        yield rows.where(line_id.between(start, end)), f"{_UP_TO_LINE}{end}"

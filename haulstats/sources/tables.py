@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulstats.storage.folders import Folder
+
 SCHEMAS = {
     "stop_log": "line_id bigint, file_name string, received_at timestamp, line string",
     "stop_history": (
@@ -33,4 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Its schema is declared, so opening it starts no Spark job.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)).select(*column_names(name))
+    folder = Folder(spark, table_path(data_dir, name))
+    if name == "stop_history" and folder.is_half_replaced():
+        raise OSError(f"a compaction of {folder} has not finished; run it again to complete the table")
+    return folder.read_table(SCHEMAS[name]).select(*column_names(name))

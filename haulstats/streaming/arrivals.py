@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from haulstats.sources.tables import SCHEMAS, column_names, read_table, table_path
+from haulstats.storage.fingerprints import require_same_input
 from haulstats.storage.folders import Folder
 
 # A stop loses at most the work on this many files, however large the table.
@@ -22,14 +23,14 @@ def replay_table(data_dir: str, table: str, folder: Folder, batches: int = 3) ->
 
     A table that is a folder is read in place, and a later run picks up the files added since. A
     single file can be neither watched nor divided among batches, so its rows are first copied,
-    unchanged, into several files in the job's folder.
+    unchanged, into several files in the job's folder. A later run refuses such a file if it has changed.
     """
     spark = folder.spark
     source = Folder(spark, table_path(data_dir, table))
     if source.is_file():
-        source = folder / "replayed" / table
+        rows, source = read_table(spark, data_dir, table), folder / "replayed" / table
+        require_same_input(folder / "_inputs" / table, rows, f"the single file of {table}")
         if not source.exists():
-            rows = read_table(spark, data_dir, table)
             with source.building() as draft:
                 rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(draft.path)
     files = len(source.read_table(SCHEMAS[table]).inputFiles())
