@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _OPENED = r'"(?:[^"]++|"")*+'
 _QUOTED = f'{_OPENED}"'
+_CELL = f'(?:{_QUOTED}|(?!")[^,]*+)'
 
 
 def split_cells(line: Column) -> Column:
@@ -20,6 +21,11 @@ def cell_value(cell: Column) -> Column:
     return F.when(cell.isin("", '""'), None).when(quoted, inside).otherwise(cell)
 
 
+def is_whole_row(line: Column) -> Column:
+    """Whether every cell of ``line`` that opens with a quote closes at its first undoubled one, and ends there."""
+    return ~line.contains('"') | line.rlike(rf"\A(?:{_CELL},)*+{_CELL}\z")
+
+
 def ends_inside_quotes(line: Column) -> Column:
     """Whether the last cell of ``line`` opens a quote that only a later line can close."""
-    return line.contains('"') & line.rlike(rf'\A(?:(?:{_QUOTED}|(?!")[^,]*+),)*+{_OPENED}\z')
+    return line.contains('"') & line.rlike(rf"\A(?:{_CELL},)*+{_OPENED}\z")

@@ -11,6 +11,9 @@ MISSING_KEY = "missing_key"
 BAD_NUMBER = "bad_number"
 MISSING_LABEL = "missing_label"
 BAD_DURATION = "bad_duration"
+BAD_QUOTE = "bad_quote"
+BAD_DATE = "bad_date"
+REPEAT = "repeat"
 NO_STOPS = "no_stops"
 
 

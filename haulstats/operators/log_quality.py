@@ -13,13 +13,14 @@ from haulstats.storage.scratch import materialize
 _REPEAT_MARK = "=="
 
 
-def file_verdicts(records: DataFrame) -> DataFrame:
-    """Per file, its lines and its records by status. It is ``accepted`` if a strict run would pass."""
+def file_verdicts(records: DataFrame, *totals: Column) -> DataFrame:
+    """Per file, its lines, its records by status and any ``totals``. It is ``accepted`` if a strict run would pass."""
     status = F.col("status")
     verdicts = records.groupBy("file_name").agg(
         F.count_if(F.col("record_no") == 1).alias("n_lines"),
         *(F.count_if(status == name).alias(f"n_{name}") for name in (OK, MISSING_KEY, BAD_FIELD, BAD_NUMBER)),
         F.min(F.when(status.isin(*FATAL_IF_STRICT), F.col("line_id"))).alias("first_bad_line"),
+        *totals,
     )
     return verdicts.withColumn("accepted", F.col("first_bad_line").isNull())
 

@@ -16,13 +16,15 @@ from haulstats.operators.stop_log import route_reading
 from haulstats.plans.ingest import STOP_SCHEMA
 from haulstats.sources.tables import read_table
 from haulstats.sources.text_files import read_numbered_lines
+from haulstats.storage.fingerprints import checksum, refuse_changed
 from haulstats.storage.folders import Folder
 from haulstats.storage.scratch import output_folder, temporary_table
 
 LOADED_STOP_SCHEMA = f"file_name string, {STOP_SCHEMA}"
 MANIFEST_SCHEMA = (
     "file_name string, n_lines bigint, n_ok bigint, n_missing_key bigint, n_bad_field bigint, "
-    "n_bad_number bigint, first_bad_line bigint, accepted boolean, n_loaded bigint, load int"
+    "n_bad_number bigint, first_bad_line bigint, accepted boolean, n_loaded bigint, "
+    "load int, checksum decimal(38,0), received_at timestamp"
 )
 
 
@@ -35,28 +37,43 @@ class FileLoads:
     def load(self, log: DataFrame) -> None:
         """Load each file of ``log`` on which a strict run would pass, and refuse the others.
 
-        A file name that was accepted before is skipped. One that was refused is tried again.
+        A file that was refused before is tried again. One that was accepted is skipped, and fails the run, by
+        name, if its lines are no longer the same. Files that grow are a case for ``import_files``.
         """
-        number = len(self.folder.names())
+        number, log = len(self.folder.names()), log.withColumn("line_hash", F.xxhash64("line"))
         if number:
-            accepted = broadcast_if_small(self.manifest().where("accepted").select("file_name"), "loaded-files")
-            log = join_lookup(log, accepted, ["file_name"], "left_anti")
-        parsed = route_reading(log, optional=["parcels"]).to(StructType.fromDDL(f"{LOADED_STOP_SCHEMA}, status string"))
+            log = self._without_loaded_files(log)
+        stop_columns = StructType.fromDDL(LOADED_STOP_SCHEMA).names
+        parsed = route_reading(log, optional=["parcels"]).select(*stop_columns, "status", "line_hash", "received_at")
         with temporary_table(parsed, "records") as records, (self.folder / f"load={number:06d}").building() as draft:
-            verdicts = file_verdicts(records)
-            sound_files = broadcast_if_small(verdicts.where("accepted").select("file_name"), "sound-files")
+            lines_checksum = checksum(F.when(F.col("record_no") == 1, F.col("line_hash"))).alias("checksum")
+            verdicts = file_verdicts(records, lines_checksum, F.max("received_at").alias("received_at"))
+            n_loaded = F.when(F.col("accepted"), F.col("n_ok")).otherwise(0)
+            manifest = (draft / "manifest").write_table(
+                verdicts.withColumns({"n_loaded": n_loaded, "load": F.lit(number)})
+            )
+            sound_files = broadcast_if_small(manifest.where("accepted").select("file_name"), "sound-files")
             stops = join_lookup(records.where(is_sound()), sound_files, ["file_name"], "left_semi")
-            written = (draft / "stops").write_table(stops.drop("status"))
-            counts = written.groupBy("file_name").agg(F.count("*").alias("n_loaded"))
-            manifest = verdicts.join(counts, "file_name", "left").fillna({"n_loaded": 0})
-            (draft / "manifest").write_table(manifest.withColumn("load", F.lit(number)))
+            (draft / "stops").write_table(stops.select(stop_columns))
 
     def stops(self) -> DataFrame:
         return self._read("stops", LOADED_STOP_SCHEMA)
 
     def manifest(self) -> DataFrame:
         """The last verdict on every file that was ever tried."""
-        return last_per_key(self._read("manifest", MANIFEST_SCHEMA), ["file_name"], "load").drop("load")
+        verdicts = last_per_key(self._read("manifest", MANIFEST_SCHEMA), ["file_name"], "load")
+        return verdicts.drop("load", "checksum", "received_at")
+
+    def loaded_files(self) -> DataFrame:
+        """The accepted files, each with the ``checksum`` of its lines and the time when the last was received."""
+        return self._read("manifest", MANIFEST_SCHEMA).where("accepted").select("file_name", "checksum", "received_at")
+
+    def _without_loaded_files(self, log: DataFrame) -> DataFrame:
+        loaded = broadcast_if_small(self.loaded_files().drop("received_at"), "loaded-files")
+        present = log.groupBy("file_name").agg(checksum(F.col("line_hash")).alias("present"))
+        altered = present.join(loaded, "file_name").where("present != checksum")
+        refuse_changed(altered.select("file_name"), "files that were loaded")
+        return join_lookup(log, loaded, ["file_name"], "left_anti")
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.folder.read_parts([f"{load}/{table}" for load in self.folder.names()], schema)
@@ -70,7 +87,11 @@ def log_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def load_whole_files(spark: SparkSession, log_path: str, output_dir: str) -> DataFrame:
-    """Load the stop log text files that are new and sound, and return the manifest."""
+    """Load the stop log text files that are new and sound, and return the manifest.
+
+    A stop's ``line_id`` is the place of its line in its file, which is the same in every run.
+    """
     loads = FileLoads(Folder(spark, output_dir))
-    loads.load(read_numbered_lines(spark, log_path))
+    lines = read_numbered_lines(spark, log_path, known_files=loads.loaded_files().drop("checksum"))
+    loads.load(lines.withColumn("line_id", F.col("line_no")))
     return loads.manifest()

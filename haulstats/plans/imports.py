@@ -1,28 +1,54 @@
 """Turning raw files into the input tables, so that every job can run on them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from haulstats.functions.status import is_sound
+from haulstats.operators.csv_rows import MAX_ROW_LINES, number_rows
+from haulstats.operators.summary import CSV_HEADERS
 from haulstats.sources.summary_files import read_summary_csv
-from haulstats.sources.tables import SCHEMAS, table_path
+from haulstats.sources.tables import read_table, table_path
 from haulstats.sources.text_files import read_numbered_lines
 from haulstats.storage.folders import Folder
+from haulstats.storage.line_table import LineTable
 
-_READERS = {
-    "stop_log": read_numbered_lines,
-    "route_summary": read_summary_csv,
-    "summary_lines": read_numbered_lines,
-    "text_lines": read_numbered_lines,
-    "number_lines": read_numbered_lines,
-}
+LINE_TABLES = ("stop_log", "summary_lines", "text_lines", "number_lines")
+
+_QUARANTINE = "_quarantine/rows"
+
+
+def scan_text_files(spark: SparkSession, text_path: str) -> DataFrame:
+    """Every line of a text file, or a folder of them, with its file and its place there."""
+    return read_numbered_lines(spark, text_path).select("file_name", "line_no", "line")
 
 
 def import_files(spark: SparkSession, source_path: str, table: str, data_dir: str) -> DataFrame:
-    """Store raw text or CSV files as one of the input tables.
+    """Store raw text or CSV files as one of the input tables, or add what is new in them to a table of lines.
+
+    Lines of new and grown files are appended under higher ids, and no stored line is ever renumbered. A file
+    whose imported lines have changed is refused. The route summary is imported once; later files are
+    corrections, and belong in ``summary_lines``.
+    """
+    if table in LINE_TABLES:
+        LineTable(Folder(spark, table_path(data_dir, table))).add_files(source_path)
+    elif table == "route_summary":
+        import_summary_files(spark, source_path, data_dir)
+    else:
+        raise ValueError(f"cannot import {table!r}; choose one of route_summary, {', '.join(LINE_TABLES)}")
+    return read_table(spark, data_dir, table)
+
+
+def import_summary_files(
+    spark: SparkSession, summary_path: str, data_dir: str, strict: bool = False, max_row_lines: int = MAX_ROW_LINES
+) -> DataFrame:
+    """Store summary CSV files as the ``route_summary`` table, and their broken rows in its quarantine.
 
-    The table must not exist yet. Its ids number the lines by file path and then place in the file.
+    Returns the rows of both, with their file and ``row_no``. The quarantine is the Parquet table
+    ``_quarantine/rows`` inside the table's folder. With ``strict``, a broken row fails the job and nothing is written.
     """
-    if table not in _READERS:
-        raise ValueError(f"cannot import {table!r}; choose one of {', '.join(_READERS)}")
-    folder = Folder(spark, table_path(data_dir, table)).require_absent()
-    return folder.write_table(_READERS[table](spark, source_path).to(StructType.fromDDL(SCHEMAS[table])))
+    folder = Folder(spark, table_path(data_dir, "route_summary"))
+    with folder.building() as draft:
+        rows = number_rows(read_summary_csv(spark, summary_path, strict=strict, max_row_lines=max_row_lines))
+        sound = draft.write_table(rows.where(is_sound()).drop("broken_line"))
+        broken = (draft / _QUARANTINE).write_table(rows.where(~is_sound()).drop(*CSV_HEADERS))
+    quarantine = (folder / _QUARANTINE).read_table(broken.schema)
+    return folder.read_table(sound.schema).unionByName(quarantine, allowMissingColumns=True)

@@ -1,7 +1,8 @@
 """One restartable run from the raw log and summary to all stored outputs.
 
 Every output appears in one rename, so those that exist are finished. A restart into the same
-folder keeps them and builds only the rest; the ``manifest`` comes last. New inputs need a new folder.
+folder keeps them and builds only the rest; the ``manifest`` comes last. Other inputs are refused: they need
+a new folder.
 """
 
 from functools import reduce
@@ -9,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulstats.functions.keys import ROUTE_DAY
 from haulstats.models.elastic_net import fit
 from haulstats.models.points import DURATION, training_points
 from haulstats.operators.route_days import in_log_order, roll_up
@@ -17,10 +19,11 @@ from haulstats.operators.summary import rekeyed
 from haulstats.operators.weights import weight_statistics
 from haulstats.plans.ingest import QUARANTINE_SCHEMA, STOP_SCHEMA
 from haulstats.sources.exports import read_csv, write_csv
-from haulstats.sources.summary_files import read_summary_csv
+from haulstats.sources.summary_files import broken_rows, read_summary_csv, sound_rows
 from haulstats.sources.tables import read_table
 from haulstats.sources.text_files import read_numbered_lines
 from haulstats.storage.checked_table import CheckedTable
+from haulstats.storage.fingerprints import require_same_input
 from haulstats.storage.folders import Folder
 from haulstats.storage.scratch import output_folder
 
@@ -31,6 +34,8 @@ class RecordsLostError(RuntimeError):
 
 def refresh(log: DataFrame, summary: DataFrame, folder: Folder) -> DataFrame:
     """Build whichever outputs ``folder`` still lacks, and return the manifest of their row counts."""
+    require_same_input(folder / "_inputs" / "log", log, "the stop log")
+    require_same_input(folder / "_inputs" / "summary", summary, "the route summary")
     records = CheckedTable(folder / "stops", STOP_SCHEMA, folder / "rejects", QUARANTINE_SCHEMA)
     records.append(route_reading(log, optional=["parcels"]))
     outputs = {"stops": records.accepted(), "rejects": records.quarantine()}
@@ -55,9 +60,14 @@ def refresh(log: DataFrame, summary: DataFrame, folder: Folder) -> DataFrame:
 
 
 def refresh_from_files(spark: SparkSession, log_path: str, summary_path: str, output_dir: str) -> DataFrame:
-    """Store stops, statistics, duration models and the export from log text files and a summary CSV file."""
-    log, summary = read_numbered_lines(spark, log_path), read_summary_csv(spark, summary_path, required=["total_time"])
-    return refresh(log, summary, Folder(spark, output_dir))
+    """Store stops, statistics, duration models and the export from log text files and a summary CSV file.
+
+    Rows that are not sound CSV go to ``broken_summary_rows``.
+    """
+    folder, summary = Folder(spark, output_dir), read_summary_csv(spark, summary_path, [*ROUTE_DAY, "total_time"])
+    require_same_input(folder / "_inputs" / "summary_file", summary, summary_path)
+    (folder / "broken_summary_rows").write_table_once(broken_rows(summary))
+    return refresh(read_numbered_lines(spark, log_path), sound_rows(summary), folder)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstats.functions.keys import has_route_day
+from haulstats.functions.keys import ROUTE_DAY, has_route_day
 from haulstats.functions.status import is_sound
 from haulstats.operators.costs import rank_routes_by_cost
-from haulstats.operators.summary import key_conflicts, parse_csv_lines, rekeyed, typed_labels
+from haulstats.operators.summary import CSV_HEADERS, key_conflicts, parse_csv_lines, rekeyed, typed_labels
 from haulstats.sources.exports import read_csv, write_csv
-from haulstats.sources.summary_files import read_summary_csv, read_summary_folder
+from haulstats.sources.summary_files import broken_rows, read_summary_csv, sound_rows
 from haulstats.sources.tables import read_table
 from haulstats.storage.folders import Folder
 from haulstats.storage.scratch import output_folder
@@ -20,8 +20,9 @@ def summary_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_summary_files(spark: SparkSession, summary_path: str) -> DataFrame:
-    """A folder of summary CSV files as one table, each file read by its own header."""
-    return read_summary_folder(spark, summary_path).drop("received_at")
+    """A folder of summary CSV files as one table, each file read by its own header, with broken rows marked."""
+    rows = read_summary_csv(spark, summary_path, required=())
+    return rows.select(F.col("row_id").alias("line_id"), "file_name", *CSV_HEADERS, "broken_line")
 
 
 def summary_labels(
@@ -45,23 +46,27 @@ def summary_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_conflicts(read_table(spark, data_dir, "route_summary"))
 
 
-def export_summary(summary: DataFrame, folder: Folder) -> DataFrame:
+def export_summary(summary: DataFrame, folder: Folder, broken: DataFrame | None = None) -> DataFrame:
     """Write weight, cost and route-day id as CSV files without header, and return what they hold.
 
-    Rows without a route or a date go to the Parquet table ``_set_aside/rows`` inside ``folder``, which
-    readers of the CSV files do not see. Fails, changing nothing, if ``folder`` exists.
+    Rows without a route or a date go to the Parquet table ``_set_aside/rows`` inside ``folder``, and
+    ``broken`` ones to ``_set_aside/broken_rows``, where readers of the CSV files do not see them. Fails,
+    changing nothing, if ``folder`` exists.
     """
     rows = rekeyed(summary)
     with folder.building() as draft:
         write_csv(rows, draft)
         (draft / "_set_aside" / "rows").write_table(summary.where(~has_route_day()))
+        if broken is not None:
+            (draft / "_set_aside" / "broken_rows").write_table(broken)
     return read_csv(folder, rows.schema)
 
 
-def export_summary_file(spark: SparkSession, summary_path: str, output_dir: str) -> DataFrame:
+def export_summary_file(spark: SparkSession, summary_path: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Re-key a summary CSV file by route-day id and export its weight and cost as CSV."""
     folder = Folder(spark, output_dir).require_absent()
-    return export_summary(read_summary_csv(spark, summary_path, required=["total_weight", "total_cost"]), folder)
+    summary = read_summary_csv(spark, summary_path, [*ROUTE_DAY, "total_weight", "total_cost"], strict)
+    return export_summary(sound_rows(summary), folder, broken_rows(summary))
 
 
 def summary_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

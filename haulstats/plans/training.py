@@ -8,6 +8,9 @@ A run parses the log once and leaves these tables in its output folder:
 ``quarantine``             the other records, with their reasons
 ``points``                 the summary rows that train, each with its route-day's feature
 ``rejected_summary_rows``  the other summary rows, with their reasons
+``broken_summary_rows``    if the summary came as a file, its rows that are not sound CSV
+
+Every job takes the elastic net's ``penalty``, from 0 up, and its ``mixing``, from 0 (ridge) to 1 (lasso).
 """
 
 from collections.abc import Sequence
@@ -15,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulstats.functions.keys import ROUTE_DAY
 from haulstats.models.elastic_net import BY_TYPE, STANDARD_PENALTY, Penalty, fit, residuals
 from haulstats.models.points import (
     COST,
@@ -31,7 +35,7 @@ from haulstats.operators.route_days import TYPED_ROUTE_DAY, combine_loads, in_lo
 from haulstats.operators.stop_log import rejects_apart, route_reading
 from haulstats.operators.summary import LABELS
 from haulstats.plans.ingest import QUARANTINE_SCHEMA
-from haulstats.sources.summary_files import read_summary_csv
+from haulstats.sources.summary_files import broken_rows, read_summary_csv, sound_rows
 from haulstats.sources.tables import SCHEMAS, read_table
 from haulstats.sources.text_files import read_numbered_lines
 from haulstats.storage.checked_table import CheckedTable
@@ -59,6 +63,8 @@ def train(
     With ``strict``, a malformed record, an unreadable measure or a bad duration fails the job and
     nothing is written. Incomplete records and rows are set aside in either mode.
     """
+    if not (penalty.strength >= 0 and 0 <= penalty.mixing <= 1):
+        raise ValueError(f"the penalty must not be negative, and its mixing must lie from 0 to 1: {penalty}")
     with folder.building() as run:
         records = in_log_order(route_reading(log, [*TYPED_ROUTE_DAY, target.measure], strict=strict))
         records = records.withColumn("feature", F.col(target.measure).cast("double"))
@@ -86,46 +92,80 @@ def train_from_files(
     target: str = DURATION.name,
     whole_fleet: bool = False,
     strict: bool = False,
+    penalty: float = STANDARD_PENALTY.strength,
+    mixing: float = STANDARD_PENALTY.mixing,
 ) -> DataFrame:
     """Train duration, total_weight or cost models from stop log text files and a summary CSV file."""
     targets = {known.name: known for known in TARGETS}
     if target not in targets:
         raise ValueError(f"unknown target {target!r}; choose one of {', '.join(targets)}")
-    folder = Folder(spark, output_dir).require_absent()
-    label_cell, _ = LABELS[targets[target].label]
-    summary = read_summary_csv(spark, summary_path, required=[label_cell])
-    by = WHOLE_FLEET if whole_fleet else BY_TYPE
-    return train(read_numbered_lines(spark, log_path), summary, targets[target], folder, by, strict=strict)
+    chosen, by = targets[target], WHOLE_FLEET if whole_fleet else BY_TYPE
+    label_cell, _ = LABELS[chosen.label]
+    folder = Folder(spark, output_dir)
+    with folder.building() as run:
+        summary = read_summary_csv(spark, summary_path, [*ROUTE_DAY, label_cell], strict)
+        log = read_numbered_lines(spark, log_path)
+        models = train(log, sound_rows(summary), chosen, run, by, Penalty(penalty, mixing), strict)
+        (run / "broken_summary_rows").write_table(broken_rows(summary))
+    return (folder / "models").read_table(models.schema)
 
 
 def duration_by_weight(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    penalty: float = STANDARD_PENALTY.strength,
+    mixing: float = STANDARD_PENALTY.mixing,
 ) -> DataFrame:
     """Per vehicle type, a route-day's duration in minutes as a line in its summed weight."""
-    return _train_on_tables(spark, data_dir, output_dir, DURATION, BY_TYPE, strict)
+    return _train_on_tables(spark, data_dir, output_dir, DURATION, BY_TYPE, Penalty(penalty, mixing), strict)
 
 
 def total_weight_by_weight(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    penalty: float = STANDARD_PENALTY.strength,
+    mixing: float = STANDARD_PENALTY.mixing,
 ) -> DataFrame:
     """Per vehicle type, a route-day's reported weight as a line in the summed weight of its stops."""
-    return _train_on_tables(spark, data_dir, output_dir, TOTAL_WEIGHT, BY_TYPE, strict)
+    return _train_on_tables(spark, data_dir, output_dir, TOTAL_WEIGHT, BY_TYPE, Penalty(penalty, mixing), strict)
 
 
 def cost_by_parcels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    penalty: float = STANDARD_PENALTY.strength,
+    mixing: float = STANDARD_PENALTY.mixing,
 ) -> DataFrame:
     """Per vehicle type, a route-day's cost as a line in its number of parcels."""
-    return _train_on_tables(spark, data_dir, output_dir, COST, BY_TYPE, strict)
+    return _train_on_tables(spark, data_dir, output_dir, COST, BY_TYPE, Penalty(penalty, mixing), strict)
 
 
-def fit_global(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
+def fit_global(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    penalty: float = STANDARD_PENALTY.strength,
+    mixing: float = STANDARD_PENALTY.mixing,
+) -> DataFrame:
     """One line of duration in summed weight for the whole fleet."""
-    return _train_on_tables(spark, data_dir, output_dir, DURATION, WHOLE_FLEET, strict)
+    return _train_on_tables(spark, data_dir, output_dir, DURATION, WHOLE_FLEET, Penalty(penalty, mixing), strict)
 
 
 def _train_on_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None, target: Target, by: Sequence[str], strict: bool
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    target: Target,
+    by: Sequence[str],
+    penalty: Penalty,
+    strict: bool,
 ) -> DataFrame:
     log, summary = read_table(spark, data_dir, "stop_log"), read_table(spark, data_dir, "route_summary")
-    return train(log, summary, target, output_folder(spark, output_dir, f"{target.name}-training"), by, strict=strict)
+    return train(log, summary, target, output_folder(spark, output_dir, f"{target.name}-training"), by, penalty, strict)

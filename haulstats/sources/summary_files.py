@@ -1,47 +1,53 @@
-"""Route summary CSV files, read by their headers."""
+"""Route summary CSV files, each read by its own header."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulstats.functions.csv_cells import ends_inside_quotes
 from haulstats.functions.keys import ROUTE_DAY
+from haulstats.functions.status import BAD_QUOTE, failing_on, is_sound
+from haulstats.operators.csv_rows import MAX_ROW_LINES, csv_rows
 from haulstats.operators.summary import CSV_HEADERS, parse_csv_lines
-from haulstats.sources.text_files import number_rows, read_numbered_lines
-
-
-def read_summary_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The data lines of all CSV files under ``path``. Column order and column sets may differ by file."""
-    return parse_csv_lines(read_numbered_lines(spark, path))
+from haulstats.sources.tables import column_names
+from haulstats.sources.text_files import read_numbered_lines
+from haulstats.storage.scratch import materialize
+
+
+def read_summary_csv(
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str] = ROUTE_DAY,
+    strict: bool = False,
+    max_row_lines: int = MAX_ROW_LINES,
+) -> DataFrame:
+    """Every row of a summary CSV file, or of a folder of them. A header must have the ``required`` columns.
+
+    Beside the columns of ``route_summary`` come ``file_name``, the ``line_no`` at which the row begins, its
+    ``status`` and ``broken_line``. A row with a quote that does not close properly has null cells, the status
+    ``bad_quote``, and its first line as ``broken_line``. With ``strict``, it fails the job.
+    """
+    rows = csv_rows(read_numbered_lines(spark, path, line_end="\n"), max_row_lines)
+    if strict:
+        where = F.format_string("%s, line %d: %s", "file_name", "line_no", "line")
+        rows = rows.withColumn("status", failing_on(F.col("status"), [BAD_QUOTE], "the route summary", where))
+    rows = materialize(rows, "summary-rows").withColumn("broken_line", F.when(~is_sound(), F.col("line")))
+    return parse_csv_lines(rows, required).select(
+        F.col("line_id").alias("row_id"),
+        *(F.when(is_sound(), F.col(name)).alias(name) for name in CSV_HEADERS),
+        "received_at",
+        "file_name",
+        "line_no",
+        "status",
+        "broken_line",
+    )
 
 
-def read_summary_csv(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """A summary CSV file with a header, or a folder of them, in the shape of the ``route_summary`` table.
+def sound_rows(scanned: DataFrame) -> DataFrame:
+    """The rows of ``read_summary_csv`` that could be read, as a ``route_summary`` table."""
+    return scanned.where(is_sound()).select(*column_names("route_summary"))
 
-    The header must have the route, the date and the ``required`` columns.
 
-    Large files are read in parallel, line by line. Only if a quoted cell holds a line break is each
-    file read as a whole, since it then cannot be split. In that case all files must share one header,
-    and in a file with CRLF line ends a CRLF inside a cell is read as LF.
-    """
-    required = [*ROUTE_DAY, *required]
-    lines = read_numbered_lines(spark, path)
-    if lines.where(ends_inside_quotes(F.col("line"))).isEmpty():
-        rows = parse_csv_lines(lines, required).withColumnRenamed("line_id", "row_id")
-    else:
-        rows = number_rows(_scan_whole_files(spark, path, required), "row_id")
-    return rows.select("row_id", *CSV_HEADERS, "received_at")
-
-
-def _scan_whole_files(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
-    cells = spark.read.csv(
-        path, header=True, enforceSchema=False, escape='"', multiLine=True, recursiveFileLookup=True
-    )
-    for column in required:
-        if CSV_HEADERS[column] not in cells.columns:
-            raise ValueError(f"{path} has no column {CSV_HEADERS[column]}")
-    absent = F.lit(None).cast("string")
-    return cells.select(
-        *((cells[header] if header in cells.columns else absent).alias(c) for c, header in CSV_HEADERS.items())
-    )
+def broken_rows(scanned: DataFrame) -> DataFrame:
+    """The other rows of ``read_summary_csv``, with their file, place and reason."""
+    return scanned.where(~is_sound()).select("row_id", "file_name", "line_no", "status", "broken_line")

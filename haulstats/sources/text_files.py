@@ -1,11 +1,16 @@
-"""Raw text files as tables of lines. Lines may end in LF or CRLF, and the last one in nothing."""
+"""Raw text files as tables of lines.
+
+LF, CRLF and a lone CR end a line, the last line needs no end, and a byte order mark at the very start
+of a file is dropped.
+"""
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulstats.operators.joins import broadcast_if_small, join_lookup
+from haulstats.storage.folders import Folder
 from haulstats.storage.scratch import materialize
 
 _SPLIT = ("file_name", "_split_start")
@@ -16,37 +21,90 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).withColumnRenamed("value", "line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path`` in the shape of the ``stop_log`` and ``summary_lines`` tables."""
-    return number_rows(read_lines(spark, path), "line_id")
+def read_numbered_lines(
+    spark: SparkSession, path: str, line_end: str | None = None, known_files: DataFrame | None = None
+) -> DataFrame:
+    """The files under ``path`` in the shape of the ``stop_log`` table, with each line's ``line_no`` in its file.
 
+    ``line_id`` counts from 1 by ``file_name``, which is relative to ``path``, and then by place in the file.
+    ``received_at`` is the file's modification time. With ``line_end``, nothing else ends a line.
 
-def number_rows(scan: DataFrame, id_column: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file path and then place in the file.
+    The text is neither copied nor sorted: a first pass counts the lines of each split, and the result is a
+    second pass that adds those counts. The numbers do not depend on how Spark splits the files.
 
-    Also adds ``file_name`` and, as ``received_at``, the file's modification time. The rows are
-    copied once into a scratch table, tagged with their split, and are never sorted or shuffled: only
-    one count per split is summed. The numbers do not depend on how Spark splits the files.
+    ``known_files`` has columns of ``list_files``. Files that still match it, and are older than all
+    that do not, are left out and never opened.
     """
-    tagged = scan.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        F.monotonically_increasing_id().alias("_serial"),
-        *scan.columns,
+    scan = spark.read.text(path, recursiveFileLookup=True, lineSep=line_end)
+    modified = F.col("_metadata.file_modification_time")
+    if known_files is not None:
+        news = list_files(spark, path).join(known_files, known_files.columns, "left_anti")
+        (since,) = news.agg(F.unix_micros(F.min("received_at"))).first()
+        scan = scan.where(modified >= F.timestamp_micros(F.lit(since).cast("bigint")))
+    lines = _with_fixed_splits(
+        scan.select(
+            F.col("_metadata.file_path").alias("_uri"),
+            F.col("_metadata.file_block_start").alias("_split_start"),
+            F.unix_micros(modified).alias("_modified"),
+            F.monotonically_increasing_id().alias("_serial"),
+            F.col("value").alias("line"),
+        )
     )
-    landed = materialize(tagged, "landed-rows")
-    splits = landed.groupBy(*_SPLIT).agg(F.count("*").alias("rows"), F.max("_serial").alias("last_serial"))
-    offsets = _with_last_number(splits).select(*_SPLIT, (F.col("last_number") - F.col("last_serial")).alias("_offset"))
-    return join_lookup(landed, broadcast_if_small(offsets, "split-offsets"), _SPLIT).select(
-        (F.col("_serial") + F.col("_offset")).alias(id_column), "file_name", "received_at", *scan.columns
+    serial = F.col("_serial")
+    split = ["_uri", "_split_start", "_modified"]
+    counted = lines.groupBy(split).agg(F.min(serial).alias("first"), F.count("*").alias("n"))
+    splits = _with_lines_before(materialize(counted.withColumn("file_name", _relative_name(spark, path)), "splits"))
+    numbered = join_lookup(lines, broadcast_if_small(splits, "split-offsets"), split, "left")
+
+    place = serial - F.col("first") + 1
+    changed = F.raise_error(F.concat("_uri", F.lit(" or a file beside it changed while it was being read")))
+    place = F.when(place.between(1, F.col("n")), place).otherwise(changed)
+    return numbered.select(
+        (F.col("before") + place).alias("line_id"),
+        "file_name",
+        (F.col("before_in_file") + place).alias("line_no"),
+        F.timestamp_micros("_modified").alias("received_at"),
+        "line",
     )
 
 
-def _with_last_number(splits: DataFrame) -> DataFrame:
-    """The running total of ``rows`` in split order. Only one total per partition is summed locally."""
-    ranged = materialize(splits.repartitionByRange(*_SPLIT).withColumn("part", F.spark_partition_id()), "splits")
-    sizes = dict(ranged.groupBy("part").sum("rows").collect())
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``size`` and ``received_at`` of the files under ``path`` that are not empty. None is opened."""
+    return (
+        spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        .withColumn("_uri", F.col("_metadata.file_path"))
+        .select(_relative_name(spark, path), "length", "modificationTime")
+        .toDF("file_name", "size", "received_at")
+    )
+
+
+def _relative_name(spark: SparkSession, path: str) -> Column:
+    """The file ``_uri`` by its plain name below ``path``, so that a folder can move without its files seeming new."""
+    source = Folder(spark, path)
+    folder = source.parent() if source.exists() and source.is_file() else source
+
+    def plain_path(uri: Column) -> Column:
+        return F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+
+    file, prefix = plain_path(F.col("_uri")), plain_path(F.lit(folder.uri().rstrip("/") + "/"))
+    return F.when(file.startswith(prefix), F.substr(file, F.length(prefix) + 1)).otherwise(file)
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows, divided alike in every pass, although settings or the number of executors change between.
+
+    Planning the scan once, as an RDD, fixes its splits. The rows stay in the JVM.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
+def _with_lines_before(splits: DataFrame) -> DataFrame:
+    """The running totals of ``n`` in split order. Only one total per partition is summed locally."""
+    in_file = F.sum("n").over(Window.partitionBy("file_name").orderBy("_split_start"))
+    ranged = splits.withColumn("before_in_file", in_file - F.col("n")).repartitionByRange(*_SPLIT)
+    ranged = materialize(ranged.withColumn("part", F.spark_partition_id()), "sorted-splits")
+    sizes = dict(ranged.groupBy("part").sum("n").collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
-    within_part = F.sum("rows").over(Window.partitionBy("part").orderBy(*_SPLIT))
-    return ranged.withColumn("last_number", F.lit(list(starts))[F.col("part")] + within_part)
+    in_part = F.sum("n").over(Window.partitionBy("part").orderBy(*_SPLIT))
+    return ranged.withColumn("before", F.lit(list(starts))[F.col("part")] + in_part - F.col("n"))

@@ -1,12 +1,15 @@
 """The jobs that start from text and CSV files, on a made-up example small enough to check by hand."""
 
 import csv
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from haulstats import cli
+from haulstats.models.elastic_net import Penalty
+from haulstats.models.mllib import fit_model_object, with_feature_vector
 from haulstats.plans import file_loads, imports, ingest, refresh, summaries, text, training, weight_reports
 from haulstats.session import session_settings
 from haulstats.sources.text_files import read_numbered_lines
@@ -67,6 +70,24 @@ def test_training_gives_the_known_models(spark, write, output, target):
     assert tuples(models) == [pytest.approx(model, abs=1e-6) for model in MODELS[target]]
 
 
+def test_training_takes_a_penalty_and_agrees_with_mllib(spark, write, output):
+    log, summary, tables = write("log.txt", LOG), write("summary.csv", SUMMARY), (output / "tables").path
+    paths = ["--log-path", log, "--summary-path", summary, "--output-dir", (output / "run").path]
+    cli.main(["train-from-files", *paths, "--whole-fleet", "--penalty", "25", "--mixing", "0.4"])
+    points = with_feature_vector(spark.read.parquet((output / "run" / "points").path))
+    model = fit_model_object(points, Penalty(25.0, 0.4))
+    expected = [pytest.approx((model.coefficients[0], model.intercept), abs=1e-6)]
+    assert tuples(spark.read.parquet((output / "run" / "models").path).select("slope", "intercept")) == expected
+
+    imports.import_files(spark, log, "stop_log", tables)
+    imports.import_files(spark, summary, "route_summary", tables)
+    assert tuples(training.fit_global(spark, tables, penalty=25, mixing=0.4).select("slope", "intercept")) == expected
+    for job in (training.duration_by_weight, training.total_weight_by_weight, training.cost_by_parcels):
+        assert tuples(job(spark, tables, penalty=1e6, mixing=1).select("slope")) == [(0,), (0,)]
+    with pytest.raises(ValueError, match="mixing"):
+        training.fit_global(spark, tables, mixing=2)
+
+
 def test_training_accounts_for_every_record_and_summary_row(spark, write, output):
     # Made-up damage: an unreadable weight, a record without a route, a bad duration and a keyless row.
     log = write("log.txt", [*LOG, record(weight="x") + record(route=None)])
@@ -138,6 +159,28 @@ def test_line_numbers_do_not_depend_on_the_splits(spark, write, tmp_path, split_
     assert tuples(numbered.select("line_id", "line")) == list(enumerate(lines, 1))
 
 
+def test_numbering_lines_stores_no_copy_of_them(spark, write, tmp_path):
+    lines = [random.Random(number).randbytes(100).hex() for number in range(5000)]
+    allow_change = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with session_settings(spark, allow_change), session_settings(spark, {"spark.checkpoint.dir": f"{tmp_path}/work"}):
+        assert len(tuples(read_numbered_lines(spark, write("log.txt", lines)))) == 5000
+    assert 0 < sum(path.stat().st_size for path in (tmp_path / "work").rglob("*.parquet")) < 20_000
+
+
+def test_files_are_named_plainly_and_their_lines_end_in_three_ways(spark, write, tmp_path):
+    write("in 1+1/sub/100% é+.txt", [f"{BOM}{BOM}a\rb\r", "\x0b\x85\u2028", "", ""])
+    lines = [f"{BOM}a", "b", "\x0b\x85\u2028", ""]
+    scanned = imports.scan_text_files(spark, str(tmp_path / "in 1+1"))
+    assert tuples(scanned) == [("sub/100% é+.txt", line_no, line) for line_no, line in enumerate(lines, 1)]
+
+
+def test_a_file_that_changes_between_counting_and_reading_is_an_error(spark, write):
+    numbered = read_numbered_lines(spark, write("log.txt", ["one line"]))
+    write("log.txt", ["one", "more"])
+    with pytest.raises(Exception, match="changed while it was being read"):
+        numbered.collect()
+
+
 def test_imported_files_serve_the_table_jobs(spark, write, output):
     files = {"number_lines": ["1", "2", "3"], "text_lines": ["b", "a", "c"], "route_summary": SUMMARY, "stop_log": LOG}
     for table, lines in files.items():
@@ -160,7 +203,7 @@ def test_each_summary_file_is_read_by_its_own_header(spark, write, tmp_path):
     write("fixes/2.csv", [BOM + '"BendraKaina",remark,marsrutas', '"9,5","a ""b""", 3 ,surplus'], "\r\n")
     write("fixes/3.csv", [HEADER])
     rows = summaries.scan_summary_files(spark, str(tmp_path / "fixes"))
-    assert [row[2:] for row in tuples(rows)] == [
+    assert [row[2:-1] for row in tuples(rows)] == [
         ("1", "d", "2", "3", "4", "5:00", "6"),
         ("2", "d", None, None, None, None, None),
         (" 3 ", None, None, None, None, None, "9,5"),
@@ -198,7 +241,7 @@ def test_commas_quotes_and_line_breaks_survive_the_export(spark, tmp_path, outpu
         writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC)
         writer.writerows([HEADER.split(","), *([1, "d", 1, 1, cell, 1, 2] for cell in cells)])
     exported = summaries.export_summary_file(spark, str(tmp_path / "summary.csv"), output.path)
-    expected = sorted([cell.replace(line_end, "\n"), "2", "1_d"] for cell in cells)
+    expected = sorted([cell, "2", "1_d"] for cell in cells)
     assert exported_rows(output) == list(map(list, tuples(exported))) == expected
 
 

@@ -44,7 +44,7 @@ def files_in(folder) -> dict[Path, int]:
         (totals.stream_route_day_join, totals_sql.STREAM_ROUTE_DAY_JOIN, "/00000001-"),
         (durations.stream_model_refresh, durations_sql.STREAM_MODEL_REFRESH, "/00000001-"),
         (upkeep.route_day_merge, upkeep_sql.ROUTE_DAY_MERGE, "/00000002-"),
-        (upkeep.summary_upsert, upkeep_sql.SUMMARY_UPSERT, "set_aside/batch=lines"),
+        (upkeep.summary_upsert, upkeep_sql.SUMMARY_UPSERT, "set_aside/batch=summary_lines"),
     ],
     ids=job_name,
 )
@@ -197,9 +197,22 @@ def test_a_refresh_keeps_finished_outputs_and_builds_the_rest(spark, awkward_dir
 
 
 def test_a_refresh_notices_stops_that_do_not_add_up_to_its_log(spark, output):
-    summary = frame(spark, "route_summary", [])
+    log, summary = frame(spark, "stop_log", log_rows([record() * 2])), frame(spark, "route_summary", [])
     with stopped_at("route_days"):
-        refresh.refresh(frame(spark, "stop_log", log_rows([record()])), summary, output)
+        refresh.refresh(log, summary, output)
+    for lost in files_in(output / "stops"):
+        lost.unlink()
     with pytest.raises(refresh.RecordsLostError, match="2 records"):
-        refresh.refresh(frame(spark, "stop_log", log_rows([record() * 2])), summary, output)
+        refresh.refresh(log, summary, output)
     assert "manifest" not in output.names()
+
+
+def test_a_compaction_stopped_between_two_renames_loses_no_month(spark, awkward_dir, output):
+    table = (output / "stop_history.parquet").path
+    written = tuples(upkeep.history_compaction(spark, awkward_dir, table).drop("rows_read", "weight"))
+    with stopped_at("/_replaced/", published=True):
+        upkeep.history_compaction(spark, output.path, table)
+    assert len((output / "stop_history.parquet").names()) == len(written) - 1
+    with pytest.raises(OSError, match="has not finished"):
+        read_table(spark, output.path, "stop_history")
+    assert tuples(upkeep.history_compaction(spark, output.path, table).drop("rows_read", "weight")) == written
