@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from haulstats.functions.keys import ROUTE_DAY
 from haulstats.functions.values import as_date
 from haulstats.operators.execution import fitting_partitions
+from haulstats.operators.joins import broadcast_within_limit
 from haulstats.storage.scratch import materialize
 
 
-def fit_effects(rows: DataFrame, ridge: float, max_error: float) -> DataFrame:
+def fit_effects(rows: DataFrame, ridge: float, max_error: float, max_passes: int = 500) -> DataFrame:
     """Effects on ``label`` around its overall mean: ``kind`` (route or date), ``name``, ``n``, ``effect``.
 
     They minimize the squared residuals plus ``ridge`` times the squared effects, and each is proven
-    to be within ``max_error`` of its exact value. Rows without a route or a valid date are left out.
+    to be within ``max_error`` of its exact value. The fit fails if that takes more than ``max_passes``.
+    Rows without a route or a valid date are left out.
     """
     dated = rows.where(F.col("route").isNotNull() & as_date(F.col("stop_date")).isNotNull())
     cells = dated.groupBy(*ROUTE_DAY).agg(F.count("*").alias("n"), F.avg("label").alias("label"))
@@ -31,7 +33,7 @@ def fit_effects(rows: DataFrame, ridge: float, max_error: float) -> DataFrame:
     cells = cells.repartition(fitting_partitions(dated), "route")
     cells = cells.withColumn("damped_n", F.sum("n").over(Window.partitionBy("route")) + ridge).persist()
     try:
-        mean, dates = _date_effects(cells, ridge, max_error)
+        mean, dates = _date_effects(cells, ridge, max_error, max_passes)
         n = F.col("n")
         route_effect = F.sum(n * (F.col("label") - mean - F.col("effect"))) / (F.sum(n) + ridge)
         routes = _with_effects(cells, dates).groupBy("route").agg(F.sum(n), route_effect)
@@ -43,7 +45,7 @@ def fit_effects(rows: DataFrame, ridge: float, max_error: float) -> DataFrame:
         cells.unpersist()
 
 
-def _date_effects(cells: DataFrame, ridge: float, max_error: float) -> tuple[float, pa.Table]:
+def _date_effects(cells: DataFrame, ridge: float, max_error: float, max_passes: int) -> tuple[float, pa.Table]:
     """The overall mean, and each ``stop_date`` with its ``n`` and ``effect``."""
     one, label = F.lit(1), F.col("label")
     sums = _sums_by_date(cells, n=one, total=label, ones=_beyond_route(one), labels=_beyond_route(label))
@@ -59,11 +61,12 @@ def _date_effects(cells: DataFrame, ridge: float, max_error: float) -> tuple[flo
 
     # The matrix has no positive entry off its diagonal, so a residual over its row's sum bounds the error.
     allowed = max_error * (ones + ridge)
-    return mean, as_table(_conjugate_gradients(multiply, labels - mean * ones, counts + ridge, allowed))
+    return mean, as_table(_conjugate_gradients(multiply, labels - mean * ones, counts + ridge, allowed, max_passes))
 
 
 def _with_effects(cells: DataFrame, dates: pa.Table) -> DataFrame:
-    return cells.join(F.broadcast(cells.sparkSession.createDataFrame(dates.drop_columns("n"))), "stop_date")
+    effects = cells.sparkSession.createDataFrame(dates.drop_columns("n"))
+    return cells.join(broadcast_within_limit(effects, dates.nbytes), "stop_date")
 
 
 def _beyond_route(value: Column) -> Column:
@@ -79,13 +82,20 @@ def _sums_by_date(cells: DataFrame, **values: Column) -> pa.Table:
 
 
 def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, diagonal: np.ndarray, allowed: np.ndarray
+    multiply: Callable[[np.ndarray], np.ndarray],
+    goal: np.ndarray,
+    diagonal: np.ndarray,
+    allowed: np.ndarray,
+    max_passes: int,
 ) -> np.ndarray:
     """The ``x`` for which ``multiply(x)`` is within ``allowed`` of ``goal``, element by element."""
     x, residual = np.zeros(len(goal)), goal
     direction = residual / diagonal
     energy = residual @ direction
+    passes = 0
     while (np.abs(residual) > allowed).any():
+        if (passes := passes + 1) > max_passes:
+            raise RuntimeError(f"the route and date effects did not settle in {max_passes} passes")
         image = multiply(direction)
         step = energy / (direction @ image)
         x, residual = x + step * direction, residual - step * image

@@ -40,9 +40,13 @@ def load_lookup(folder: Folder, schema: StructType | str) -> DataFrame:
 
     A larger one takes the shuffled, skew-splitting way through ``join_lookup``.
     """
-    limit = int(folder.spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    lookup = folder.read_table(schema)
-    return F.broadcast(lookup) if folder.size_in_bytes() <= limit else lookup
+    return broadcast_within_limit(folder.read_table(schema), folder.size_in_bytes())
+
+
+def broadcast_within_limit(lookup: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Mark ``lookup``, whose size was measured, for broadcast if the session's limit allows."""
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return F.broadcast(lookup) if size_in_bytes <= limit else lookup
 
 
 def broadcast_if_small(lookup: DataFrame, label: str) -> DataFrame:

@@ -48,13 +48,28 @@ def combine_loads(loads: DataFrame, sums: Sequence[str], maxima: Sequence[str] =
     )
 
 
-def roll_up(stops: DataFrame, sums: Sequence[str], maxima: Sequence[str] = ()) -> DataFrame:
+def roll_up(
+    stops: DataFrame, sums: Sequence[str], maxima: Sequence[str] = (), null_on_overflow: bool = False
+) -> DataFrame:
     """One row per route-day: ``vehicle_type``, ``stops``, the first ``position``, ``sums`` and ``maxima``.
 
     Choosing a text makes Spark aggregate by sorting. Totalling by type first lets the many stops
     pass through a hash aggregate, and only about one row per route-day is sorted.
+
+    Integers are summed exactly. A total beyond 64 bits fails the job with a message that names its
+    route-day, or with ``null_on_overflow`` is null.
     """
-    return combine_loads(loads_by_type(stops, sums, maxima), sums, maxima)
+    integers = [name for name, kind in stops.dtypes if name in sums and kind == "bigint"]
+    exact = stops.withColumns({name: F.col(name).cast("decimal(19,0)") for name in integers})
+    totals = combine_loads(loads_by_type(exact, sums, maxima), sums, maxima)
+
+    def narrowed(name: str) -> Column:
+        total = F.col(name).try_cast("bigint")
+        complaint = F.format_string(f"the {name} of route %s on %s add up to %s, beyond 64 bits", *ROUTE_DAY, name)
+        fails = total.isNull() & F.col(name).isNotNull() & F.lit(not null_on_overflow)
+        return F.when(fails, F.raise_error(complaint)).otherwise(total)
+
+    return totals.withColumns({name: narrowed(name) for name in integers})
 
 
 def type_census(stops: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from haulstats.functions.text import words
 from haulstats.operators.execution import use_all_cores, with_sketch_shard
 
+# An array in a row takes under 2 GiB, at 4 bytes and one bit for each number.
+_LONGEST_ARRAY = 520_000_000
+
 
 def tokenize(lines: DataFrame) -> DataFrame:
     """One row per word in place of ``line``: its ``word_no`` in the line, from 1, and the ``word``."""
@@ -29,6 +32,14 @@ def count_words(lines: DataFrame) -> DataFrame:
     )
 
 
+def lists_of_ones(counts: DataFrame) -> DataFrame:
+    """Each ``word`` with a list of ``n`` ones. A count that no Spark array can hold fails the job, by name."""
+    n = F.col("n")
+    complaint = F.format_string("the word %s occurs %d times, more than one list can hold", "word", n)
+    length = F.when(n > _LONGEST_ARRAY, F.raise_error(complaint)).otherwise(n.cast("int"))
+    return counts.select("word", F.array_repeat(F.lit(1), length).alias("ones"))
+
+
 def dominant_words(lines: DataFrame, share: float = 0.001, tolerance: float = 0.0001) -> DataFrame:
     """The words that make up at least ``share`` of the text, in one pass and bounded memory.
 

@@ -40,9 +40,12 @@ def route_day_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_day_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log rolled up to route-days: the first stop's vehicle type and the parcels of all stops."""
+    """The log rolled up to route-days: the first stop's vehicle type and the parcels of all stops.
+
+    Null ``parcels`` flag a route-day with an absurd total, beyond 64 bits.
+    """
     stops = logged_stops(read_table(spark, data_dir, "stop_log"), ["parcels"])
-    return roll_up(stops, ["parcels"]).select(*TYPED_ROUTE_DAY, "parcels")
+    return roll_up(stops, ["parcels"], null_on_overflow=True).select(*TYPED_ROUTE_DAY, "parcels")
 
 
 def stop_vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:

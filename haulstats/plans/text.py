@@ -1,7 +1,6 @@
 """Word counts and row transforms over the plain text inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulstats.operators import lines, words
 from haulstats.sources.tables import read_table
@@ -28,7 +27,7 @@ def word_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only counts are shuffled. The list is made from the count in the finished row.
     """
-    return word_count(spark, data_dir).select("word", F.array_repeat(F.lit(1), F.col("n").cast("int")).alias("ones"))
+    return words.lists_of_ones(word_count(spark, data_dir))
 
 
 def frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

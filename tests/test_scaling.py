@@ -3,9 +3,12 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from haulstats.models import effects
 from haulstats.models.elastic_net import fit
 from haulstats.models.points import route_day_features, training_points
 from haulstats.operators.costs import allocate_costs
@@ -13,11 +16,13 @@ from haulstats.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from haulstats.operators.ranking import exact_percentiles, top_per_group
 from haulstats.operators.route_days import logged_stops
 from haulstats.operators.stop_log import route_stops, weight_stops
-from haulstats.plans import fits, fits_sql, plots, weight_reports
+from haulstats.plans import fits, fits_sql, plots, upkeep, weight_reports
 from haulstats.session import session_settings
 from haulstats.sources.tables import read_table
 from haulstats.streaming.arrivals import replay_table
+from haulstats.streaming.job import STATE_PARTITIONS_SETTING
 from haulstats.streaming.stops import StopDeduplication
+from haulstats.streaming.totals import stream_weight_group_stats
 from tests.support import NOON, assert_same_table, frame, plan_of, run_sql, tuples, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT_SETTING: "0"}
@@ -90,6 +95,36 @@ def test_copies_of_a_hot_stop_are_thinned_out_before_the_stream_shuffles_them(sp
     assert tuples(job.result().select("stop_id")) == [(7,), (8,), (9,)]
 
 
+def test_a_compaction_shuffles_the_history_once(spark, awkward_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    upkeep.history_compaction(spark, awkward_dir)
+    assert [plan.count("Exchange") for plan in plans if "vehicle_type" in plan] == [1]
+
+
+def test_the_partitions_of_a_streams_state_are_a_setting(spark, awkward_dir, output):
+    with session_settings(spark, {STATE_PARTITIONS_SETTING: "2"}):
+        stream_weight_group_stats(spark, awkward_dir, output.path)
+    assert (output / "checkpoint" / "state" / "0").names() == ["0", "1"]
+
+
+def test_the_effects_fit_gives_up_after_its_passes_and_obeys_the_broadcast_limit(spark):
+    days = [(str(n % 4), f"2024-01-0{1 + n % 5}", float(n * n)) for n in range(17)]
+    rows = frame(spark, "route string, stop_date string, label double", days)
+    with pytest.raises(RuntimeError, match="did not settle in 1 passes"):
+        effects.fit_effects(rows, 1.0, 1e-9, max_passes=1)
+    expected = effects.fit_effects(rows, 1.0, 1e-10).toArrow()
+    with session_settings(spark, NO_BROADCAST):
+        dates = pa.table({"stop_date": ["2024-01-01"], "n": [1], "effect": [0.0]})
+        assert "Broadcast" not in plan_of(effects._with_effects(rows, dates))
+        assert_same_table(effects.fit_effects(rows, 1.0, 1e-10), expected)
+
+
 def test_top_rows_are_cut_down_before_they_are_shuffled(spark, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(weight_reports.heaviest_stops(spark, sample_dir)))
 
