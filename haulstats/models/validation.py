@@ -58,11 +58,35 @@ def cross_validate(
     A point's fold is its ``row_id`` modulo ``folds``. A fold's squared error under any line follows
     from its moments, so one pass over the points serves all folds and penalties.
     """
-    by_fold = [*by, "fold"]
-    parts = moments(points.withColumn("fold", F.pmod("row_id", F.lit(folds))), by_fold)
-    parts = parts.withColumn("folds", F.count("*").over(Window.partitionBy(*by))).where(F.col("folds") == folds)
-    parts = materialize(parts, "fold-moments")
+    return _fold_errors(_fold_moments(points, folds, by), penalties, folds, by)
 
+
+def tune(
+    points: DataFrame, penalties: Sequence[Penalty], folds: int = 5, by: Sequence[str] = BY_TYPE, tie: float = 1e-9
+) -> DataFrame:
+    """Each group's model on all its points, under the ``penalty`` and ``mixing`` with the least ``cv_rmse``.
+
+    Of settings within ``tie`` of the least, the strongest wins, then the highest mixing. A group that
+    lacks a fold keeps the standard penalty, with a null ``cv_rmse``.
+    """
+    parts = _fold_moments(points, folds, by)
+    trials = _fold_errors(parts, penalties, folds, by)
+    trials = trials.withColumn("least", F.min("cv_rmse").over(Window.partitionBy(*by)))
+    best = F.max(F.struct("penalty", "mixing", "cv_rmse")).alias("best")
+    chosen = trials.where(F.col("cv_rmse") <= F.col("least") + tie).groupBy(*by).agg(best).select(*by, "best.*")
+    standard = {"penalty": STANDARD_PENALTY.strength, "mixing": STANDARD_PENALTY.mixing}
+    settings = pool(parts, by).join(chosen, list(by), "left").fillna(standard)
+    models = solve(settings, Penalty(F.col("penalty"), F.col("mixing")))
+    return models.select(*by, "n", "penalty", "mixing", "cv_rmse", "slope", "intercept", "rmse", "r2")
+
+
+def _fold_moments(points: DataFrame, folds: int, by: Sequence[str]) -> DataFrame:
+    parts = moments(points.withColumn("fold", F.pmod("row_id", F.lit(folds))), [*by, "fold"])
+    return materialize(parts.withColumn("folds", F.count("*").over(Window.partitionBy(*by))), "fold-moments")
+
+
+def _fold_errors(parts: DataFrame, penalties: Sequence[Penalty], folds: int, by: Sequence[str]) -> DataFrame:
+    by_fold, parts = [*by, "fold"], parts.where(F.col("folds") == folds)
     other_folds = F.array_remove(F.sequence(F.lit(0).cast("bigint"), F.lit(folds - 1)), F.col("fold"))
     training = pool(parts.withColumn("fold", F.explode(other_folds)), by_fold)
     grid = [F.struct(F.lit(float(p)).alias("penalty"), F.lit(float(m)).alias("mixing")) for p, m in penalties]

@@ -5,18 +5,28 @@ from pyspark.sql import functions as F
 
 from haulstats.functions.keys import ROUTE_DAY, route_day_id
 from haulstats.functions.status import is_sound
+from haulstats.operators.cleaning import checked_stops, with_common_spelling
 from haulstats.operators.repair import repair_records
 from haulstats.operators.stop_log import route_reading, route_stops, weight_reading
 from haulstats.sources.tables import read_table
 from haulstats.sources.text_files import read_numbered_lines
 from haulstats.storage.checked_table import CheckedTable
 from haulstats.storage.folders import Folder
-from haulstats.storage.scratch import output_folder
+from haulstats.storage.scratch import output_folder, temporary_table
 
 RECORD_KEY_SCHEMA = "line_id bigint, record_no int"
 STOP_SCHEMA = f"{RECORD_KEY_SCHEMA}, route string, stop_date string, vehicle_type string, weight double, parcels bigint"
 WEIGHT_STOP_SCHEMA = f"{RECORD_KEY_SCHEMA}, weight_group string, weight double, defaulted boolean"
 QUARANTINE_SCHEMA = f"{RECORD_KEY_SCHEMA}, file_name string, status string, record string"
+SOURCE_SCHEMA = "origin string, source_id bigint, record_no int"
+CLEAN_STOP_SCHEMA = (
+    f"{SOURCE_SCHEMA}, route string, service_date date, vehicle_type string, weight double, parcels bigint, "
+    "weight_group string"
+)
+UNCLEAN_STOP_SCHEMA = (
+    f"{SOURCE_SCHEMA}, copies bigint, status string, record string, typed struct<route string, stop_date string, "
+    "vehicle_type string, weight double, parcels bigint, weight_group string>"
+)
 
 _REPAIR_BATCH = "repair-"
 
@@ -80,14 +90,34 @@ def record_validity(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def quarantine_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the log, then add the stops that can be recovered from its quarantine, marked ``repaired``."""
-    log = read_table(spark, data_dir, "stop_log")
-    table = load_route_stops(log, output_folder(spark, output_dir, "route-stops"))
+    """Add the stops that can be recovered from the log's quarantine to the loaded ones, marked ``repaired``.
+
+    ``output_dir`` is the folder into which ``ingest_route_stops`` loaded this log. A new one is loaded first.
+    """
+    log, folder = read_table(spark, data_dir, "stop_log"), output_folder(spark, output_dir, "route-stops")
+    table = stop_table(folder) if stop_table(folder).batches() else load_route_stops(log, folder)
     add_repaired_stops(table, log)
     stops = table.accepted(with_batch=True)
     return stops.withColumn("repaired", F.col("batch").startswith(_REPAIR_BATCH)).drop("batch")
 
 
+def clean_stop_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the history and the log as one table of stops, without repeats and with one spelling for each thing.
+
+    Routes lose padding and leading zeros, dates are typed, and vehicle types that differ only in case or
+    Unicode form take their commonest spelling. Every other row and record goes to ``set_aside`` with its reason.
+    """
+
+    def tables(within: Folder) -> CheckedTable:
+        return CheckedTable(within / "stops", CLEAN_STOP_SCHEMA, within / "set_aside", UNCLEAN_STOP_SCHEMA)
+
+    folder = output_folder(spark, output_dir, "clean-stops")
+    history, log = read_table(spark, data_dir, "stop_history"), read_table(spark, data_dir, "stop_log")
+    with folder.building() as draft, temporary_table(checked_stops(history, log), "checked-stops") as stops:
+        tables(draft).append(with_common_spelling(stops))
+    return tables(folder).accepted()
+
+
 def keyed_stop_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that names a route-day, keyed by that day's id, with its date and the date's length."""
     return route_stops(read_table(spark, data_dir, "stop_log"), required=ROUTE_DAY).select(

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from haulstats.functions.values import as_minutes, as_number
 from haulstats.models.elastic_net import Penalty
 from haulstats.models.points import COST, DURATION
-from haulstats.models.validation import backtest, bootstrap_slopes, correlations, cross_validate
+from haulstats.models.validation import backtest, bootstrap_slopes, correlations, cross_validate, tune
+from haulstats.operators.joins import save_lookup
 from haulstats.plans.inputs import LOAD, history_points, summaries_with_loads
+from haulstats.storage.scratch import output_folder
 
 STRENGTHS = (0.03, 0.3, 3.0, 30.0)
 MIXINGS = (0.0, 0.5, 0.8, 1.0)
+PENALTIES = tuple(Penalty(strength, mixing) for strength in STRENGTHS for mixing in MIXINGS)
 
 
 def monthly_backtest(spark: SparkSession, data_dir: str, min_training_points: int = 10) -> DataFrame:
@@ -20,8 +23,18 @@ def monthly_backtest(spark: SparkSession, data_dir: str, min_training_points: in
 
 def penalty_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-fold cross-validated error of the duration models under sixteen penalty settings."""
-    penalties = [Penalty(strength, mixing) for strength in STRENGTHS for mixing in MIXINGS]
-    return cross_validate(history_points(spark, data_dir, DURATION), penalties)
+    return cross_validate(history_points(spark, data_dir, DURATION), PENALTIES)
+
+
+def tuned_duration_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each vehicle type's duration model under the penalty that cross-validation finds best for it.
+
+    The stored table also has each model's training RMSE and R squared, and ``score_log`` can load it.
+    """
+    folder = output_folder(spark, output_dir, "tuned-models").require_absent()
+    models = tune(history_points(spark, data_dir, DURATION), PENALTIES)
+    save_lookup(models, folder)
+    return folder.read_table(models.schema).drop("rmse", "r2")
 
 
 def slope_bootstrap(spark: SparkSession, data_dir: str, min_points: int = 30) -> DataFrame:

@@ -25,6 +25,19 @@ models AS {models("training", "vehicle_type, penalty, mixing, fold", "penalty *
 SELECT vehicle_type, penalty, mixing, count(*) AS n, sqrt(avg(pow(y - intercept - slope * x, 2))) AS cv_rmse
 FROM trials JOIN models USING (vehicle_type, penalty, mixing, fold) GROUP BY vehicle_type, penalty, mixing"""
 
+TUNED_DURATION_MODELS = f"""
+WITH near_best AS (
+    SELECT * FROM ({PENALTY_CROSS_VALIDATION})
+    QUALIFY cv_rmse <= min(cv_rmse) OVER (PARTITION BY vehicle_type) + 1e-9),
+chosen AS (
+    SELECT * FROM near_best
+    QUALIFY row_number() OVER (PARTITION BY vehicle_type ORDER BY penalty DESC, mixing DESC) = 1),
+settled AS (
+    SELECT vehicle_type, x, y, coalesce(penalty, 0.3) AS p, coalesce(mixing, 0.8) AS a
+    FROM {points(HISTORY, DURATION)} LEFT JOIN chosen USING (vehicle_type))
+SELECT vehicle_type, tuned.n, p AS penalty, a AS mixing, cv_rmse, slope, intercept
+FROM {models("settled", "vehicle_type, p, a", "p * a", "p * (1 - a)")} tuned LEFT JOIN chosen USING (vehicle_type)"""
+
 MEASURE_CORRELATIONS = f"""
 WITH labelled AS (
     SELECT vehicle_type, stops, weight, parcels,
