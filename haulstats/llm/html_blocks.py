@@ -17,6 +17,7 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "container_share",
     "is_heading",
     "in_furniture",
     "in_article",
@@ -31,6 +32,7 @@ _BLOCK_TAGS = frozenset(
 )
 _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
+_CONTAINER_TAGS = frozenset("article aside body center div footer form header main nav section td".split())
 _HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Open elements that a start tag closes, besides a paragraph, which any block closes.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "a": {"a"}}
@@ -63,7 +65,7 @@ class Context(NamedTuple):
 
     ``article_level`` is 2 inside an article element, and 1 in something named like main content, which
     began at ``article_start``. Furniture is final, but a ``frame``, which is a page header or form, may wrap
-    a whole page with its article.
+    a whole page with its article. The innermost element that can hold paragraphs began at ``container_start``.
     """
 
     unseen: bool = False
@@ -71,6 +73,7 @@ class Context(NamedTuple):
     frame: bool = False
     article_level: int = 0
     article_start: int = 0
+    container_start: int = 0
     heading: bool = False
     link: bool = False
 
@@ -81,6 +84,14 @@ class Block(NamedTuple):
     link_density: float
     context: Context
 
+    @property
+    def plain_words(self) -> float:
+        return self.words * (1 - self.link_density)
+
+    @property
+    def is_furniture(self) -> bool:
+        return self.context.furniture or self.context.frame
+
 
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with character references decoded and white space as single spaces."""
@@ -97,32 +108,36 @@ def page_blocks(html: str) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> list[list[float]]:
-    """The ``FEATURES`` of each block of one page."""
-    level = _level_of_article(blocks)
+    """The ``FEATURES`` of each block of one page.
+
+    Where no markup shows the article, ``container_share`` stands in for it: the plain words in the block's
+    container against those in the page's fullest.
+    """
+    content = [block for block in blocks if not block.is_furniture]
+    level, containers = _level_of_article(content), Counter()
+    for block in content:
+        containers[block.context.container_start] += block.plain_words
+    fullest = max([1, *containers.values()])
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     features = []
-    for before, own, after, (*_, context) in zip(shapes, shapes[1:], shapes[2:], blocks):
-        furniture = context.furniture or context.frame
-        place = furniture, not furniture and 0 < level == context.article_level, level != context.article_level
-        features.append(list(map(float, (*own, *before, *after, context.heading, *place))))
+    for before, own, after, block in zip(shapes, shapes[1:], shapes[2:], blocks):
+        context, outside = block.context, block.context.article_level != level
+        place = block.is_furniture, level > 0 and not (outside or block.is_furniture), outside
+        share = 0 if any(place) else containers[context.container_start] / fullest
+        features.append(list(map(float, (*own, *before, *after, share, context.heading, *place))))
     return features
 
 
-def _level_of_article(blocks: list[Block]) -> int:
+def _level_of_article(content: list[Block]) -> int:
     """The highest article level that is not just teasers, which are short, and several or led by a link."""
-    content = [block for block in blocks if not (block.context.furniture or block.context.frame)]
     for level in (2, 1):
         own = [block for block in content if block.context.article_level == level]
         is_single = len({block.context.article_start for block in own}) == 1 and own[0].link_density < 1
-        if is_single or 5 * _plain_words(own) > _plain_words(content):
+        if is_single or 5 * sum(block.plain_words for block in own) > sum(block.plain_words for block in content):
             return level
     return 0
 
 
-def _plain_words(blocks: list[Block]) -> float:
-    return sum(block.words * (1 - block.link_density) for block in blocks)
-
-
 def _text_runs(html: str) -> Iterator[tuple[str | None, Context]]:
     """The raw text between tags with its context, and None wherever a block ends."""
     stack, open_tags, place = [("", Context())], Counter(), 0
@@ -168,6 +183,7 @@ def _entered(outer: Context, tag: str, attributes: str, place: int) -> Context:
         frame=opens_frame or outer.frame and level <= outer.article_level,
         article_level=max(outer.article_level, level),
         article_start=place if level > outer.article_level else outer.article_start,
+        container_start=place if tag in _CONTAINER_TAGS else outer.container_start,
         heading=outer.heading or tag in _HEADING_TAGS,
         link=outer.link or tag == "a" and "href" in attributes.lower(),
     )

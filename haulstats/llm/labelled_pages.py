@@ -1,10 +1,11 @@
 """The small table of labelled pages on which the default block classifier is trained.
 
 The pages are made up, after common layouts. The classifier counts words and never reads them, so a layout
-gives only their number: ``[+40]`` stands for 40 words of the article, and ``[-3]`` for 3 words of anything else.
+gives only their number: ``[+40]`` stands for about 40 words of the article, and ``[-3]`` for about 3 others.
 """
 
 import math
+import random
 import re
 
 import pyarrow as pa
@@ -16,19 +17,18 @@ _LINKS = "<ul><li><a href=/>[-1]</a><li><a href=/>[-2]</a><li><a href=/>[-1]</a>
 _TEASERS = "<h3>[-2]</h3><ul><li><a href=/>[-9]</a><li><a href=/>[-14]</a> [-2]<li><a href=/>[-7]</a></ul>"
 _COMMENTS = "<h3>[-2]</h3><div><p>[-3]<p>[-45]</div><div><p><a href=/>[-1]</a> [-2]<p>[-90]<p>[-12]</div>"
 
-# Articles of the kinds that only their markup reveals, and those that their shape does as well.
-_IRREGULAR_ARTICLES = (
-    "<h1>[+3]</h1><p>[+3]",
-    "<p>[+1]",
+# Articles that only their markup reveals, and those that their shape does as well.
+_TINY_ARTICLES = ("<h1>[+3]</h1><p>[+3]", "<p>[+1]")
+_ARTICLES = (
     "<h1>[+9]</h1><p>[+2]<p>[+1]<p>[+140]<p>[+1]<p>[+5]<p>[+2]",
-    "<h1>[+4]</h1><p>[+25]<ul><li>[+2]<li>[+3]<li>[+1]</ul><table><tr><td>[+1]<td>[+2]</table><p>[+6]",
+    "<h1>[+4]</h1><p>[+55]<ul><li>[+2]<li>[+3]<li>[+1]</ul><p>[+6]",
     "<h1><a href=/>[+6]</a></h1><p>[+50]<p>[+2] <a href=/>[+4]</a><p>[+30]<p><a href=/>[+3]</a><p>[+20]",
-)
-_PROSE_ARTICLES = (
     "<h1>[+8]</h1><p>[+45]<p>[+70]<p>[+30] <a href=/>[+3]</a> [+12]<p>[+24]",
     "<h1>[+5]</h1><p>[+60]<h2>[+3]</h2><p>[+38]<p>[+6]<p>[+110]<blockquote>[+15]</blockquote><p>[+33]",
-    "<h2>[+6]</h2><p>[+200]",
+    "<div><h2>[+6]</h2></div><div>[+200]<br>[+90]</div>",
     "<p>[+28] <a href=/>[+2]</a><p>[+2]<p>[+52]<p>[+18]<p>[+41]<p>[+21]",
+    "<h1>[+7]</h1><div>[+64]</div><div>[+22]</div><div>[+130]</div><div>[+9]</div><div>[+48]</div><div>[+75]</div>",
+    "<h1>[+6]</h1><section><p>[+90]<p>[+120]<p>[+12]</section><section><h2>[+2]</h2><p>[+50]<p>[+36]</section>",
 )
 
 _MARKED_LAYOUTS = (
@@ -46,27 +46,27 @@ _UNMARKED_LAYOUTS = (
     f"<table><tr><td>{_LINKS}<td>%s</table><p><a href=/>[-2]</a> [-1] <a href=/>[-1]</a><p>[-6]",
     f"<div><a href=/>[-1]</a> <a href=/>[-2]</a></div><div>[-4]</div>{_LINKS}<div>%s</div>{_LINKS}<div>[-12]</div>",
     f"{_LINKS}<div>%s</div><div id=replies>{_COMMENTS}</div><div>[-4] <a href=/>[-3]</a></div>",
+    f"<div>[-16] <a href=/>[-2]</a></div>{_LINKS}<div>[-12]</div><div>%s</div><div>[-10]</div><div>[-14]</div>",
+    f"{_LINKS}<div>[-6]</div><div>%s</div><div><h3>[-1]</h3><p>[-15]{_LINKS}</div><div><p>[-9]<p>[-5]</div>",
     "%s",
 )
 _BARE_PAGES = ("[+1]", "<p>[+4]", "<h1>[+2]</h1><p>[+7]", _LINKS, f"<h1>[-2]</h1>{_TEASERS}{_LINKS}")
-# Each page comes in a terse, an ordinary and a wordy version.
-_SCALES = (0.7, 1.0, 1.4)
+_VERSIONS = 3
 
 
 def labelled_pages(spark: SparkSession) -> DataFrame:
     """``html`` and ``main_blocks``, the texts of the blocks that belong to its article."""
     layouts = [
-        *(layout % article for layout in _MARKED_LAYOUTS for article in _IRREGULAR_ARTICLES + _PROSE_ARTICLES),
-        *(layout % article for layout in _UNMARKED_LAYOUTS for article in _PROSE_ARTICLES),
+        *(layout % article for layout in _MARKED_LAYOUTS for article in _TINY_ARTICLES + _ARTICLES),
+        *(layout % article for layout in _UNMARKED_LAYOUTS for article in _ARTICLES),
         *_BARE_PAGES,
     ]
-    pages = [_filled(layout, scale) for layout in layouts for scale in _SCALES]
-    main_blocks = [[block.text for block in page_blocks(page) if block.text.startswith("main")] for page in pages]
-    return spark.createDataFrame(pa.table({"html": pages, "main_blocks": main_blocks}))
+    draw = random.Random(0)
 
-
-def _filled(layout: str, scale: float) -> str:
     def words(placeholder: re.Match) -> str:
-        return " ".join(["main" if placeholder[1] == "+" else "else"] * math.ceil(int(placeholder[2]) * scale))
+        count = math.ceil(int(placeholder[2]) * draw.uniform(0.6, 1.5))
+        return " ".join(["main" if placeholder[1] == "+" else "else"] * count)
 
-    return re.sub(r"\[([+-])(\d+)]", words, layout)
+    pages = [re.sub(r"\[([+-])(\d+)]", words, layout) for layout in layouts * _VERSIONS]
+    main_blocks = [[block.text for block in page_blocks(page) if block.text.startswith("main")] for page in pages]
+    return spark.createDataFrame(pa.table({"html": pages, "main_blocks": main_blocks}))

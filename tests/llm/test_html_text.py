@@ -2,9 +2,13 @@
 
 import html
 import re
+import statistics
 import time
+from collections import Counter
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from haulstats.llm import jobs
 from haulstats.llm.html_blocks import FEATURES, block_features, page_blocks
@@ -42,6 +46,23 @@ def test_only_the_article_is_kept(tree, layout):
     assert main_text(layout % ARTICLE, tree) == TEXT
 
 
+@given(st.lists(st.tuples(st.sampled_from(["<p>%s", "<h2>%s</h2>", "<li><a href=/>%s</a>"]), st.integers(1, 99))))
+def test_no_block_of_a_marked_article_is_lost_whatever_its_shape(tree, blocks):
+    body = "".join(markup % ("word " * words) for markup, words in blocks)
+    page = f"<nav>{body}</nav><article><p>word{body}</article><footer>{body}</footer>"
+    assert len(main_text(page, tree).split()) == 1 + sum(words for _, words in blocks)
+
+
+def test_articles_are_found_on_pages_whose_markup_gives_no_hint(tree, data_root):
+    scores = []
+    for page in stored_rows(data_root / "sf0.1", "pages"):
+        wanted = Counter(main_text(page["html"], tree).split())
+        anonymous = re.sub(r"<(/?)(?:nav|article|footer|div)\b[^>]*>", r"<\1div>", page["html"])
+        found = Counter(main_text(anonymous, tree).split())
+        scores.append(2 * (found & wanted).total() / (found.total() + wanted.total()))
+    assert statistics.mean(scores) > 0.97
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
