@@ -63,10 +63,11 @@ def jobs() -> Iterator[Callable[..., DataFrame]]:
                 yield member
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="haulstats", description="Statistics and models from stop logs.")
+def build_parser(offered: Sequence[Callable[..., DataFrame]] = (), name: str = "haulstats") -> argparse.ArgumentParser:
+    """The command line of the ``offered`` jobs, by default all ``jobs``."""
+    parser = argparse.ArgumentParser(prog=name, description="Run one job and show its result.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in jobs():
+    for job in offered or jobs():
         about = inspect.getdoc(job).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=about)
@@ -79,8 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, save, show, traceback = map(options.pop, ["job", "save", "show", "traceback"])
     spark = get_session()
     try:
@@ -100,5 +101,5 @@ def _option(parameter: inspect.Parameter) -> dict:
     option = {"type": _OPTION_TYPES.get(parameter.annotation, str)}
     if parameter.default is parameter.empty:
         return option | {"required": True}
-    shown = "a scratch folder, removed at exit" if parameter.default is None else parameter.default
-    return option | {"default": parameter.default, "help": f"default: {shown}"}
+    shown = "a scratch folder, removed at exit" if parameter.name == "output_dir" else parameter.default
+    return option | {"default": parameter.default, "help": None if shown is None else f"default: {shown}"}
