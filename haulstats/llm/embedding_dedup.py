@@ -6,7 +6,7 @@ an angle t agree on a side with probability 1 - t / pi, and are candidates if th
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from haulstats.llm.linking import (
     BLOCK_ROWS,
     LABEL_BITS,
     LEAF_SCHEMA,
+    ROUNDING_MARGIN,
     Similarity,
     leaf_columns,
     shared_prefixes,
@@ -86,6 +87,10 @@ class Cosine(Similarity):
         cosines = vectors[left] @ vectors[right].T / (norms[left, None] * norms[right])
         return (cosines >= self.threshold) & (lengths[left, None] == lengths[right])
 
+    def at_half_distance(self) -> Similarity:
+        margin = ROUNDING_MARGIN * (1 - self.threshold)
+        return replace(self, threshold=math.cos(math.acos(self.threshold) / 2) + margin)
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,

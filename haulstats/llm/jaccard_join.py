@@ -7,7 +7,7 @@ on this very corpus. Every candidate is then verified on its full set of shingle
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from haulstats.llm.linking import (
     BLOCK_ROWS,
     LABEL_BITS,
     LEAF_SCHEMA,
+    ROUNDING_MARGIN,
     Similarity,
     leaf_columns,
     shared_prefixes,
@@ -91,6 +92,9 @@ class ShingleJaccard(Similarity):
         shared = _intersection_sizes(sets, left, right)
         return shared / (sets.sizes[left, None] + sets.sizes[right] - shared) >= self.threshold
 
+    def at_half_distance(self) -> Similarity:
+        return replace(self, threshold=min((1 + self.threshold) / 2 + ROUNDING_MARGIN, 1))
+
     def _sign(self, texts: pa.Array) -> list:
         """Each text's number of shingles, their digest, and its labels, that of the held-out tree first."""
         shingles = shingle_hashes(word_hashes(texts), self.words)

@@ -1,10 +1,15 @@
 """What the near-duplicate operators share: from hash buckets to verified links and their components.
 
-Pairs never become rows. Exact copies are first reduced to one original. Originals that share a bucket
-are gathered into blocks of bounded size, and one task compares two blocks as a matrix, a tile. An
-original travels only to the tiles where it meets a bucket-mate, and every pair belongs to a single
-tile, so no link is counted twice. A tile returns one row per linked original: a count, and an edge of
-a spanning tree. A huge group of near copies is thus many tiles, spread over the cluster, and none is cut short.
+Pairs never become rows, and no group is cut short.
+
+1. Exact copies are reduced to one original.
+2. Originals that share buckets are gathered into neighbourhoods.
+3. In a crowded neighbourhood, all that lie within half the allowed distance of its most central member are
+   a clique by the triangle inequality. They are counted and not compared, so a huge group of close copies
+   costs linear time.
+4. The rest is compared in tiles: one task takes two blocks of bounded size as a matrix. An original travels
+   only to the neighbourhoods of its bucket-mates, and every pair belongs to a single tile, so no link is
+   counted twice. A tile returns one row per linked original: a count, and an edge of a spanning tree.
 """
 
 from abc import ABC, abstractmethod
@@ -28,6 +33,8 @@ from haulstats.storage.scratch import materialize, temporary_table
 LEAF_SCHEMA = "tree int, label bigint, id bigint"
 LABEL_BITS = 64
 BLOCK_ROWS = 1024
+# Keeps a conclusion from the triangle inequality clear of rounding errors.
+ROUNDING_MARGIN = 1e-9
 
 # A block holds about this many shingles or vector components at most.
 _BLOCK_SIZE = 512 * 1024
@@ -53,6 +60,10 @@ class Similarity(ABC):
     def links(self, contents: list, left: slice, right: slice) -> np.ndarray:
         """Exactly which of ``contents[left]`` are similar enough to which of ``contents[right]``."""
 
+    @abstractmethod
+    def at_half_distance(self) -> "Similarity":
+        """A stricter measure: two things that it links with a third are sure to be linked by this one."""
+
 
 def similarity_groups(rows: DataFrame, similarity: Similarity, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each ``id`` of ``rows``, which also have a ``content``: ``n_links``, ``component_id`` and ``kept``.
@@ -72,8 +83,9 @@ def similarity_groups(rows: DataFrame, similarity: Similarity, block_rows: int =
         originals = store(classes.select("digest", "copies", "first.*"))
 
         members = store(similarity.buckets(originals, rows))
-        blocks = store(_blocks(members, originals, block_rows, store))
-        findings = store(_compare_tiles(rows, _routes(members, blocks), similarity))
+        anchored = store(_anchored(members, originals, block_rows, store))
+        placed = store(_placed(_with_cliques(anchored, rows, similarity, store)))
+        findings = store(_compare_tiles(rows, _routes(members, placed), similarity).union(_clique_findings(placed)))
         return materialize(_report(described, originals, findings), "groups")
 
 
@@ -104,38 +116,80 @@ def leaf_columns(labels: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
     return [np.tile(np.arange(trees, dtype=np.int32), rows), labels.astype(np.int64).ravel(), np.repeat(ids, trees)]
 
 
-def _blocks(members: DataFrame, originals: DataFrame, block_rows: int, store: Store) -> DataFrame:
-    """A ``block`` for each original that has a bucket-mate. Any choice is correct; this one keeps mates together.
+def _anchored(members: DataFrame, originals: DataFrame, block_rows: int, store: Store) -> DataFrame:
+    """The originals that have a bucket-mate, with their neighbourhood's ``anchor`` and their ``share`` of a block.
 
-    Each original points at its smallest mate. Those whose pointers lead to the same one in two steps share
-    a block, or as many as their size calls for.
+    Any choice of anchors is correct. Following the smallest mate twice keeps most mates together.
     """
     smallest = members.groupBy("bucket").agg(F.min("id").alias("mate"), F.count("*").alias("members"))
     mates = join_lookup(members, smallest.where("members > 1"), ["bucket"])
-    mates = store(mates.groupBy("id").agg(F.min("mate").alias("mate")))
-    anchored = join_lookup(mates, mates.toDF("mate", "anchor"), ["mate"])
-    anchored = store(anchored.join(originals.select("id", "variant", "copies", "size"), "id"))
-    share = F.greatest(F.col("size") / _BLOCK_SIZE, F.lit(1 / block_rows))
-    needed = anchored.groupBy("anchor").agg(F.ceil(F.sum(share)).alias("blocks"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    return join_lookup(anchored, needed, ["anchor"]).select("id", "variant", "copies", block.alias("block"))
+    mates = store(mates.groupBy("id").agg(F.min("mate").alias("mate"), F.sum("members").alias("centrality")))
+    anchored = join_lookup(mates, mates.select("id", "mate").toDF("mate", "anchor"), ["mate"])
+    share = F.greatest(F.col("size") / _BLOCK_SIZE, F.lit(1 / block_rows)).alias("share")
+    return anchored.join(originals.select("id", "variant", "copies", share), "id")
+
+
+def _with_cliques(anchored: DataFrame, rows: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Add ``in_clique``: whether an original is very near the pivot of a neighbourhood that fills several blocks."""
+    most_central = F.max(F.struct("centrality", "id", "variant")).alias("pivot")
+    crowds = store(anchored.groupBy("anchor").agg(most_central, F.sum("share").alias("blocks")).where("blocks > 1"))
+    if crowds.isEmpty():
+        return anchored.withColumn("in_clique", F.lit(False))
+    strict = similarity.at_half_distance()
+
+    def near_pivot(pairs: Iterator[tuple]) -> Iterator[tuple[int, bool]]:
+        for member, *contents in pairs:
+            yield member, bool(strict.links(contents, slice(0, 1), slice(1, 2)).all())
+
+    pivots = _with_content(crowds.select("anchor", "pivot.id", "pivot.variant"), rows)
+    pivots = broadcast_if_small(pivots.select("anchor", F.col("content").alias("pivot")), "pivots")
+    crowded = join_lookup(anchored, crowds, ["anchor"], "left_semi").select("anchor", "id", "variant")
+    pairs = join_lookup(_with_content(crowded, rows), pivots, ["anchor"]).select("id", "content", "pivot")
+    verdicts = store(map_rows(pairs, near_pivot, "id bigint, in_clique boolean"))
+    return anchored.join(verdicts, "id", "left").fillna({"in_clique": False})
+
+
+def _placed(anchored: DataFrame) -> DataFrame:
+    """Give each original its ``group``, a clique or the rest of a neighbourhood, with that group's totals."""
+    groups = anchored.groupBy("anchor", "in_clique").agg(
+        F.ceil(F.sum("share")).alias("blocks"), F.sum("copies").alias("group_rows"), F.min("id").alias("group_root")
+    )
+    group = F.struct("anchor", "in_clique", "blocks").alias("group")
+    return join_lookup(anchored, groups, ["anchor", "in_clique"]).select(
+        "id", "variant", "copies", group, "group_rows", "group_root"
+    )
+
 
+def _clique_findings(placed: DataFrame) -> DataFrame:
+    return placed.where(F.col("group.in_clique")).select("id", F.col("group_rows") - F.col("copies"), "group_root")
 
-def _routes(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``blocks`` with each original's ``partners``: its own block and those of its bucket-mates."""
-    placed = members.join(blocks.select("id", "block"), "id")
-    spanning = placed.groupBy("bucket").agg(F.collect_set("block").alias("met")).where(F.size("met") > 1)
-    met = F.array_distinct(F.flatten(F.collect_list("met"))).alias("met")
-    routes = blocks.join(join_lookup(members, spanning, ["bucket"]).groupBy("id").agg(met), "id", "left")
-    return routes.withColumn("partners", F.coalesce("met", F.array("block"))).drop("met")
+
+def _routes(members: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each original with its ``partners``: its own group and those of its bucket-mates."""
+    spanning = members.join(placed, "id").groupBy("bucket").agg(F.collect_set("group").alias("met"))
+    met = join_lookup(members, spanning.where(F.size("met") > 1), ["bucket"]).groupBy("id")
+    met = met.agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("met"))
+    partners = F.coalesce("met", F.array("group")).alias("partners")
+    return placed.join(met, "id", "left").select("id", "variant", "copies", "group", partners)
+
+
+def _with_content(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    return join_lookup(rows, broadcast_if_small(wanted, "wanted-rows"), ["id", "variant"])
 
 
 def _compare_tiles(rows: DataFrame, routes: DataFrame, similarity: Similarity) -> DataFrame:
-    routed = join_lookup(rows, broadcast_if_small(routes, "routes"), ["id", "variant"])
-    tiles = routed.withColumn("partner", F.explode("partners")).select(
-        F.least("block", "partner").alias("left_block"),
-        F.greatest("block", "partner").alias("right_block"),
-        "block",
+    group, partner = F.col("group"), F.col("partner")
+    visits = (
+        _with_content(routes, rows)
+        .withColumn("partner", F.explode("partners"))
+        .where((partner != group) | ~group["in_clique"])
+        .withColumn("partner_block", F.explode(F.sequence(F.lit(0), partner["blocks"] - 1)))
+    )
+    own, visited = F.xxhash64(group, F.pmod(F.xxhash64("id"), group["blocks"])), F.xxhash64(partner, "partner_block")
+    tiles = visits.select(
+        F.least(own, visited).alias("left_block"),
+        F.greatest(own, visited).alias("right_block"),
+        own.alias("block"),
         "id",
         "copies",
         "content",

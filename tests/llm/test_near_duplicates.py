@@ -63,6 +63,22 @@ def test_texts_link_as_by_comparing_all_pairs(spark, block_rows):
     assert tuples(found) == brute_force_jaccard(dict(enumerate(texts)))
 
 
+def test_a_huge_group_of_close_copies_is_counted_without_comparing_its_pairs(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    class Counting(ShingleJaccard):
+        def links(self, contents, left, right):
+            linked = ShingleJaccard.links(self, contents, left, right)
+            compared.add(linked.size)
+            return linked
+
+    page = prose(6, 100)
+    texts = [f"{' '.join(page)} visitor {n}" for n in range(4000)] + [" ".join(page[:88]), " ".join(page[:75])]
+    found = jaccard_join(documents(spark, texts), Counting())
+    assert tuples(found.groupBy("n_links", "class_id").count()) == [(1, 0, 1), (4000, 0, 4000), (4001, 0, 1)]
+    assert compared.value < 5 * len(texts)
+
+
 def test_the_prefix_is_shortened_further_when_the_measured_recall_falls_short(spark):
     forest = ShingleJaccard()
     labels = np.random.default_rng(1).integers(0, 255, (forest.trees + 1, 8), np.uint8)
