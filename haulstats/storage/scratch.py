@@ -15,8 +15,7 @@ def _shared_root(spark: SparkSession) -> Folder:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="haulstats-"))
-        root = context.getCheckpointDir()
+        root = f"file:{tempfile.gettempdir()}"
     return Folder(spark, root)
 
 
