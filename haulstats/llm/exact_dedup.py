@@ -11,7 +11,7 @@ Texts are equal if they are identical after lower-casing A to Z. A null text is
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulstats.llm.tasks import column
@@ -128,5 +128,6 @@ def _preference(keep: Keep) -> Column:
     return {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}[keep]("id")
 
 
-def _equal_texts(keep: Keep):
-    return Window.partitionBy("content").orderBy(_preference(keep), F.xxhash64("*"))
+def _equal_texts(keep: Keep) -> WindowSpec:
+    """For the first rows of border runs, of which a text has one per range at most."""
+    return Window.partitionBy("content").orderBy(_preference(keep))
