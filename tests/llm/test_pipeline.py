@@ -1,6 +1,16 @@
+import numpy as np
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from haulstats.llm import jobs
-from tests.llm.support import brute_force_jaccard, documents, stored_rows
+from haulstats import cli
+from haulstats.llm import exact_dedup, html_text, jaccard_join, jobs, packing, warc
+from haulstats.llm.__main__ import OFFERED
+from haulstats.llm.labelled_pages import labelled_pages
+from haulstats.llm.tokenizing import tokenizer_file
+from tests.llm.support import brute_force_jaccard, documents, prose, stored_rows, table
+
+CLASHING_NAMES = "id row content score predicted keep_id kept range run key start length offset ids _key_hash".split()
 
 
 def test_each_stage_takes_what_the_one_before_kept_and_drops_only_its_own_finds(spark, sample_dir, output):
@@ -17,8 +27,29 @@ def test_each_stage_takes_what_the_one_before_kept_and_drops_only_its_own_finds(
     assert sorted(row.doc_id for row in pieces.where("start = 0").collect()) == unlike
 
 
-def test_the_stages_pass_on_a_corpus_of_null_and_empty_texts(spark, sample_dir):
-    docs = documents(spark, [None, "", None])
-    for _, stage in corpus_pipeline.STAGES:
+def test_the_stages_take_null_texts_and_carry_columns_of_any_name_and_type(spark, sample_dir):
+    extra = F.create_map(F.lit("own id"), F.col("doc_id"))
+    docs = documents(spark, [None, "", None]).withColumns(dict.fromkeys(CLASHING_NAMES, extra))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, sample_dir)
-    assert [(row.doc_id, row.length, row.sequence_id, row.offset) for row in docs.collect()] == [(2, 1, 0, 0)]
+    assert docs.collect() == [(2, None, *[{"own id": 2}] * len(CLASHING_NAMES))]
+    pieces = corpus_pipeline.pack_sequences(spark, docs, sample_dir)
+    assert pieces.select("doc_id", "length", "sequence_id", "offset").collect() == [(2, 1, 0, 0)]
+
+
+def test_the_operators_lead_from_a_crawl_to_training_sequences(spark, output):
+    story, other = " ".join(prose(1, 200)), " ".join(prose(2, 50))
+    articles = [story, story.upper().replace("É", "é"), f"{story} again", other]
+    crawl = [(n, "http://example.org/", f"<nav>Page {n}</nav><article>{text}") for n, text in enumerate(articles)]
+    warc.write_archives(table(spark, "page_id bigint, url string, html string", crawl), output / "crawl")
+    paths = ["--archive-path", (output / "crawl").path, "--output-dir", (output / "read").path]
+    cli.main(["salvage-archives", *paths], cli.build_parser(OFFERED))
+
+    records = spark.read.parquet((output / "read" / "records").path)
+    pages = records.selectExpr("page_id AS doc_id", "string(payload) AS html")
+    docs = html_text.extract_main_text(pages, html_text.train_tree(labelled_pages(spark)))
+    docs = jaccard_join.drop_near_copies(exact_dedup.drop_copies(docs))
+    vocabulary = tokenizer_file(jobs.BYTE_VOCABULARY)
+    [sequence] = packing.assemble_sequences(packing.pack(packing.cut_pieces(docs, vocabulary, end_id=50256))).collect()
+    ids = np.frombuffer(sequence.ids, "<u4")[: sequence.n_tokens].tolist()
+    assert Tokenizer.from_file(vocabulary).decode(ids, False) == f"{story}<|endoftext|>{other}<|endoftext|>"
