@@ -34,8 +34,8 @@ class RecordsLostError(RuntimeError):
 
 def refresh(log: DataFrame, summary: DataFrame, folder: Folder) -> DataFrame:
     """Build whichever outputs ``folder`` still lacks, and return the manifest of their row counts."""
-    require_same_input(folder / "_inputs" / "log", log, "the stop log")
-    require_same_input(folder / "_inputs" / "summary", summary, "the route summary")
+    require_same_input(folder / "_inputs" / "log", log.drop("received_at"), "the stop log")
+    require_same_input(folder / "_inputs" / "summary", summary.drop("received_at"), "the route summary")
     records = CheckedTable(folder / "stops", STOP_SCHEMA, folder / "rejects", QUARANTINE_SCHEMA)
     records.append(route_reading(log, optional=["parcels"]))
     outputs = {"stops": records.accepted(), "rejects": records.quarantine()}
@@ -65,7 +65,7 @@ def refresh_from_files(spark: SparkSession, log_path: str, summary_path: str, ou
     Rows that are not sound CSV go to ``broken_summary_rows``.
     """
     folder, summary = Folder(spark, output_dir), read_summary_csv(spark, summary_path, [*ROUTE_DAY, "total_time"])
-    require_same_input(folder / "_inputs" / "summary_file", summary, summary_path)
+    require_same_input(folder / "_inputs" / "summary_file", summary.drop("received_at"), summary_path)
     (folder / "broken_summary_rows").write_table_once(broken_rows(summary))
     return refresh(read_numbered_lines(spark, log_path), sound_rows(summary), folder)
 
