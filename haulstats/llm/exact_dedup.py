@@ -22,6 +22,7 @@ from haulstats.storage.scratch import materialize
 Keep = Literal["smallest", "largest"]
 
 _SAMPLES_PER_RANGE = 64
+_ROWS_PER_RANGE = 100_000
 _MOST_RANGES = 2**17
 # A range key is the text's first bytes, a hash that spreads texts which begin alike, and one that spreads copies.
 _PREFIX_BYTES = 16
@@ -84,10 +85,9 @@ def normalised(text: Column) -> Column:
 def _sorted_runs(rows: DataFrame, content: Column, keep: Keep) -> DataFrame:
     """Add ``range``, the number of the ``run`` in it, ``starts_run``, and ``at_border`` if the run may go on outside.
 
-    There are as many ranges as shuffle partitions. A run starts with the row to keep.
+    A run starts with the row to keep.
     """
-    ranges = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_RANGES)
-    splitters = _splitters(rows, content, ranges)
+    splitters = _splitters(rows, content)
     table, key, number = F.lit(b"".join(splitters)), F.col("key"), F.col("range")
 
     def first_key_of(range_number: Column, width: int = _KEY_BYTES) -> Column:
@@ -109,9 +109,14 @@ def _sorted_runs(rows: DataFrame, content: Column, keep: Keep) -> DataFrame:
     return ranged.withColumn("content", content).withColumn("starts_run", differs).withColumn("run", run)
 
 
-def _splitters(rows: DataFrame, content: Column, ranges: int) -> list[bytes]:
-    """The first key of every range but the first, chosen so that the ranges hold equal shares of a sample's bytes."""
-    share = min(1.0, _SAMPLES_PER_RANGE * ranges / max(rows.count(), 1))
+def _splitters(rows: DataFrame, content: Column) -> list[bytes]:
+    """The first key of every range but the first, chosen so that the ranges hold equal shares of a sample's bytes.
+
+    There are as many ranges as shuffle partitions, or more if those would be very large.
+    """
+    count, partitions = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(max(partitions, count // _ROWS_PER_RANGE), _MOST_RANGES)
+    share = min(1.0, _SAMPLES_PER_RANGE * ranges / max(count, 1))
     size = F.length(content) + _KEY_BYTES
     sample = rows.sample(share, seed=0).select(_range_key(content).alias("key"), size.alias("size"))
     before = F.sum("size").over(Window.orderBy("key")) - F.col("size")

@@ -9,6 +9,7 @@ It reserves places for "the 5th to 9th piece of length 700"; pieces find theirs
 """
 
 import heapq
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
@@ -27,7 +28,6 @@ from haulstats.storage.scratch import materialize
 SEQUENCE_LENGTH = 4096
 
 _TOKEN = np.dtype("<u4")
-_RANK_SHARDS = 1024
 
 
 class Pattern(NamedTuple):
@@ -93,7 +93,7 @@ def pack(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH, id_column: str =
 
     slots = pieces.sparkSession.createDataFrame(_slot_table(shortest_pack_first(histogram, max_length)))
     place, copies = F.col("rank") - F.col("first_rank"), F.col("copies")
-    placed = _ranked(stored).join(F.broadcast(slots), "length")
+    placed = _ranked(stored, histogram).join(F.broadcast(slots), "length")
     return placed.where((place >= 0) & (place < F.col("sequences") * copies)).select(
         "piece.*",
         (F.col("first_sequence") + F.call_function("div", place, copies)).alias("sequence_id"),
@@ -153,9 +153,14 @@ def _slot_table(patterns: Iterable[Pattern]) -> pa.Table:
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(names)).T), names)
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Add each piece's ``rank`` among those of its length, from 0. A common length is ranked in many shards."""
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("id", "start"), F.lit(_RANK_SHARDS)))
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Add each piece's ``rank`` among those of its length, from 0.
+
+    Pieces are ranked within shards, and the shards then by their sizes. If the commonest length has n pieces,
+    neither step puts more than about the root of n rows in order.
+    """
+    shards_per_length = math.isqrt(max(histogram.values(), default=1))
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("id", "start"), F.lit(shards_per_length)))
     through_shard = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
     shards = sharded.groupBy("length", "shard").count().withColumn("before", through_shard - F.col("count"))
     in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("id", "start"))
