@@ -16,7 +16,7 @@ from haulstats.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup
 from haulstats.operators.ranking import exact_percentiles, top_per_group
 from haulstats.operators.route_days import logged_stops
 from haulstats.operators.stop_log import route_stops, weight_stops
-from haulstats.plans import fits, fits_sql, plots, upkeep, weight_reports
+from haulstats.plans import file_loads, fits, fits_sql, plots, upkeep, weight_reports
 from haulstats.session import session_settings
 from haulstats.sources.tables import read_table
 from haulstats.streaming.arrivals import replay_table
@@ -95,7 +95,9 @@ def test_copies_of_a_hot_stop_are_thinned_out_before_the_stream_shuffles_them(sp
     assert tuples(job.result().select("stop_id")) == [(7,), (8,), (9,)]
 
 
-def test_a_compaction_shuffles_the_history_once(spark, awkward_dir, monkeypatch):
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every table that is written during the test."""
     plans, write = [], DataFrameWriter.parquet
 
     def recording_write(writer, path, **options):
@@ -103,8 +105,18 @@ def test_a_compaction_shuffles_the_history_once(spark, awkward_dir, monkeypatch)
         write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return plans
+
+
+def test_a_compaction_shuffles_the_history_once(spark, awkward_dir, written_plans):
     upkeep.history_compaction(spark, awkward_dir)
-    assert [plan.count("Exchange") for plan in plans if "vehicle_type" in plan] == [1]
+    assert [plan.count("Exchange") for plan in written_plans if "vehicle_type" in plan] == [1]
+
+
+def test_a_file_load_parses_the_log_once_and_judges_its_files_once(spark, awkward_dir, written_plans):
+    file_loads.log_file_load(spark, awkward_dir)
+    assert sum(plan.count("(?s)") for plan in written_plans) == 1
+    assert sum(plan.count("functions=[partial_") for plan in written_plans) == 1
 
 
 def test_the_partitions_of_a_streams_state_are_a_setting(spark, awkward_dir, output):
