@@ -119,12 +119,14 @@ def leaf_columns(labels: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
 def _anchored(members: DataFrame, originals: DataFrame, block_rows: int, store: Store) -> DataFrame:
     """The originals that have a bucket-mate, with their neighbourhood's ``anchor`` and their ``share`` of a block.
 
-    Any choice of anchors is correct. Following the smallest mate twice keeps most mates together.
+    Any choice of anchors is correct. Following the mate with the least hash twice keeps most mates together,
+    and, however ids were given out, leads the members of a large bucket to only a few anchors.
     """
-    smallest = members.groupBy("bucket").agg(F.min("id").alias("mate"), F.count("*").alias("members"))
+    hashed_id = F.xxhash64("id")
+    smallest = members.groupBy("bucket").agg(F.min(hashed_id).alias("mate"), F.count("*").alias("members"))
     mates = join_lookup(members, smallest.where("members > 1"), ["bucket"])
     mates = store(mates.groupBy("id").agg(F.min("mate").alias("mate"), F.sum("members").alias("centrality")))
-    anchored = join_lookup(mates, mates.select("id", "mate").toDF("mate", "anchor"), ["mate"])
+    anchored = join_lookup(mates, mates.select(hashed_id, "mate").toDF("mate", "anchor"), ["mate"])
     share = F.greatest(F.col("size") / _BLOCK_SIZE, F.lit(1 / block_rows)).alias("share")
     return anchored.join(originals.select("id", "variant", "copies", share), "id")
 
