@@ -55,6 +55,17 @@ def decode(rows: DataFrame, tokenizer_path: str, ids_column: str = "ids") -> Dat
     return replace_column(rows, ids_column, ids, lambda lists: [codec.value.decode(lists)], "text string")
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, text_column: str = "text") -> DataFrame:
+    """``encode``, and beside the ids the text ``decoded`` from them. One Python worker per task does both."""
+    codec = docs.sparkSession.sparkContext.broadcast(BytePairCodec(tokenizer_path))
+
+    def there_and_back(texts: pa.Array) -> list:
+        ids = codec.value.encode(texts).to_lists()
+        return [ids, codec.value.decode(ids)]
+
+    return replace_column(docs, text_column, text_of(text_column), there_and_back, "ids array<int>, decoded string")
+
+
 class BytePairCodec(ChunkEncoder):
     """Encodes and decodes Arrow arrays inside a task."""
 

@@ -68,11 +68,13 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: its number of tokens, and the digests of the ids and the decoded text."""
-    path = tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), path)
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    digested = encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "ids_sha256": F.sha2(listed, 256)})
-    return bpe.decode(digested, path).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
