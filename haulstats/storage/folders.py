@@ -150,6 +150,7 @@ class Folder:
         return self._file_system.isDirectory(self._location) and (self / _INCOMING).exists()
 
     def finish_replacing(self) -> None:
+        """Move any partitions that wait under ``_incoming`` into place. Safe to repeat after a stop."""
         if not self.is_half_replaced():
             return
         incoming, replaced = self / _INCOMING, self / "_replaced" / uuid.uuid4().hex
