@@ -144,11 +144,11 @@ def _with_cliques(anchored: DataFrame, rows: DataFrame, similarity: Similarity,
             yield member, bool(strict.links(contents, slice(0, 1), slice(1, 2)).all())
 
     pivots = _with_content(crowds.select("anchor", "pivot.id", "pivot.variant"), rows)
-    pivots = broadcast_if_small(pivots.select("anchor", F.col("content").alias("pivot")), "pivots")
+    pivots = broadcast_if_small(pivots.select("anchor", F.col("content").alias("pivot")).distinct(), "pivots")
     crowded = join_lookup(anchored, crowds, ["anchor"], "left_semi").select("anchor", "id", "variant")
     pairs = join_lookup(_with_content(crowded, rows), pivots, ["anchor"]).select("id", "content", "pivot")
-    verdicts = store(map_rows(pairs, near_pivot, "id bigint, in_clique boolean"))
-    return anchored.join(verdicts, "id", "left").fillna({"in_clique": False})
+    measured = store(map_rows(pairs, near_pivot, "id bigint, in_clique boolean").distinct())
+    return anchored.join(measured, "id", "left").fillna({"in_clique": False})
 
 
 def _placed(anchored: DataFrame) -> DataFrame:

@@ -104,6 +104,12 @@ def test_rows_that_share_an_id_give_one_row(spark):
     assert tuples(jaccard_join(docs)) == [(None, 0, None, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
 
 
+def test_repeated_rows_count_once_in_a_clique(spark):
+    rows = [(n, f"{' '.join(prose(7, 100))} {n}") for n in range(6)]
+    found = jaccard_join(table(spark, DOCUMENTS, rows * 2), block_rows=2)
+    assert tuples(found) == [(n, 5, 0, n == 0) for n in range(6)]
+
+
 @pytest.mark.parametrize("block_rows", [16, 1024])
 def test_vectors_link_as_by_comparing_all_pairs(spark, block_rows):
     draw = np.random.default_rng(2)
