@@ -164,64 +164,76 @@ def _packed_features(texts: pa.Array) -> list[list[bytes]]:
 
 def _fit(training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """The weights that are not zero, and under a null feature what the bias adds to the sample's odds."""
-    examples, labels, size = [], [], 0
-    for batch in batches:
-        for label, features in zip(batch["label"].to_pylist(), Ragged.from_binary(batch["features"], np.uint32)):
-            if size < training.most_features:
-                examples.append(features.copy())
-                labels.append(label)
-                size += len(features)
+    examples, labels = _read_sample(batches, training.most_features)
     if len(set(labels)) < 2:
         return
-    vocabulary = _seen_twice(examples)
-    for number, features in enumerate(examples):
+    vocabulary = _seen_twice(examples.values)
+    counts = np.zeros((2, len(vocabulary)), np.float32)
+    for features, label in zip(examples, labels):
         places, found = _find(vocabulary, features)
-        examples[number] = places[found].astype(np.int32)
-    values = _log_count_ratios(examples, labels, len(vocabulary)) * np.where(vocabulary & 1, _PAIR_SCALE, 1)
-    weights, bias = _follow_the_regularized_leader(examples, labels, values, training)
-    used = np.flatnonzero(weights)
-    yield [[*vocabulary[used].tolist(), None], [*(weights * values)[used].tolist(), bias]]
+        counts[label, places[found]] += 1
+        features[:] = np.where(found, places, len(vocabulary))
+    values = _log_count_ratios(counts) * np.where(vocabulary & 1, _PAIR_SCALE, 1)
+
+    # No gradient exceeds its feature's value, so most features could never overcome the L1 penalty.
+    viable = np.flatnonzero(training.epochs * counts.max(axis=0) * values > training.l1)
+    coordinate = np.full(len(vocabulary) + 1, -1, np.int32)
+    coordinate[viable] = np.arange(len(viable))
+    examples = Ragged(coordinate[examples.values], examples.bounds)
+    examples = examples.where(examples.values >= 0)
+    weights, bias = _follow_the_regularized_leader(examples, labels, values[viable], training)
+    used = viable[weights != 0]
+    yield [[*vocabulary[used].tolist(), None], [*(weights[weights != 0] * values[used]).tolist(), bias]]
+
+
+def _read_sample(batches: Iterator[pa.RecordBatch], most_features: int) -> tuple[Ragged, list[int]]:
+    """The examples in one buffer, which unlike many small ones goes back to the system when training is over."""
+    content, sizes, labels = bytearray(), [], []
+    for batch in batches:
+        for label, features in zip(batch["label"].to_pylist(), Ragged.from_binary(batch["features"], np.uint32)):
+            if len(content) < most_features * features.itemsize:
+                content += features.data
+                sizes.append(len(features))
+                labels.append(label)
+    return Ragged.from_sizes(np.frombuffer(content, np.uint32), sizes), labels
 
 
-def _seen_twice(examples: Sequence[np.ndarray]) -> np.ndarray:
-    features = np.concatenate(examples)
-    features.sort()
-    repeats = features[1:][features[1:] == features[:-1]]
+def _seen_twice(features: np.ndarray) -> np.ndarray:
+    ordered = np.sort(features)
+    repeats = ordered[1:][ordered[1:] == ordered[:-1]]
     return repeats[np.diff(repeats, prepend=~repeats[:1]) != 0]
 
 
-def _log_count_ratios(examples: Sequence[np.ndarray], labels: Sequence[int], features: int) -> np.ndarray:
+def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
     """The value that each feature takes when present: how unevenly the classes share it (Wang and Manning, 2012)."""
-    counts = np.zeros((2, features), np.float32)
-    for places, label in zip(examples, labels):
-        counts[label, places] += 1
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
     clean, toxic = np.log(counts / shares + _SMOOTHING)
     return np.abs(toxic - clean)
 
 
 def _follow_the_regularized_leader(
-    examples: Sequence[np.ndarray], labels: Sequence[int], values: np.ndarray, training: Training
+    examples: Ragged, labels: Sequence[int], values: np.ndarray, training: Training
 ) -> tuple[np.ndarray, float]:
     """The weights and the bias, which is one more coordinate that every example has and no penalty holds back."""
-    bias_place = np.array([len(values)])
-    values, l1 = np.append(values, 1), np.append(np.full(len(values), training.l1, np.float32), 0)
-    z, squares = np.zeros(len(values)), np.zeros(len(values))
+    state = np.zeros((len(values) + 1, 4))
+    state[:, 2], state[:-1, 3] = np.append(values, 1), training.l1
+    examples = Ragged.from_sizes(np.insert(examples.values, examples.bounds[1:], len(values)), examples.sizes + 1)
     sample_odds = _log_odds(sum(labels), len(labels) - sum(labels))
 
-    def weights_at(places: np.ndarray | slice) -> np.ndarray:
-        pull = z[places]
-        excess = np.sign(pull) * np.maximum(np.abs(pull) - l1[places], 0)
-        return -excess / ((training.beta + np.sqrt(squares[places])) / training.alpha + training.l2)
+    def weights_of(z: np.ndarray, root: np.ndarray, l1: np.ndarray) -> np.ndarray:
+        return (np.minimum(np.maximum(z, -l1), l1) - z) / ((training.beta + root) / training.alpha + training.l2)
 
     for _ in range(training.epochs):
-        for features, label in zip(examples, labels):
-            places = np.concatenate([features, bias_place])
-            weights, present, before = weights_at(places), values[places], squares[places]
-            gradient = (_sigmoid(weights @ present + sample_odds) - label) * present
-            squares[places] = after = before + gradient**2
-            z[places] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
-    weights = weights_at(slice(None))
+        for places, label in zip(examples, labels):
+            # A coordinate's row holds its summed pull, the root of its squared gradients, its value and its penalty.
+            z, root, value, l1 = state.take(places, axis=0).T
+            weights = weights_of(z, root, l1)
+            gradient = (_sigmoid(weights @ value + sample_odds) - label) * value
+            new_root = np.sqrt(root * root + gradient * gradient)
+            state[places, 0] = z + gradient - (new_root - root) / training.alpha * weights
+            state[places, 1] = new_root
+    z, root, _, l1 = state.T
+    weights = weights_of(z, root, l1)
     return weights[:-1], float(weights[-1])
 
 
