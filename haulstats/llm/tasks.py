@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from haulstats.storage.scratch import scratch_folder
 
 # Python works on about this many bytes, or list elements, at a time.
-_SLICE_SIZE = 2 * 1024 * 1024
+_SLICE_SIZE = 1024 * 1024
 _BYTES_PER_CELL = 32
 
 _contexts_with_package = WeakSet()
