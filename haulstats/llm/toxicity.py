@@ -3,6 +3,9 @@
 It is trained by FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013).
 Every feature has a learning rate of its own, and the L1 penalty leaves all but a few hundred weights
 at exactly zero, so the model is a small broadcast and scoring is one pass without a shuffle.
+
+Where words are inflected, the labelled texts show only some forms of an insult. Two words of a text that
+begin alike are therefore a feature too, a skip-gram of any width, which also fits forms never seen.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from haulstats.llm.ragged import Ragged
 from haulstats.llm.tasks import column, map_batches, other_columns, replace_column, ship_package, slices, text_of
-from haulstats.llm.words import gram_hashes, word_hashes
+from haulstats.llm.words import family_hashes, gram_hashes, split_words
 from haulstats.storage.folders import Folder
 from haulstats.storage.scratch import temporary_table
 
@@ -28,6 +31,8 @@ THRESHOLD = 0.3
 
 # Single words, neighbours, and pairs with one word between them.
 _GRAMS = ((0,), (0, 1), (0, 2))
+# Words are of one family if they share that many first letters.
+_STEM_LENGTHS = (4, 5, 6, 7)
 # Pairs are many and mostly coincidence, so they need more evidence than words to earn a weight.
 _PAIR_SCALE = 0.4
 # A feature counts as seen in this many texts of average toxicity, besides those that have it.
@@ -150,11 +155,14 @@ def _score(docs: DataFrame, model: ToxicityModel, text_column: str) -> Column:
 
 
 def _features(texts: pa.Array) -> Iterator[Ragged]:
-    """For each kind of gram, the texts' 32-bit feature hashes. The lowest bit tells pairs from words."""
-    words = word_hashes(texts, drop_punctuation=True)
+    """For each kind of gram, the texts' 32-bit feature hashes. The lowest bit tells pairs from words and families."""
+    words = split_words(texts, drop_punctuation=True)
+    hashes = words.hashes()
     for steps in _GRAMS:
-        grams = gram_hashes(words, steps)
+        grams = gram_hashes(hashes, steps)
         yield Ragged(grams.values.astype(np.uint32) << 1 | (len(steps) > 1), grams.bounds)
+    for families in family_hashes(words, _STEM_LENGTHS):
+        yield Ragged(families.values.astype(np.uint32) << 1, families.bounds)
 
 
 def _packed_features(texts: pa.Array) -> list[list[bytes]]:

@@ -1,6 +1,7 @@
 """Texts as runs of 64-bit word hashes, and the hashes of word combinations."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,18 @@ from haulstats.llm.ragged import Ragged
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(texts: pa.Array, drop_punctuation: bool = False) -> Ragged:
-    """The hashes of each text's lower-cased words, which white space separates.
+class Words(NamedTuple):
+    """A list of words, which may have repeats, and for each text the ``places`` of its words in that list."""
+
+    listed: pa.Array
+    places: Ragged
+
+    def hashes(self) -> Ragged:
+        return Ragged(_hashes(self.listed)[self.places.values], self.places.bounds)
+
+
+def split_words(texts: pa.Array, drop_punctuation: bool = False) -> Words:
+    """Each text's lower-cased words, which white space separates.
 
     With ``drop_punctuation``, so does everything else but letters, marks and digits.
     """
@@ -24,10 +35,29 @@ def word_hashes(texts: pa.Array, drop_punctuation: bool = False) -> Ragged:
     if drop_punctuation:
         parts = pc.ascii_split_whitespace(pc.replace_substring_regex(words, r"[^\pL\pM\pN]+", " "))
         words, bounds = parts.flatten(), parts.offsets.to_numpy()
-    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(words))
-    by_spelling = Ragged(hashes, bounds).where(pc.binary_length(words).to_numpy() > 0)
-    return by_spelling.expand(Ragged(coded.indices.to_numpy(), spellings.offsets.to_numpy()))
+    by_spelling = Ragged(np.arange(len(words), dtype=np.int32), bounds).where(pc.binary_length(words).to_numpy() > 0)
+    return Words(words, by_spelling.expand(Ragged(coded.indices.to_numpy(), spellings.offsets.to_numpy())))
+
+
+def word_hashes(texts: pa.Array) -> Ragged:
+    """The hashes of the words that ``split_words`` finds."""
+    return split_words(texts).hashes()
+
+
+def family_hashes(words: Words, stem_lengths: Sequence[int]) -> Iterator[Ragged]:
+    """For each length, the hashes of the beginnings that different words of a text share, however far apart.
+
+    A text with both "idiots" and "idiotic" has the family "idiot". One that only repeats a word has none.
+    """
+    ranks = pc.rank(words.listed, tiebreaker="dense").to_numpy().astype(np.int32) - 1
+    alphabetical = words.listed.take(np.unique(ranks, return_index=True)[1])
+    in_order = Ragged(ranks[words.places.values], words.places.bounds).distinct()
+    same_text = np.diff(in_order.owners(), prepend=-1) == 0
+    for length in stem_lengths:
+        coded = pc.utf8_slice_codeunits(alphabetical, 0, length).dictionary_encode()
+        stems = coded.indices.to_numpy()[in_order.values]
+        shared = Ragged(stems, in_order.bounds).where(same_text & (np.diff(stems, prepend=-1) == 0))
+        yield Ragged(_hashes(coded.dictionary)[shared.values] * _ODD_MULTIPLIER, shared.bounds)
 
 
 def gram_hashes(words: Ragged, steps: Sequence[int]) -> Ragged:
@@ -52,3 +82,8 @@ def shingle_hashes(words: Ragged, width: int) -> Ragged:
         padded = np.insert(words.values, np.repeat(words.bounds[1:], missing), 0)
         words = Ragged.from_sizes(padded, words.sizes + missing)
     return gram_hashes(words, range(width))
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(words))

@@ -1,11 +1,16 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from haulstats.llm import jobs
 from haulstats.llm.toxicity import ToxicityModel, Training, drop_toxic, score, train
+from haulstats.llm.words import family_hashes, split_words
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, stored_rows, table
 from tests.support import tuples
 
@@ -39,6 +44,25 @@ def test_words_pairs_and_skip_grams_are_learned_with_few_weights(model):
     assert len(model.features) < 100
 
 
+@given(st.lists(st.text("abAé ,", max_size=30), min_size=1, max_size=5))
+def test_a_text_has_a_family_for_each_beginning_that_its_different_words_share(texts):
+    lengths = (1, 2, 3)
+    for length, families in zip(lengths, family_hashes(split_words(pa.array(texts), drop_punctuation=True), lengths)):
+        stems = [Counter(word[:length] for word in set(text.lower().replace(",", " ").split())) for text in texts]
+        assert families.distinct().sizes.tolist() == [sum(count > 1 for count in own.values()) for own in stems]
+
+
+def test_forms_of_an_insult_that_no_example_shows_are_recognised(spark):
+    def text(seed):
+        stem = "grobnak" if seed % 4 == 0 else "turnip"
+        return " ".join([f"{stem}{seed}a", *prose(seed, 30), f"{stem}{seed}b"])
+
+    labels = [(seed, int(seed % 4 == 0)) for seed in range(200)]
+    model = train(documents(spark, map(text, range(200))), table(spark, LABELS, labels))
+    unseen = range(1000, 1100)
+    assert (model.scores(pa.array(map(text, unseen))) >= 0.3).tolist() == [seed % 4 == 0 for seed in unseen]
+
+
 def test_the_model_does_not_depend_on_partitions_and_survives_saving(spark, model, output):
     trained(spark, partitions=7).save(output)
     loaded = ToxicityModel.load(output)
