@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from haulstats.functions.names import column
+
 _INCOMING = "_incoming"
 
 
@@ -125,24 +127,24 @@ class Folder:
         balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
         with self.building() as draft:
             balanced.write.partitionBy(*partition_by).parquet(draft.path)
-        return self.read_table(rows.schema).select(*rows.columns)
+        return self.read_table(rows.schema).select(*map(column, rows.columns))
 
     def write_table_once(self, rows: DataFrame) -> DataFrame:
         """``write_table``, unless an earlier run has done so already."""
         return self.read_table(rows.schema) if self.exists() else self.write_table(rows)
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
-        """Store ``rows`` in one folder per value of ``column``, in place of those folders' earlier contents.
+    def replace_partitions(self, rows: DataFrame, partition_by: str) -> None:
+        """Store ``rows`` in one folder per value of ``partition_by``, in place of those folders' earlier contents.
 
         Other partitions stay. Replaced ones are not deleted: they are kept under ``_replaced``, which
         readers of the table do not see. The new ones first appear together under ``_incoming``, and from
         then on ``finish_replacing`` can complete a swap that was stopped. Each task writes its own rows,
-        so ``column`` should have few values.
+        so ``partition_by`` should have few values.
         """
-        if not all(name.startswith(f"{column}=") for name in self.names()):
-            raise FileExistsError(f"{self} holds data that is not divided by {column}")
+        if not all(name.startswith(f"{partition_by}=") for name in self.names()):
+            raise FileExistsError(f"{self} holds data that is not divided by {partition_by}")
         with (self / _INCOMING).building() as draft:
-            rows.write.partitionBy(column).parquet(draft.path)
+            rows.write.partitionBy(partition_by).parquet(draft.path)
         self.finish_replacing()
 
     def is_half_replaced(self) -> bool:

@@ -153,3 +153,8 @@ def test_scoring_needs_only_the_saved_models(spark, awkward_dir, tmp_path, outpu
     only_a_log = write_tables(tmp_path, stop_log=log_rows([record("1"), record("2", vehicle="sledge")]))
     scored = fits.score_log(spark, only_a_log, output.path, str(tmp_path / "predictions"))
     assert [row[-1] for row in tuples(scored)] == [van["intercept"] + 10 * van["slope"], None]
+
+
+def test_a_stored_table_keeps_column_names_with_dots_and_backticks(spark, output):
+    rows = spark.range(1).selectExpr("id", "id + 1").toDF("a.b", "c`d")
+    assert output.write_table(rows).first().asDict() == {"a.b": 0, "c`d": 1}
