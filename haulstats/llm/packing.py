@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from haulstats.functions.names import column
 from haulstats.llm.ragged import Ragged
-from haulstats.llm.tasks import column, map_batches, other_columns, slices, text_of
+from haulstats.llm.tasks import map_batches, other_columns, slices, text_of
 from haulstats.llm.tokenizing import LibraryEncoder
 from haulstats.storage.scratch import materialize
 
@@ -91,9 +92,12 @@ def pack(pieces: DataFrame, max_length: int = SEQUENCE_LENGTH, id_column: str =
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {max_length}")
 
-    slots = pieces.sparkSession.createDataFrame(_slot_table(shortest_pack_first(histogram, max_length)))
+    slots = pieces.sparkSession.createDataFrame(slot_table(shortest_pack_first(histogram, max_length)))
+    widths = slots.where("first_rank = 0 AND band = 0").select("length", "band_width")
+    ranked = _ranked(stored, histogram).join(F.broadcast(widths), "length")
+    banded = ranked.withColumn("band", F.call_function("div", F.col("rank"), F.col("band_width")))
+    placed = banded.join(F.broadcast(slots.drop("band_width")), ["length", "band"])
     place, copies = F.col("rank") - F.col("first_rank"), F.col("copies")
-    placed = _ranked(stored, histogram).join(F.broadcast(slots), "length")
     return placed.where((place >= 0) & (place < F.col("sequences") * copies)).select(
         "piece.*",
         (F.col("first_sequence") + F.call_function("div", place, copies)).alias("sequence_id"),
@@ -139,8 +143,12 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[P
     return sorted(patterns, reverse=True)
 
 
-def _slot_table(patterns: Iterable[Pattern]) -> pa.Table:
-    """A row for each run of each pattern, which takes the next ranks of its length."""
+def slot_table(patterns: Iterable[Pattern]) -> pa.Table:
+    """A slot for each run of each pattern, which takes the next ranks of its length.
+
+    A common length can have hundreds of slots. Its ranks are therefore cut into as many equal bands, and a slot
+    has a row for every ``band`` that it touches, so that a piece tries about two slots to find its own.
+    """
     slots, ranks_given, first_sequence = [], Counter(), 0
     for pattern in patterns:
         offset = 0
@@ -149,8 +157,15 @@ def _slot_table(patterns: Iterable[Pattern]) -> pa.Table:
             ranks_given[length] += copies * pattern.sequences
             offset += copies * length
         first_sequence += pattern.sequences
-    names = ["length", "first_rank", "copies", "first_sequence", "sequences", "first_offset"]
-    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(names)).T), names)
+
+    rows, slots_of_length = [], Counter(length for length, *_ in slots)
+    for slot in slots:
+        length, first_rank, copies, _, sequences, _ = slot
+        width = -(-ranks_given[length] // slots_of_length[length])
+        last_rank = first_rank + copies * sequences - 1
+        rows += [(*slot, width, band) for band in range(first_rank // width, last_rank // width + 1)]
+    names = ["length", "first_rank", "copies", "first_sequence", "sequences", "first_offset", "band_width", "band"]
+    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
 
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:

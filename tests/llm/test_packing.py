@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from haulstats.llm import jobs
-from haulstats.llm.packing import assemble_sequences, cut_pieces, pack, shortest_pack_first
+from haulstats.llm.packing import assemble_sequences, cut_pieces, pack, shortest_pack_first, slot_table
 from haulstats.llm.tokenizing import tokenizer_file
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, stored_rows, table
 from tests.support import tuples
@@ -50,6 +50,13 @@ def test_the_plan_for_trillions_of_pieces_is_small():
     assert len(shortest_pack_first({length: 10**12 // length for length in range(1, 513)}, 512)) <= 2 * 512
 
 
+def test_pieces_of_a_very_common_length_try_few_slots():
+    histogram = dict.fromkeys(range(257, 512), 10) | {1: 300_000}
+    slots = [slot for slot in slot_table(shortest_pack_first(histogram, 512)).to_pylist() if slot["length"] == 1]
+    assert len({slot["first_rank"] for slot in slots}) > 200
+    assert sum(slot["band_width"] for slot in slots) <= 2 * histogram[1]
+
+
 def test_odd_documents_can_be_read_back_from_their_sequences(spark):
     rows = [*enumerate([*ODD_TEXTS, " ".join(prose(1, 3000))]), (None, "no id"), (4, "a"), (99, "a " * 63)]
     docs = table(spark, f"{DOCUMENTS}, length string, ids string", [(*row, "x", "y") for row in rows])
