@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
+from haulstats.functions.names import column
 from haulstats.llm.ragged import Ragged
-from haulstats.llm.tasks import column, replace_column, text_of
+from haulstats.llm.tasks import replace_column, text_of
 from haulstats.llm.tokenizing import BYTE_LEVEL_PATTERN, ChunkEncoder
 
 _REMEMBERED_PAIRS = 2**18

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from haulstats.functions.names import column
 from haulstats.llm.linking import (
     BLOCK_ROWS,
     LABEL_BITS,
@@ -25,7 +26,7 @@ from haulstats.llm.linking import (
     similarity_groups,
 )
 from haulstats.llm.ragged import Ragged
-from haulstats.llm.tasks import column, map_batches, replace_column
+from haulstats.llm.tasks import map_batches, replace_column
 
 # A table has about 2 ** _SPARE_BITS labels per vector, so that unrelated vectors seldom meet.
 _SPARE_BITS = 10

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from haulstats.functions.names import column
 from haulstats.llm.linking import (
     BLOCK_ROWS,
     LABEL_BITS,
@@ -26,7 +27,7 @@ from haulstats.llm.linking import (
     similarity_groups,
 )
 from haulstats.llm.ragged import Ragged
-from haulstats.llm.tasks import column, map_batches, replace_column, text_of
+from haulstats.llm.tasks import map_batches, replace_column, text_of
 from haulstats.llm.words import shingle_hashes, word_hashes
 from haulstats.operators.joins import broadcast_if_small, join_lookup
 

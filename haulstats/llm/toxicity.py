@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulstats.functions.names import column
 from haulstats.llm.ragged import Ragged
-from haulstats.llm.tasks import column, map_batches, other_columns, replace_column, ship_package, slices, text_of
+from haulstats.llm.tasks import map_batches, other_columns, replace_column, ship_package, slices, text_of
 from haulstats.llm.words import family_hashes, gram_hashes, split_words
 from haulstats.storage.folders import Folder
 from haulstats.storage.scratch import temporary_table

@@ -17,9 +17,10 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from haulstats.functions.names import column
 from haulstats.functions.status import OK
 from haulstats.llm.task_files import file_ranges, open_file, spread_ranges, task_output
-from haulstats.llm.tasks import column, map_rows, other_columns, text_of
+from haulstats.llm.tasks import map_rows, other_columns, text_of
 from haulstats.llm.warc_format import Record, Stretch, gzip_record, parse_digest, salvage
 from haulstats.operators.joins import broadcast_if_small, join_lookup
 from haulstats.storage.checked_table import CheckedTable
