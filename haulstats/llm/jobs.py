@@ -8,9 +8,12 @@
 Where an operator's output is bulky, its job reports a digest of it, by which two runs can be compared.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulstats.functions.names import column
 from haulstats.functions.status import is_sound
 from haulstats.llm import bpe, packing, toxicity, warc
 from haulstats.llm.embedding_dedup import near_duplicate_vectors
@@ -20,6 +23,8 @@ from haulstats.llm.jaccard_join import jaccard_join
 from haulstats.llm.labelled_pages import labelled_pages
 from haulstats.llm.tokenizing import tokenizer_file
 from haulstats.sources.tables import table_path
+from haulstats.storage.fingerprints import require_same_input
+from haulstats.storage.folders import Folder
 from haulstats.storage.scratch import materialize, output_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -33,6 +38,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def require_same_tables(spark: SparkSession, data_dir: str, names: Iterable[str], folder: Folder) -> None:
+    """Fail unless ``folder`` is new, or holds results that were made from these very tables."""
+    for name in names:
+        record = folder / "_inputs" / name
+        if folder.names() and not record.exists():
+            raise FileExistsError(f"{folder.path} holds results of unknown input; use a new output folder")
+        table = read_corpus_table(spark, data_dir, name)
+        # As text, columns of every type can be hashed.
+        cells = [column(field).cast("string").alias(f"cell_{place}") for place, field in enumerate(table.columns)]
+        require_same_input(record, table.select(cells), name)
+
+
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's number of links at a cosine of 0.95 or more, its component, and whether it stays."""
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
