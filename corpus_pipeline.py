@@ -12,6 +12,8 @@ from haulstats.llm.jaccard_join import drop_near_copies
 from haulstats.llm.toxicity import drop_toxic
 from haulstats.storage.scratch import output_folder
 
+INPUT_TABLES = ("documents", "labels")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the folder's labelled documents, takes for toxic."""
@@ -42,9 +44,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is stored under its name and read by the next."""
+    """Apply the stages to ``documents``. Each one's result is stored under its name and read by the next.
+
+    Run again on the same ``output_dir``, it goes on after the last finished stage, or fails if a table has changed.
+    """
     folder = output_folder(spark, output_dir, "corpus")
+    if output_dir:
+        jobs.require_same_tables(spark, sf_dir, INPUT_TABLES, folder)
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = (folder / name).write_table(stage(spark, docs, sf_dir))
+        result = folder / name
+        docs = spark.read.parquet(result.path) if result.exists() else result.write_table(stage(spark, docs, sf_dir))
     return docs
