@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -8,6 +9,7 @@ from haulstats.llm import exact_dedup, html_text, jaccard_join, jobs, packing, w
 from haulstats.llm.__main__ import OFFERED
 from haulstats.llm.labelled_pages import labelled_pages
 from haulstats.llm.tokenizing import tokenizer_file
+from haulstats.storage.fingerprints import ChangedInputError
 from tests.llm.support import brute_force_jaccard, documents, prose, stored_rows, table
 
 CLASHING_NAMES = "id row content score predicted keep_id kept range run key start length offset ids _key_hash".split()
@@ -37,6 +39,30 @@ def test_the_stages_take_null_texts_and_carry_columns_of_any_name_and_type(spark
     assert pieces.select("doc_id", "length", "sequence_id", "offset").collect() == [(2, 1, 0, 0)]
 
 
+def test_a_stopped_run_goes_on_after_its_finished_stages_unless_the_input_has_changed(spark, output, monkeypatch):
+    def tables(name, texts):
+        docs = documents(spark, texts).withColumn("a.b", F.create_map(F.lit("own id"), F.col("doc_id")))
+        (output / name / "documents.parquet").write_table(docs)
+        (output / name / "labels.parquet").write_table(table(spark, "doc_id bigint, toxic int", []))
+        return (output / name).path
+
+    def fails(spark, docs, sf_dir):
+        return docs.where(F.raise_error(F.lit("stopped")).isNull())
+
+    data_dir, result = tables("first", ["a b", "A b", "c"]), output / "result"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("dedup", corpus_pipeline.remove_exact_copies), ("pack", fails)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data_dir, result.path)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("dedup", fails), ("pack", corpus_pipeline.pack_sequences)])
+    pieces = corpus_pipeline.run(spark, data_dir, result.path)
+    assert sorted(pieces.select("doc_id", "length").collect()) == [(1, 3), (2, 2)]
+
+    with pytest.raises(ChangedInputError, match="documents has changed"):
+        corpus_pipeline.run(spark, tables("second", ["a b", "A b", "d"]), result.path)
+    with pytest.raises(FileExistsError, match="unknown input"):
+        corpus_pipeline.run(spark, data_dir, output.path)
+
+
 def test_the_operators_lead_from_a_crawl_to_training_sequences(spark, output):
     story, other = " ".join(prose(1, 200)), " ".join(prose(2, 50))
     articles = [story, story.upper().replace("É", "é"), f"{story} again", other]
