@@ -49,15 +49,20 @@ def family_hashes(words: Words, stem_lengths: Sequence[int]) -> Iterator[Ragged]
 
     A text with both "idiots" and "idiotic" has the family "idiot". One that only repeats a word has none.
     """
-    ranks = pc.rank(words.listed, tiebreaker="dense").to_numpy().astype(np.int32) - 1
-    alphabetical = words.listed.take(np.unique(ranks, return_index=True)[1])
+    ranks = pc.rank(words.listed, tiebreaker="dense").to_numpy().astype(np.int32)
+    place_of_rank = np.zeros(len(ranks) + 1, np.int32)
+    place_of_rank[ranks] = np.arange(len(ranks))
+    # In alphabetical order, the words of a family are neighbours.
     in_order = Ragged(ranks[words.places.values], words.places.bounds).distinct()
-    same_text = np.diff(in_order.owners(), prepend=-1) == 0
-    for length in stem_lengths:
-        coded = pc.utf8_slice_codeunits(alphabetical, 0, length).dictionary_encode()
-        stems = coded.indices.to_numpy()[in_order.values]
-        shared = Ragged(stems, in_order.bounds).where(same_text & (np.diff(stems, prepend=-1) == 0))
-        yield Ragged(_hashes(coded.dictionary)[shared.values] * _ODD_MULTIPLIER, shared.bounds)
+    places = place_of_rank[in_order.values]
+    seconds = Ragged(np.arange(len(places)), in_order.bounds).where(np.diff(in_order.owners(), prepend=-1) == 0)
+    for length in sorted(stem_lengths):
+        neighbours = (words.listed.take(places[seconds.values - back]) for back in (0, 1))
+        stems, stems_before = (pc.utf8_slice_codeunits(spelled, 0, length) for spelled in neighbours)
+        alike = pc.equal(stems, stems_before)
+        # Only those that share this stem can share a longer one.
+        seconds, coded = seconds.where(alike.to_numpy(zero_copy_only=False)), stems.filter(alike).dictionary_encode()
+        yield Ragged(_hashes(coded.dictionary)[coded.indices.to_numpy()] * _ODD_MULTIPLIER, seconds.bounds)
 
 
 def gram_hashes(words: Ragged, steps: Sequence[int]) -> Ragged:
