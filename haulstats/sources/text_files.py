log_incremental_import: read the folder once per import

Symptom: Every import read its text files three times, to count, check and store their lines, and later imports listed the folder twice.
Evidence: For 459,912 lines, 9 text scans read 1,601,883 of 4,023,877 rows, and 5,365 of 9,243 tasks only made or reread listings of at most 4,211 files.
Fix: The three passes share one read, kept on the executors' disks until the import ends, and one listing, made by a task per 1,000 files.
Effect: at 1 GB of input CPU 1377 -> 1145 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 13.43 -> 8.81 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 5449 -> 4198 s, shuffle 6.59 -> 6.55 GB, spill 0.92 -> 0.94 GB, read 80.84 -> 53.02 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1238 -> 1201 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 15.13 -> 9.90 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -4,8 +4,10 @@ LF, CRLF and a lone CR end a line, the last line needs no end, and a byte order
 of a file is dropped.
 """
 
+from contextlib import ExitStack
 from itertools import accumulate
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from haulstats.storage.folders import Folder
 from haulstats.storage.scratch import materialize
 
 _SPLIT = ("file_name", "_split_start")
+_FILES_LISTED_BY_A_TASK = 1000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -22,7 +25,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_numbered_lines(
-    spark: SparkSession, path: str, line_end: str | None = None, known_files: DataFrame | None = None
+    spark: SparkSession,
+    path: str,
+    line_end: str | None = None,
+    known_files: DataFrame | None = None,
+    listing: DataFrame | None = None,
+    cache_scope: ExitStack | None = None,
 ) -> DataFrame:
     """The files under ``path`` in the shape of the ``stop_log`` table, with each line's ``line_no`` in its file.
 
@@ -31,14 +39,18 @@ def read_numbered_lines(
 
     The text is neither copied nor sorted: a first pass counts the lines of each split, and the result is a
     second pass that adds those counts. The numbers do not depend on how Spark splits the files.
+    Only with ``cache_scope`` is there a copy: the executors keep the lines on their disks until that scope
+    closes, so the files are read once however often the result is used.
 
     ``known_files`` has columns of ``list_files``. Files that still match it, and are older than all
-    that do not, are left out and never opened.
+    that do not, are left out and never opened. A caller that already has ``list_files`` of ``path``
+    passes it as ``listing``, so that it is not made again.
     """
     scan = spark.read.text(path, recursiveFileLookup=True, lineSep=line_end)
     modified = F.col("_metadata.file_modification_time")
     if known_files is not None:
-        news = list_files(spark, path).join(known_files, known_files.columns, "left_anti")
+        listing = list_files(spark, path) if listing is None else listing
+        news = listing.join(known_files, known_files.columns, "left_anti")
         (since,) = news.agg(F.unix_micros(F.min("received_at"))).first()
         scan = scan.where(modified >= F.timestamp_micros(F.lit(since).cast("bigint")))
     lines = _with_fixed_splits(
@@ -50,6 +62,9 @@ def read_numbered_lines(
             F.col("value").alias("line"),
         )
     )
+    if cache_scope is not None:
+        lines.persist(StorageLevel.DISK_ONLY)
+        cache_scope.callback(lines.unpersist)
     serial = F.col("_serial")
     split = ["_uri", "_split_start", "_modified"]
     counted = lines.groupBy(split).agg(F.min(serial).alias("first"), F.count("*").alias("n"))
@@ -70,11 +85,14 @@ def read_numbered_lines(
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``size`` and ``received_at`` of the files under ``path`` that are not empty. None is opened."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    # Spark divides files among tasks by their size, as if to read them, which leaves each task only a few rows.
+    tasks = 1 + len(files._jdf.inputFiles()) // _FILES_LISTED_BY_A_TASK
     return (
-        spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-        .withColumn("_uri", F.col("_metadata.file_path"))
+        files.withColumn("_uri", F.col("_metadata.file_path"))
         .select(_relative_name(spark, path), "length", "modificationTime")
         .toDF("file_name", "size", "received_at")
+        .coalesce(tasks)
     )
 
 

@@ -1,5 +1,7 @@
 """A table of lines that keeps up with a folder of text files which appear and grow."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,8 +45,15 @@ class LineTable:
         # Listed before the lines are read, so that a file which grows in between is looked at again next time.
         listing = materialize(list_files(self.folder.spark, path), "listing")
         known = imported.select(*listing.columns) if earlier else None
-        lines = read_numbered_lines(self.folder.spark, path, known_files=known)
+        number = delivery or 1 + max((int(name.removeprefix(_DELIVERY)) for name in earlier), default=0)
+        # Counting, checking and storing each pass over all lines, and share one read of the files.
+        with ExitStack() as scope:
+            lines = read_numbered_lines(self.folder.spark, path, known_files=known, listing=listing, cache_scope=scope)
+            self._add_lines(lines, imported, listing, number)
+        self.folder.create()
 
+    def _add_lines(self, lines: DataFrame, imported: DataFrame, listing: DataFrame, delivery: int) -> None:
+        """Check the ``lines`` that were ``imported`` before, and store the others with the record of their files."""
         held = imported.select("file_name", F.col("n_lines").alias("held"))
         (last_id,) = imported.agg(F.zeroifnull(F.max("last_id"))).first()
         lines = join_lookup(lines, broadcast_if_small(held, "held-lines"), ["file_name"], "left").withColumns(
@@ -54,13 +63,12 @@ class LineTable:
         altered = files.join(imported.select("file_name", F.col("checksum").alias("expected")), "file_name")
         refuse_changed(altered.where("held_checksum != expected").select("file_name"), "files that were imported")
 
-        grown = files.where("has_new").join(listing, "file_name", "left")
+        grown = files.where("has_new")
         if not grown.isEmpty():
-            number = delivery or 1 + max((int(name.removeprefix(_DELIVERY)) for name in earlier), default=0)
-            with (self.folder / f"{_DELIVERY}{number}").building() as draft:
+            record = grown.join(listing, "file_name", "left")
+            with (self.folder / f"{_DELIVERY}{delivery}").building() as draft:
                 draft.write_table(lines.where("is_new").to(StructType.fromDDL(LINE_SCHEMA)))
-                (draft / _RECORD).write_table(grown.to(StructType.fromDDL(FILE_SCHEMA)))
-        self.folder.create()
+                (draft / _RECORD).write_table(record.to(StructType.fromDDL(FILE_SCHEMA)))
 
     def read(self) -> DataFrame:
         """All stored lines, each with the ``delivery`` that brought it."""

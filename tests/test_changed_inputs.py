@@ -4,14 +4,23 @@ import os
 
 import pytest
 
+from haulstats.operators.joins import BROADCAST_LIMIT_SETTING
 from haulstats.plans import file_loads, imports, ingest, refresh, upkeep, upkeep_sql
+from haulstats.session import session_settings
+from haulstats.sources import text_files
 from haulstats.sources.text_files import list_files, read_numbered_lines
+from haulstats.storage import line_table
 from haulstats.storage.fingerprints import ChangedInputError
 from haulstats.storage.line_table import LineTable
 from haulstats.streaming import totals
 from tests.support import NOON, add_file, assert_same_table, log_rows, record, run_sql, stopped_at, tuples, write_tables
 
 LATER = NOON.replace(hour=13)
+TINY_SPLITS_AND_NO_BROADCAST = {
+    "spark.sql.files.maxPartitionBytes": "8",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_LIMIT_SETTING: "0",
+}
 
 
 @pytest.fixture
@@ -88,6 +97,70 @@ def test_an_import_follows_growing_files_and_refuses_rewritten_ones(spark, inbox
     assert len(stored()) == 4
 
 
+def test_an_import_reads_a_file_once_and_stores_the_lines_that_it_counted(spark, inbox, output, monkeypatch):
+    def read_and_overwrite(*args, **options):
+        lines = read_numbered_lines(*args, **options)
+        (inbox / "a").write_text("ONE\nTWO\n")
+        return lines
+
+    (inbox / "a").write_text("one\ntwo\n")
+    monkeypatch.setattr(line_table, "read_numbered_lines", read_and_overwrite)
+    table = LineTable(output)
+    table.add_files(str(inbox))
+    assert tuples(table.read().select("line_no", "line")) == [(1, "one"), (2, "two")]
+
+
+def test_an_import_makes_one_listing_and_a_short_one_takes_one_task(spark, inbox, output, monkeypatch):
+    def recording_list_files(*args):
+        listing = list_files(*args)
+        tasks.append(listing.rdd.getNumPartitions())
+        return listing
+
+    tasks = []
+    for module in (text_files, line_table):
+        monkeypatch.setattr(module, "list_files", recording_list_files)
+    for number in range(20):
+        (inbox / str(number)).write_text("one\n")
+    for _ in range(2):
+        LineTable(output).add_files(str(inbox))
+    assert tasks == [1, 1]
+    assert LineTable(output).read().count() == 20
+
+
+def test_an_import_leaves_nothing_cached_even_if_it_is_refused(spark, inbox, output):
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = cached()
+    (inbox / "a").write_text("one\n")
+    LineTable(output).add_files(str(inbox))
+    (inbox / "a").write_text("other\n")
+    with pytest.raises(ChangedInputError, match="imported have changed: a$"):
+        LineTable(output).add_files(str(inbox))
+    assert cached() <= before
+
+
+@pytest.mark.parametrize("settings", [{}, TINY_SPLITS_AND_NO_BROADCAST], ids=["default", "split and shuffled"])
+def test_an_import_keeps_blank_repeated_and_undecodable_lines(spark, inbox, output, settings):
+    # Made-up damage: a byte order mark, mixed line ends, a zero byte and bytes that are not UTF-8.
+    content = b"\xef\xbb\xbfsame\r\nsame\r\r\xff\x00\xc3\n"
+    table = LineTable(output)
+    (inbox / "empty").touch()
+    with session_settings(spark, settings):
+        for more in (b"", b"\nsame"):
+            (inbox / "odd").write_bytes(content + more)
+            table.add_files(str(inbox))
+    assert tuples(table.read().select("line_id", "line_no", "delivery", "line")) == [
+        (1, 1, 1, "same"),
+        (2, 2, 1, "same"),
+        (3, 3, 1, ""),
+        (4, 4, 1, "\ufffd\x00\ufffd"),
+        (9, 5, 2, ""),
+        (10, 6, 2, "same"),
+    ]
+    assert tuples(table.imported_files().select("file_name", "size", "n_lines")) == [("odd", len(content) + 5, 6)]
+
+
 def test_files_that_are_known_and_older_are_not_read(spark, inbox):
     (inbox / "old").write_text("old\n")
     os.utime(inbox / "old", (1e9, 1e9))
