stop_cost_allocation: shuffle an ordinary day's stops once

Symptom: Allocating costs shuffled 206 MB for 27 MB of input.
Evidence: All stops were shuffled twice to drop copies (38 MB each) and again for the join (62 MB), and salting every day sent 62 MB of part totals through three more shuffles.
Fix: Only days that would fill over a tenth of a partition are salted, so for the others one shuffle and sort drop copies, sum the weight and meet the cost; only the keys of the large days are broadcast.
Effect: at 1 GB of input CPU 486 -> 467 s, shuffle 2.41 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.40 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 403 -> 277 MB; at 6 GB of input CPU 1974 -> 1231 s, shuffle 15.13 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 2.38 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 805 -> 370 MB; with hot keys, at 1 GB of input CPU 599 -> 478 s, shuffle 2.34 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.40 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 369 -> 277 MB.

@@ -10,23 +10,32 @@ from haulstats.operators.joins import join_lookup
 from haulstats.operators.ranking import top_per_group
 from haulstats.operators.summary import last_readable
 
+_PART = (*ROUTE_DAY, "salt")
+_UNSALTED = -1
+_LARGE_DAY_SHARE_OF_PARTITION = 0.1
+
 
 def allocate_costs(history: DataFrame, summary: DataFrame) -> DataFrame:
     """Spread each route-day's cost over its stops of positive weight, in proportion to that weight.
 
-    A window over the stops would put a hub's whole day into one task. So a day is salted into parts,
-    the window runs over the parts' totals, and each part is joined back to its own stops.
+    One shuffle and one sort of a day's stops serve to drop their copies, sum their weight and meet their cost.
+    That would put a hub's whole day into one task. So a large day first loses its copies and is salted into
+    parts, and the sum of the parts' totals reaches each part along with the cost. Any other day is one part.
     """
     weight = F.col("weight")
-    stops = history.where(has_route_day() & is_finite(weight) & (weight > 0))
-    stops = stops.select("stop_id", *ROUTE_DAY, "weight").distinct().withColumn("salt", salt_of("stop_id"))
+    stops = history.where(has_route_day() & is_finite(weight) & (weight > 0)).select("stop_id", *ROUTE_DAY, "weight")
+    large_days = F.broadcast(_large_days(stops))
+    salted = join_lookup(stops, large_days, ROUTE_DAY, "left_semi").distinct().withColumn("salt", salt_of("stop_id"))
+    unsalted = join_lookup(stops, large_days, ROUTE_DAY, "left_anti").withColumn("salt", F.lit(_UNSALTED))
     parts = (
-        stops.groupBy(*ROUTE_DAY, "salt")
-        .agg(F.sum(F.sum(weight)).over(Window.partitionBy(*ROUTE_DAY)).alias("day_weight"))
-        .join(last_readable(summary, cost=as_number(F.col("total_cost"))), list(ROUTE_DAY), "left")
+        salted.groupBy(*_PART)
+        .agg(F.sum(F.sum(weight)).over(Window.partitionBy(*ROUTE_DAY)).alias("large_day_weight"))
+        .join(last_readable(summary, cost=as_number(F.col("total_cost"))), list(ROUTE_DAY), "full")
+        .fillna({"salt": _UNSALTED})
     )
-    share = weight / F.col("day_weight")
-    return join_lookup(stops, parts, [*ROUTE_DAY, "salt"]).select(
+    weighed = _distinct_with_part_weight(unsalted.unionByName(salted))
+    share = weight / F.coalesce("large_day_weight", "part_weight")
+    return weighed.join(parts, list(_PART), "left").select(
         "stop_id", *ROUTE_DAY, share.alias("share"), (share * F.col("cost")).alias("allocated_cost")
     )
 
@@ -43,3 +52,31 @@ def rank_routes_by_cost(summary: DataFrame, top: int) -> DataFrame:
     return top_per_group(months, ["month"], [F.desc("cost"), "route"], top).select(
         "month", "place", "route", "route_days", "cost", cost_per_km.alias("cost_per_km")
     )
+
+
+def _large_days(stops: DataFrame) -> DataFrame:
+    """The route-days whose rows, copies included, would fill over a tenth of an average shuffle partition.
+
+    However many stops there are, fewer than ten days per partition can be that large.
+    """
+    days = stops.groupBy(*ROUTE_DAY).count()
+    partition_size = days.agg(F.sum("count") / _shuffle_partitions(stops)).scalar()
+    return days.where(F.col("count") > partition_size * _LARGE_DAY_SHARE_OF_PARTITION).select(*ROUTE_DAY)
+
+
+def _distinct_with_part_weight(stops: DataFrame) -> DataFrame:
+    """The distinct stops, each with the summed weight of its part. ``distinct`` would take a shuffle of its own."""
+    part = Window.partitionBy(*_PART)
+    # The last bits of a sum depend on its order, so the weights are added as ``distinct`` would deliver them.
+    bucket = F.pmod(F.hash("stop_id", *ROUTE_DAY, "weight"), F.lit(_shuffle_partitions(stops)))
+    in_order = part.orderBy(bucket, "stop_id", "weight")
+    # Copies share a rank, which is the row number of the first.
+    marked = stops.withColumn("is_first", F.row_number().over(in_order) == F.rank().over(in_order))
+    return marked.where("is_first").drop("is_first").withColumn("part_weight", F.sum("weight").over(part))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle of ``rows`` has before adaptive execution merges any."""
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
